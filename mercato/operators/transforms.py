@@ -51,6 +51,8 @@ def order_revenue(t: Tables, status: str = DELIVERED) -> DataFrame:
     max_installments.  Payments are summed before the join, which is only
     right because ``order_id`` is the orders table's key.
     """
+    if status == DELIVERED and t.fact("order_revenue") is not None:
+        return t.fact("order_revenue")
     orders = delivered_orders(t, status).select("order_id", "cust_id", "order_purchase_ts")
     return orders.join(payment_totals(t), "order_id", "inner")
 

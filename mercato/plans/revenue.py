@@ -133,3 +133,47 @@ s AS (
 )
 SELECT cust_state, orders, customers, revenue, {sql_ratio("revenue", "orders")} AS avg_order_value FROM s
 """
+
+
+@on_tables
+def order_status_summary(t: Tables) -> DataFrame:
+    """Orders per stored status, with how many have items, payments and reviews."""
+
+    def having(df: DataFrame, flag: str) -> DataFrame:
+        return df.select("order_id").distinct().withColumn(flag, F.lit(True))
+
+    orders = (
+        t.purchase_orders.select("order_id", "order_sts")
+        .join(having(t.order_item, "_i"), "order_id", "left")
+        .join(having(t.order_payment, "_p"), "order_id", "left")
+        .join(having(t.order_review, "_r"), "order_id", "left")
+    )
+    total = t.purchase_orders.agg(F.count("*")).scalar()
+    return orders.groupBy("order_sts").agg(
+        F.count("*").alias("orders"),
+        F.count("_i").alias("with_items"),
+        F.count("_p").alias("with_payments"),
+        F.count("_r").alias("with_reviews"),
+    ).select(
+        "order_sts",
+        "orders",
+        ratio("orders", total, factor=100).alias("pct_of_orders"),
+        "with_items",
+        "with_payments",
+        "with_reviews",
+    )
+
+
+ORDER_STATUS_SUMMARY_SQL = f"""
+WITH g AS (
+  SELECT o.order_sts, count(*) AS orders,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM order_item i WHERE i.order_id = o.order_id)) AS with_items,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM order_payment p WHERE p.order_id = o.order_id)) AS with_payments,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM order_review r WHERE r.order_id = o.order_id)) AS with_reviews
+  FROM purchase_orders o GROUP BY 1
+),
+a AS (SELECT *, sum(orders) OVER () AS total FROM g)
+SELECT order_sts, orders, {sql_ratio("orders", "total", 100)} AS pct_of_orders, with_items, with_payments,
+       with_reviews
+FROM a
+"""

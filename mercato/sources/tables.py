@@ -44,9 +44,15 @@ class Tables:
     (for instance in tests) with :meth:`of`.
     """
 
-    def __init__(self, loader: Callable[[str], DataFrame], spark: SparkSession | None = None):
+    def __init__(
+        self,
+        loader: Callable[[str], DataFrame],
+        spark: SparkSession | None = None,
+        facts: Mapping[str, DataFrame] | None = None,
+    ):
         self._loader = loader
         self._frames: dict[str, DataFrame] = {}
+        self._facts = dict(facts or {})
         self.spark = spark
 
     @classmethod
@@ -82,7 +88,19 @@ class Tables:
         def load(name: str) -> DataFrame:
             return frames[name] if name in frames else parent[name]
 
-        return Tables(load, self.spark)
+        return Tables(load, self.spark, self._facts)
+
+    def with_facts(self, **facts: DataFrame) -> Tables:
+        """A copy that carries precomputed, already written facts (such as order revenue).
+
+        Transforms that build a fact use the carried one instead of
+        recomputing it, so a job running many reports derives it once.
+        """
+        parent = self
+        return Tables(lambda name: parent[name], self.spark, {**self._facts, **facts})
+
+    def fact(self, name: str) -> DataFrame | None:
+        return self._facts.get(name)
 
 
 def as_tables(source: Tables | SparkSession, root: str | None) -> Tables:
