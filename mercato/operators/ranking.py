@@ -10,7 +10,9 @@ the work spread over many tasks:
 2. Tag each row with its partition and position, and write the result to
    the shared checkpoint folder.  Range bounds come from sampling, so the
    tagged rows are materialised once and every later step reads the same
-   rows in the same places.
+   rows in the same places.  The input is written first as well (unless the
+   caller already did), because sampling reads the input in a job of its
+   own and would otherwise recompute whatever aggregate produced it.
 3. Count rows per partition (one row per partition, a bounded table),
    turn the counts into starting offsets and broadcast them.
 
@@ -36,12 +38,18 @@ def global_row_number(
     order_by: Sequence[Column],
     name: str = "row_number",
     partitions: int | None = None,
+    materialize_input: bool = True,
 ) -> DataFrame:
-    """Add ``name`` = 1, 2, ... following ``order_by``, which must be a total order."""
+    """Add ``name`` = 1, 2, ... following ``order_by``, which must be a total order.
+
+    Pass ``materialize_input=False`` when ``df`` is already checkpointed or
+    read from files.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    base = df.checkpoint(eager=True) if materialize_input else df
     tagged = (
-        df.repartitionByRange(n, *order_by)
+        base.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))

@@ -85,6 +85,48 @@ def tag_new_repeat(orders: DataFrame, person: str = "cust_unique_id") -> DataFra
     )
 
 
+def person_months(orders: DataFrame, revenue: str | None = None, person: str = "cust_unique_id") -> DataFrame:
+    """One row per (order_month, person) saying how many of the person's orders are New and Repeat.
+
+    A person's first order (earliest purchase time, nulls last, ties by
+    order_id) is New; every other order is Repeat.  The orders are read
+    once: they are reduced to (month, person) rows carrying the month's
+    earliest order, the person's first order is the minimum of those, and
+    joining it back on person touches at most one row per month for any
+    person, however many orders they place.
+
+    Columns: order_month, person, new_orders (0 or 1), repeat_orders and,
+    when ``revenue`` names a column, new_revenue and repeat_revenue (sums
+    over non-null revenues; null when there is none).
+    """
+    key = F.struct(
+        F.col("order_purchase_ts").isNull().alias("ts_missing"),
+        F.col("order_purchase_ts").alias("ts"),
+        F.col("order_id").alias("order_id"),
+    )
+    value = F.col(revenue) if revenue else F.lit(None).cast("decimal(20,2)")
+    months = with_order_month(orders).groupBy("order_month", person).agg(
+        F.count("*").alias("_n"),
+        F.sum(value).alias("_sum"),
+        F.count(value).alias("_valued"),
+        F.min(F.struct(key.alias("k"), value.alias("v"))).alias("_first"),
+    )
+    firsts = months.groupBy(person).agg(F.min("_first.k").alias("_person_first"))
+    joined = months.join(firsts, person, "inner")
+    is_first = F.col("_first.k") == F.col("_person_first")
+    first_value = F.when(is_first, F.col("_first.v"))
+    repeat_valued = F.col("_valued") - F.when(first_value.isNotNull(), 1).otherwise(0)
+    out = joined.select(
+        "order_month",
+        person,
+        is_first.cast("int").alias("new_orders"),
+        (F.col("_n") - is_first.cast("int")).alias("repeat_orders"),
+        first_value.alias("new_revenue"),
+        F.when(repeat_valued > 0, F.col("_sum") - F.coalesce(first_value, F.lit(0))).alias("repeat_revenue"),
+    )
+    return out if revenue else out.drop("new_revenue", "repeat_revenue")
+
+
 def with_order_month(df: DataFrame, ts: str = "order_purchase_ts") -> DataFrame:
     return df.withColumn("order_month", month_start(ts))
 

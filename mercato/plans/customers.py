@@ -33,8 +33,19 @@ def _delivered_orders_of_people(t: Tables) -> DataFrame:
 
 
 def tagged_paid_orders(t: Tables) -> DataFrame:
-    """Paid delivered orders with person, revenue, order_month and New/Repeat tag."""
-    return tf.with_order_month(tf.tag_new_repeat(_paid_orders_of_people(t)))
+    """Per (purchase month, New/Repeat, person) over paid delivered orders, with the revenue.
+
+    One row per person and tag in a month: the person's first paid order is
+    New, later ones Repeat; a person can hold both tags in one month.
+    """
+    months = tf.person_months(_paid_orders_of_people(t), "order_revenue")
+    new = months.where(F.col("new_orders") == 1).select(
+        "order_month", F.lit("New").alias("cust_type"), PERSON, F.col("new_revenue").alias("revenue")
+    )
+    repeat = months.where(F.col("repeat_orders") > 0).select(
+        "order_month", F.lit("Repeat").alias("cust_type"), PERSON, F.col("repeat_revenue").alias("revenue")
+    )
+    return new.unionByName(repeat)
 
 
 @on_tables
@@ -44,8 +55,8 @@ def new_vs_repeat_customers(t: Tables) -> DataFrame:
         tagged_paid_orders(t)
         .groupBy("order_month", "cust_type")
         .agg(
-            F.count_distinct(PERSON).alias("no_of_cust"),
-            F.sum("order_revenue").cast("decimal(38,2)").alias("revenue"),
+            F.count("*").alias("no_of_cust"),
+            F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
         )
         .orderBy(F.col("order_month").asc_nulls_last(), "cust_type")
     )
@@ -73,20 +84,16 @@ def repeat_purchase_rate(t: Tables) -> DataFrame:
     """Per purchase month: distinct repeat and new people among all delivered orders, and the
     repeat rate truncated to a whole percent.
 
-    The three distinct counts are taken in two steps (one row per month and
-    person carrying two flags, then plain counts) instead of three distinct
-    aggregates, which Spark would plan by multiplying rows.
+    The months of every person are known from one (month, person) table,
+    so the three distinct counts are plain counts over it; a person with
+    both tags in a month counts once in the denominator.
     """
-    tagged = tf.with_order_month(tf.tag_new_repeat(_delivered_orders_of_people(t)))
-    per_person = tagged.groupBy("order_month", PERSON).agg(
-        F.max(F.col("cust_type") == "Repeat").alias("has_repeat"),
-        F.max(F.col("cust_type") == "New").alias("has_new"),
-    )
+    months = tf.person_months(_delivered_orders_of_people(t))
     return (
-        per_person.groupBy("order_month")
+        months.groupBy("order_month")
         .agg(
-            F.count_if("has_repeat").alias("no_of_repeat_cust"),
-            F.count_if("has_new").alias("no_of_new_cust"),
+            F.count_if(F.col("repeat_orders") > 0).alias("no_of_repeat_cust"),
+            F.count_if(F.col("new_orders") == 1).alias("no_of_new_cust"),
             F.count("*").alias("_people"),
         )
         .select(
@@ -146,9 +153,7 @@ GROUP BY 1
 @on_tables
 def revenue_share_by_customer_type(t: Tables) -> DataFrame:
     """Whole-period revenue and share of first orders versus later orders."""
-    by_type = tagged_paid_orders(t).groupBy("cust_type").agg(
-        F.sum("order_revenue").cast("decimal(38,2)").alias("revenue")
-    )
+    by_type = tagged_paid_orders(t).groupBy("cust_type").agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy())
     return by_type.select("cust_type", "revenue", ratio("revenue", total, factor=100).alias("revenue_share_pct"))
 
@@ -238,6 +243,7 @@ def rfm_segments(t: Tables) -> DataFrame:
         )
         .where(F.col("last_ord_ts").isNotNull())
     )
+    people = people.checkpoint(eager=True)
     reference = people.agg(F.max(F.col("last_ord_ts").cast("date"))).scalar()
     n = people.agg(F.count("*")).scalar()
     people = people.select(
@@ -246,9 +252,13 @@ def rfm_segments(t: Tables) -> DataFrame:
         "frequency",
         "monetary",
     )
-    people = global_row_number(people, [F.col("recency_days").desc(), F.col(PERSON)], "_r")
-    people = global_row_number(people, [F.col("frequency").asc(), F.col(PERSON)], "_f")
-    people = global_row_number(people, [F.col("monetary").asc_nulls_first(), F.col(PERSON)], "_m")
+    rankings = [
+        ("_r", [F.col("recency_days").desc(), F.col(PERSON)]),
+        ("_f", [F.col("frequency").asc(), F.col(PERSON)]),
+        ("_m", [F.col("monetary").asc_nulls_first(), F.col(PERSON)]),
+    ]
+    for name, order in rankings:
+        people = global_row_number(people, order, name, materialize_input=False)
     return people.select(
         PERSON,
         "recency_days",

@@ -84,10 +84,10 @@ ORDER BY revenue DESC NULLS FIRST, prod_catg_nm LIMIT 10
 
 def ranked_products(t: Tables) -> DataFrame:
     """Product revenue with its exact global rank, total product count and total revenue."""
-    revenue = tf.product_revenue(t)
-    total_products = revenue.agg(F.count("prod_id")).scalar()
-    total_revenue = revenue.agg(F.sum("revenue")).scalar()
-    return global_row_number(revenue, revenue_order(), "revenue_rank").select(
+    ranked = global_row_number(tf.product_revenue(t), revenue_order(), "revenue_rank")
+    total_products = ranked.agg(F.count("prod_id")).scalar()
+    total_revenue = ranked.agg(F.sum("revenue")).scalar()
+    return ranked.select(
         "prod_id",
         F.col("revenue").cast("decimal(38,2)").alias("revenue"),
         "revenue_rank",
