@@ -16,10 +16,11 @@ the work spread over many tasks:
 3. Count rows per partition (one row per partition, a bounded table),
    turn the counts into starting offsets and broadcast them.
 
-:func:`top_k_per_group` keeps the best ``k`` rows of every group in two
-steps: first within (group, salt) sub-groups, then within the group over
-at most ``k * salts`` candidates, so a group holding a third of all rows
-is still sorted by many tasks.
+:func:`top_k_per_group` keeps the best ``k`` rows of every group with a
+``row_number() <= k`` filter.  Spark plans that as a partial group limit
+on every task before the shuffle (``WindowGroupLimit``), so each task
+sends at most ``k`` rows per group and a group holding a third of all rows
+costs no more than any other.
 """
 
 from __future__ import annotations
@@ -71,23 +72,7 @@ def top_k_per_group(
     order_by: Sequence[Column],
     k: int,
     name: str = "rank",
-    salt_col: str | None = None,
-    salts: int = 64,
 ) -> DataFrame:
-    """Rows ranked 1..k within each group by ``order_by`` (a total order within the group).
-
-    ``salt_col`` names a column whose hash spreads a group over ``salts``
-    sub-groups; each sub-group keeps its own best ``k`` first.
-    """
-    if salt_col is None:
-        salted = df.withColumn("_salt", F.lit(0))
-    else:
-        salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_col)), F.lit(salts)))
-    local = Window.partitionBy(*group, "_salt").orderBy(*order_by)
-    candidates = salted.withColumn("_local", F.row_number().over(local)).where(F.col("_local") <= k)
-    final = Window.partitionBy(*group).orderBy(*order_by)
-    return (
-        candidates.withColumn(name, F.row_number().over(final))
-        .where(F.col(name) <= k)
-        .drop("_salt", "_local")
-    )
+    """Rows ranked 1..k within each group by ``order_by`` (a total order within the group)."""
+    within = Window.partitionBy(*group).orderBy(*order_by)
+    return df.withColumn(name, F.row_number().over(within)).where(F.col(name) <= k)

@@ -196,7 +196,7 @@ def top_products_per_category(t: Tables, k: int = 3) -> DataFrame:
         .agg(F.sum(item_value()).cast("decimal(38,2)").alias("revenue"), F.count("*").alias("items"))
     )
     order = [F.col("revenue").desc_nulls_last(), F.col("prod_id")]
-    return top_k_per_group(per_product, ["prod_catg_nm"], order, k, "rank", salt_col="prod_id").select(
+    return top_k_per_group(per_product, ["prod_catg_nm"], order, k, "rank").select(
         "prod_catg_nm", F.col("rank").cast("int"), "prod_id", "revenue", "items"
     )
 

@@ -37,8 +37,15 @@ def test_global_row_number_is_gapless_on_one_partition(spark):
 def test_top_k_per_group_matches_window(spark):
     df = _tied(spark)
     order = [F.col("revenue").desc_nulls_last(), F.col("prod_id")]
-    ours = top_k_per_group(df, ["grp"], order, 3, "rank", salt_col="prod_id", salts=16)
+    ours = top_k_per_group(df, ["grp"], order, 3, "rank")
     w = Window.partitionBy("grp").orderBy(*order)
     plain = df.withColumn("rank", F.row_number().over(w)).where("rank <= 3")
     key = ["grp", "rank", "prod_id", "revenue"]
     assert sorted(map(tuple, ours.select(*key).collect())) == sorted(map(tuple, plain.select(*key).collect()))
+
+
+def test_top_k_per_group_limits_each_task_before_the_shuffle(spark):
+    df = _tied(spark)
+    ranked = top_k_per_group(df, ["grp"], [F.col("revenue").desc_nulls_last(), F.col("prod_id")], 3)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
