@@ -10,8 +10,10 @@ Scale notes
   re-sent copies on the map side before any shuffle; a row repeated a
   billion times costs one row of shuffle per task.
 * A person's first order is found with a ``min`` aggregate (partial
-  aggregation again) and joined back on ``order_id``, never with a window
-  partitioned by person, so one heavy buyer cannot pin a task.
+  aggregation again), never with a window partitioned by person, so one
+  heavy buyer cannot pin a task.  :func:`person_months` reduces orders to
+  one row per (month, person) first, so reports that need New/Repeat
+  figures read the orders once.
 """
 
 from __future__ import annotations
@@ -146,11 +148,12 @@ def categorized_items(t: Tables, *order_cols: str) -> DataFrame:
 def translate_categories(df: DataFrame, t: Tables) -> DataFrame:
     """Add the English category name; codes without a translation keep a null name.
 
-    The translation list is a fixed lookup of one row per category code, so
-    it is broadcast.
+    The translation list is a small lookup, but no broadcast is forced:
+    Spark broadcasts it after checking its size (and AQE checks again at run
+    time), and falls back to a shuffled join should it ever grow.
     """
     names = t.prod_catg_nm_eng.select("prod_catg_nm", "prod_catg_nm_eng")
-    return df.join(F.broadcast(names), "prod_catg_nm", "left")
+    return df.join(names, "prod_catg_nm", "left")
 
 
 def product_revenue(t: Tables) -> DataFrame:

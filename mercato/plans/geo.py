@@ -2,8 +2,9 @@
 
 Coordinate samples repeat and scatter within a zip, so a join on zip code
 multiplies rows; :func:`zip_centroids` reduces them to one point per zip
-first.  Zip codes have five digits, so there are at most 100,000
-centroids: a proven bound that makes them safe to broadcast.
+first.  The centroid table is small (one row per zip code), so Spark's
+size check broadcasts it at run time; no broadcast is forced, because
+stored zip values are free text and their number has no hard bound.
 """
 
 from __future__ import annotations
@@ -59,15 +60,11 @@ FROM s LEFT JOIN p USING (zip_cd)
 def seller_customer_distance(t: Tables) -> DataFrame:
     """Average and largest seller-to-customer distance of delivered items, per customer state."""
     points = zip_centroids(t).where(F.col("points") > 0)
-    seller_pt = F.broadcast(
-        points.select(
-            F.col("zip_cd").alias("seller_zip_cd"), F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon")
-        )
+    seller_pt = points.select(
+        F.col("zip_cd").alias("seller_zip_cd"), F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon")
     )
-    cust_pt = F.broadcast(
-        points.select(
-            F.col("zip_cd").alias("cust_zip_cd"), F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon")
-        )
+    cust_pt = points.select(
+        F.col("zip_cd").alias("cust_zip_cd"), F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon")
     )
     items = tf.delivered_items(t, "cust_id").select("order_id", "seller_id", "cust_id")
     sellers = t.seller.select("seller_id", "seller_zip_cd")

@@ -104,9 +104,9 @@ def write_order_revenue(t: Tables, out: str | None = None) -> DataFrame:
 def order_item_fact(t: Tables, out: str | None = None) -> DataFrame:
     """Write the wide item fact: each item with its order, person, category and seller state.
 
-    Every item row is kept; a lookup that finds no match leaves nulls.  The
-    translation list is a fixed lookup and is broadcast; the other sides
-    grow with the data and are joined by key.
+    Every item row is kept; a lookup that finds no match leaves nulls.  All
+    lookups are equi-joins on their key; Spark broadcasts the small ones
+    after checking their size.
     """
     orders = t.purchase_orders.select("order_id", "order_sts", "order_purchase_ts", "cust_id")
     people = t.customers.select("cust_id", "cust_unique_id", "cust_state")
