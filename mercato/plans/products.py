@@ -128,6 +128,12 @@ def _top_cut(total_products, percent: int):
     return F.call_function("div", total_products * percent + 99, F.lit(100))
 
 
+def top_percent_products(t: Tables, percent: int = 10) -> DataFrame:
+    """Ranked products within the top ``percent``: rank <= ceil(total_products * percent / 100)."""
+    ranked = ranked_products(t)
+    return ranked.where(F.col("revenue_rank") <= _top_cut(F.col("total_products"), percent))
+
+
 @on_tables
 def revenue_concentration(t: Tables, percent: int = 10) -> DataFrame:
     """Share of delivered item revenue earned by the top ``percent`` of products by revenue."""

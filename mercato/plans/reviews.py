@@ -188,3 +188,54 @@ SELECT review_month, reviews, distinct_reviews, {sql_ratio("s", "reviews")} AS a
        {sql_ratio("low", "reviews", 100)} AS low_score_pct
 FROM g
 """
+
+
+@on_tables
+def category_review_scores(t: Tables) -> DataFrame:
+    """Valid review scores per product category of delivered orders.
+
+    An order counts for every category among its items (once per category,
+    however many items of it), and each of its valid review rows counts
+    once for each such category.
+    """
+    order_categories = tf.categorized_items(t).select("order_id", "prod_catg_nm").distinct()
+    scored = order_categories.join(valid_reviews(t).select("order_id", "score"), "order_id", "inner")
+    return (
+        scored.groupBy("prod_catg_nm")
+        .agg(
+            F.count("*").alias("reviews"),
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("score").alias("_s"),
+            F.count_if(F.col("score") <= 2).alias("_low"),
+        )
+        .select(
+            "prod_catg_nm",
+            "reviews",
+            "orders",
+            ratio("_s", "reviews").alias("avg_score"),
+            ratio("_low", "reviews", factor=100).alias("low_score_pct"),
+        )
+    )
+
+
+CATEGORY_REVIEW_SCORES_SQL = f"""
+WITH oc AS (
+  SELECT DISTINCT i.order_id, p.prod_catg_nm
+  FROM order_item i
+  JOIN purchase_orders o ON o.order_id = i.order_id AND o.order_sts = 'delivered'
+  JOIN products p ON p.prod_id = i.prod_id AND p.prod_catg_nm IS NOT NULL
+),
+j AS (
+  SELECT oc.prod_catg_nm, oc.order_id, TRY_CAST(r.review_score AS INTEGER) AS score
+  FROM oc JOIN order_review r ON r.order_id = oc.order_id
+  WHERE {sql_valid_score("r.review_score")}
+),
+g AS (
+  SELECT prod_catg_nm, count(*) AS reviews, count(DISTINCT order_id) AS orders, sum(score) AS s,
+         count(*) FILTER (WHERE score <= 2) AS low
+  FROM j GROUP BY 1
+)
+SELECT prod_catg_nm, reviews, orders, {sql_ratio("s", "reviews")} AS avg_score,
+       {sql_ratio("low", "reviews", 100)} AS low_score_pct
+FROM g
+"""

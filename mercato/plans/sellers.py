@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.expressions import item_value, ratio
-from mercato.functions.sql import sql_ratio, sql_valid_score
+from mercato.functions.sql import sql_month_start, sql_ratio, sql_valid_score
 from mercato.operators import transforms as tf
 from mercato.plans.reviews import valid_reviews
 from mercato.sources.tables import Tables, on_tables
@@ -93,3 +93,52 @@ SELECT i.order_id, count(DISTINCT i.seller_id) AS sellers, count(*) AS items
 FROM order_item i JOIN purchase_orders o ON o.order_id = i.order_id AND o.order_sts = 'delivered'
 GROUP BY 1 HAVING count(DISTINCT i.seller_id) >= 2
 """
+
+
+@on_tables
+def seller_monthly_revenue(t: Tables) -> DataFrame:
+    """Per seller and purchase month: delivered orders, items, item revenue and share of the month.
+
+    Follows how much of each month's item revenue a seller takes (one large
+    seller holds about a tenth of all items).  Monthly totals come from the
+    per-seller rows, so the items are read once.
+    """
+    items = tf.delivered_items(t, "order_purchase_ts").where(
+        F.col("seller_id").isNotNull() & F.col("order_purchase_ts").isNotNull()
+    )
+    per_seller = (
+        tf.with_order_month(items)
+        .groupBy("seller_id", "order_month")
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            F.count("*").alias("items"),
+            F.sum(item_value()).cast("decimal(38,2)").alias("item_revenue"),
+        )
+    )
+    totals = per_seller.groupBy("order_month").agg(F.sum("item_revenue").alias("_month_revenue"))
+    return per_seller.join(totals, "order_month", "inner").select(
+        "seller_id",
+        "order_month",
+        "orders",
+        "items",
+        "item_revenue",
+        ratio("item_revenue", "_month_revenue", factor=100).alias("revenue_share_pct"),
+    )
+
+
+SELLER_MONTHLY_REVENUE_SQL = f"""
+WITH di AS (
+  SELECT i.*, {sql_month_start("o.order_purchase_ts")} AS order_month
+  FROM order_item i JOIN purchase_orders o ON o.order_id = i.order_id AND o.order_sts = 'delivered'
+  WHERE i.seller_id IS NOT NULL AND o.order_purchase_ts IS NOT NULL
+),
+s AS (
+  SELECT seller_id, order_month, count(DISTINCT order_id) AS orders, count(*) AS items,
+         CAST(sum(price + freight_val) AS DECIMAL(38,2)) AS item_revenue
+  FROM di GROUP BY 1, 2
+),
+m AS (SELECT order_month, sum(item_revenue) AS month_revenue FROM s GROUP BY 1)
+SELECT s.seller_id, s.order_month, s.orders, s.items, s.item_revenue,
+       {sql_ratio("s.item_revenue", "m.month_revenue", 100)} AS revenue_share_pct
+FROM s JOIN m USING (order_month)
+"""

@@ -156,3 +156,11 @@ def test_null_purchase_time_forms_a_last_month(spark):
     tagged = got(customers.new_vs_repeat_customers(t))
     assert (ts("2017-12-01"), "New", 2, D("90.01")) in tagged
     assert (None, "Repeat", 1, D("110.00")) in tagged
+
+
+@pytest.mark.parametrize("count,kept", [(10, 1), (11, 2)])
+def test_top_ten_percent_rounds_the_cut_up(spark, count, kept):
+    lines = ["order_id,order_item_id,prod_id,seller_id,price,freight_val"]
+    lines += [f"o1,{i},q{i:02d},s1,{10 + i}.00,1.00" for i in range(1, count + 1)]
+    t = fixture.tables(spark, order_item="\n".join(lines))
+    assert products.top_percent_products(t, 10).count() == kept

@@ -50,6 +50,8 @@ CASES = [
     (reviews.review_score_by_month, reviews.REVIEW_SCORE_BY_MONTH_SQL),
     (sellers.seller_scorecard, sellers.SELLER_SCORECARD_SQL),
     (sellers.multi_seller_orders, sellers.MULTI_SELLER_ORDERS_SQL),
+    (sellers.seller_monthly_revenue, sellers.SELLER_MONTHLY_REVENUE_SQL),
+    (reviews.category_review_scores, reviews.CATEGORY_REVIEW_SCORES_SQL),
     (geo.zip_centroids, geo.ZIP_CENTROIDS_SQL),
     (geo.seller_customer_distance, geo.SELLER_CUSTOMER_DISTANCE_SQL),
     (quality.audit_not_null, quality.AUDIT_NOT_NULL_SQL),
