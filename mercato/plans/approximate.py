@@ -82,10 +82,10 @@ def approx_top_sellers(t: Tables, share: float = 0.01) -> DataFrame:
 
     Per-seller counts come from a partial aggregate (one row per seller per
     task), which is cheaper than any sketch and exact, so the reported
-    counts carry no error; the total is a scalar subquery.
+    counts carry no error; the total is a plain count run as a scalar
+    subquery.
     """
-    counts = t.order_item.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(
-        F.count("*").alias("approx_items")
-    )
-    total = counts.agg(F.sum("approx_items")).scalar()
+    items = t.order_item.where(F.col("seller_id").isNotNull())
+    counts = items.groupBy("seller_id").agg(F.count("*").alias("approx_items"))
+    total = items.agg(F.count("*")).scalar()
     return counts.where(F.col("approx_items") >= total * F.lit(share))

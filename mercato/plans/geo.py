@@ -58,7 +58,12 @@ FROM s LEFT JOIN p USING (zip_cd)
 
 @on_tables
 def seller_customer_distance(t: Tables) -> DataFrame:
-    """Average and largest seller-to-customer distance of delivered items, per customer state."""
+    """Average and largest seller-to-customer distance of delivered items, per customer state.
+
+    Orders are located at order grain and sellers at seller grain before the
+    item table is touched, so items are joined once by order and once by
+    seller.
+    """
     points = zip_centroids(t).where(F.col("points") > 0)
     seller_pt = points.select(
         F.col("zip_cd").alias("seller_zip_cd"), F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon")
@@ -66,14 +71,17 @@ def seller_customer_distance(t: Tables) -> DataFrame:
     cust_pt = points.select(
         F.col("zip_cd").alias("cust_zip_cd"), F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon")
     )
-    items = tf.delivered_items(t, "cust_id").select("order_id", "seller_id", "cust_id")
-    sellers = t.seller.select("seller_id", "seller_zip_cd")
-    customers = t.customers.select("cust_id", "cust_zip_cd", "cust_state")
-    located = (
-        items.join(sellers, "seller_id", "inner")
-        .join(customers, "cust_id", "inner")
-        .join(seller_pt, "seller_zip_cd", "inner")
+    orders = (
+        tf.delivered_orders(t)
+        .select("order_id", "cust_id")
+        .join(t.customers.select("cust_id", "cust_zip_cd", "cust_state"), "cust_id", "inner")
         .join(cust_pt, "cust_zip_cd", "inner")
+    )
+    sellers = t.seller.select("seller_id", "seller_zip_cd").join(seller_pt, "seller_zip_cd", "inner")
+    located = (
+        t.order_item.select("order_id", "seller_id")
+        .join(orders, "order_id", "inner")
+        .join(sellers, "seller_id", "inner")
         .withColumn("km", haversine_km("s_lat", "s_lon", "c_lat", "c_lon"))
     )
     return located.groupBy("cust_state").agg(

@@ -104,18 +104,19 @@ def write_order_revenue(t: Tables, out: str | None = None) -> DataFrame:
 def order_item_fact(t: Tables, out: str | None = None) -> DataFrame:
     """Write the wide item fact: each item with its order, person, category and seller state.
 
-    Every item row is kept; a lookup that finds no match leaves nulls.  All
-    lookups are equi-joins on their key; Spark broadcasts the small ones
-    after checking their size.
+    Every item row is kept; a lookup that finds no match leaves nulls.  The
+    person is resolved at order grain first (orders to customers), so the
+    item table is shuffled once for the order lookup and once for products;
+    Spark broadcasts the small lookups after checking their size.
     """
-    orders = t.purchase_orders.select("order_id", "order_sts", "order_purchase_ts", "cust_id")
-    people = t.customers.select("cust_id", "cust_unique_id", "cust_state")
+    orders = t.purchase_orders.select("order_id", "order_sts", "order_purchase_ts", "cust_id").join(
+        t.customers.select("cust_id", "cust_unique_id", "cust_state"), "cust_id", "left"
+    )
     goods = tf.translate_categories(t.products.select("prod_id", "prod_catg_nm"), t)
     sellers = t.seller.select("seller_id", "seller_state")
     fact = (
         t.order_item.select("order_id", "order_item_id", "prod_id", "seller_id", "price", "freight_val")
         .join(orders, "order_id", "left")
-        .join(people, "cust_id", "left")
         .join(goods, "prod_id", "left")
         .join(sellers, "seller_id", "left")
         .select(

@@ -29,7 +29,8 @@ SELECT order_id, cust_id, order_purchase_ts, payments, order_revenue, max_instal
 """
 
 
-def _monthly(t: Tables) -> DataFrame:
+def monthly_metrics(t: Tables) -> DataFrame:
+    """Revenue and paid order count per purchase (year, month); null times form one month."""
     ts = F.col("order_purchase_ts")
     return (
         tf.order_revenue(t)
@@ -48,7 +49,7 @@ def monthly_revenue_growth(t: Tables) -> DataFrame:
     """
     by_month = Window.orderBy(F.col("order_year").asc_nulls_last(), F.col("order_month").asc_nulls_last())
     prev = F.lag("total_revenue").over(by_month)
-    return _monthly(t).select(
+    return monthly_metrics(t).select(
         "order_year",
         "order_month",
         "total_revenue",
@@ -82,7 +83,7 @@ def cumulative_monthly_revenue(t: Tables) -> DataFrame:
     """Running total of delivered payment revenue by purchase month (null month left out)."""
     upto = Window.orderBy("order_year", "order_month").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        _monthly(t)
+        monthly_metrics(t)
         .where(F.col("order_year").isNotNull())
         .select(
             "order_year",

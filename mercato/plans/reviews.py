@@ -36,6 +36,12 @@ def reviews_with_revenue(t: Tables) -> DataFrame:
     return t.order_review.join(revenue, "order_id", "inner")
 
 
+def reviews_with_delivery(t: Tables) -> DataFrame:
+    """Valid review rows of delivered orders with both delivery times, with the delivery tag."""
+    tagged = tf.tag_delivery(tf.delivered_orders(t)).select("order_id", "delivery_tag")
+    return tagged.join(valid_reviews(t).select("order_id", "score"), "order_id", "inner")
+
+
 @on_tables
 def review_revenue_correlation(t: Tables) -> DataFrame:
     """Pearson correlation between review score and order revenue."""
@@ -77,9 +83,7 @@ GROUP BY 1
 @on_tables
 def late_delivery_review_impact(t: Tables) -> DataFrame:
     """Distinct reviewed orders and average score for on-time versus late deliveries."""
-    tagged = tf.tag_delivery(tf.delivered_orders(t)).select("order_id", "delivery_tag")
-    joined = tagged.join(valid_reviews(t).select("order_id", "score"), "order_id", "inner")
-    return joined.groupBy("delivery_tag").agg(
+    return reviews_with_delivery(t).groupBy("delivery_tag").agg(
         F.count_distinct("order_id").alias("no_of_orders"),
         ratio(F.sum("score"), F.count("score")).alias("avg_review_score"),
     )
