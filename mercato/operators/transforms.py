@@ -18,7 +18,7 @@ Scale notes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.expressions import item_value, month_start
@@ -92,10 +92,11 @@ def person_months(orders: DataFrame, revenue: str | None = None, person: str = "
 
     A person's first order (earliest purchase time, nulls last, ties by
     order_id) is New; every other order is Repeat.  The orders are read
-    once: they are reduced to (month, person) rows carrying the month's
-    earliest order, the person's first order is the minimum of those, and
-    joining it back on person touches at most one row per month for any
-    person, however many orders they place.
+    once and reduced to (month, person) rows carrying the month's earliest
+    order; the person's first order is then the minimum over their rows,
+    taken with a window partitioned by person.  That window sees at most one
+    row per month for any person, however many orders they place, so a
+    heavy buyer cannot skew it.
 
     Columns: order_month, person, new_orders (0 or 1), repeat_orders and,
     when ``revenue`` names a column, new_revenue and repeat_revenue (sums
@@ -113,8 +114,7 @@ def person_months(orders: DataFrame, revenue: str | None = None, person: str = "
         F.count(value).alias("_valued"),
         F.min(F.struct(key.alias("k"), value.alias("v"))).alias("_first"),
     )
-    firsts = months.groupBy(person).agg(F.min("_first.k").alias("_person_first"))
-    joined = months.join(firsts, person, "inner")
+    joined = months.withColumn("_person_first", F.min("_first.k").over(Window.partitionBy(person)))
     is_first = F.col("_first.k") == F.col("_person_first")
     first_value = F.when(is_first, F.col("_first.v"))
     repeat_valued = F.col("_valued") - F.when(first_value.isNotNull(), 1).otherwise(0)

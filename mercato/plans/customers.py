@@ -32,33 +32,43 @@ def _delivered_orders_of_people(t: Tables) -> DataFrame:
     return tf.orders_with_customer(orders, t.customers)
 
 
-def tagged_paid_orders(t: Tables) -> DataFrame:
-    """Per (purchase month, New/Repeat, person) over paid delivered orders, with the revenue.
-
-    One row per person and tag in a month: the person's first paid order is
-    New, later ones Repeat; a person can hold both tags in one month.
-    """
-    months = tf.person_months(_paid_orders_of_people(t), "order_revenue")
-    new = months.where(F.col("new_orders") == 1).select(
-        "order_month", F.lit("New").alias("cust_type"), PERSON, F.col("new_revenue").alias("revenue")
+def _by_type(months: DataFrame, *keys: str) -> DataFrame:
+    """New and Repeat people and revenue per ``keys``, one row per type present."""
+    sums = months.groupBy(*keys).agg(
+        F.count_if(F.col("new_orders") == 1).alias("_new_people"),
+        F.sum("new_revenue").alias("_new_revenue"),
+        F.count_if(F.col("repeat_orders") > 0).alias("_repeat_people"),
+        F.sum("repeat_revenue").alias("_repeat_revenue"),
     )
-    repeat = months.where(F.col("repeat_orders") > 0).select(
-        "order_month", F.lit("Repeat").alias("cust_type"), PERSON, F.col("repeat_revenue").alias("revenue")
+    types = F.array(
+        F.struct(
+            F.lit("New").alias("cust_type"),
+            F.col("_new_people").alias("no_of_cust"),
+            F.col("_new_revenue").cast("decimal(38,2)").alias("revenue"),
+        ),
+        F.struct(
+            F.lit("Repeat").alias("cust_type"),
+            F.col("_repeat_people").alias("no_of_cust"),
+            F.col("_repeat_revenue").cast("decimal(38,2)").alias("revenue"),
+        ),
     )
-    return new.unionByName(repeat)
+    return sums.select(*keys, F.explode(types).alias("_t")).select(*keys, "_t.*").where(F.col("no_of_cust") > 0)
+
+
+def paid_person_months(t: Tables) -> DataFrame:
+    """New/Repeat figures per (purchase month, person) over paid delivered orders."""
+    return tf.person_months(_paid_orders_of_people(t), "order_revenue")
 
 
 @on_tables
 def new_vs_repeat_customers(t: Tables) -> DataFrame:
-    """Per purchase month: distinct people on first versus later paid orders, and their revenue."""
-    return (
-        tagged_paid_orders(t)
-        .groupBy("order_month", "cust_type")
-        .agg(
-            F.count("*").alias("no_of_cust"),
-            F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-        )
-        .orderBy(F.col("order_month").asc_nulls_last(), "cust_type")
+    """Per purchase month: distinct people on first versus later paid orders, and their revenue.
+
+    A person's first paid order is New, later ones Repeat; one person can
+    be counted under both in the same month.
+    """
+    return _by_type(paid_person_months(t), "order_month").orderBy(
+        F.col("order_month").asc_nulls_last(), "cust_type"
     )
 
 
@@ -76,6 +86,7 @@ NEW_VS_REPEAT_CUSTOMERS_SQL = f"""
 WITH {_TAGGED_CTE}
 SELECT order_month, cust_type, count(DISTINCT cust_unique_id) AS no_of_cust, sum(order_revenue) AS revenue
 FROM n GROUP BY 1, 2
+ORDER BY order_month NULLS LAST, cust_type
 """
 
 
@@ -153,7 +164,7 @@ GROUP BY 1
 @on_tables
 def revenue_share_by_customer_type(t: Tables) -> DataFrame:
     """Whole-period revenue and share of first orders versus later orders."""
-    by_type = tagged_paid_orders(t).groupBy("cust_type").agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+    by_type = _by_type(paid_person_months(t))
     total = F.sum("revenue").over(Window.partitionBy())
     return by_type.select("cust_type", "revenue", ratio("revenue", total, factor=100).alias("revenue_share_pct"))
 
@@ -302,28 +313,29 @@ FROM s
 def cohort_retention(t: Tables) -> DataFrame:
     """Monthly acquisition cohorts and the share of each cohort ordering in each later month.
 
-    Orders are first reduced to one row per (person, month), which bounds a
-    heavy buyer to one row per month before the join on person.
+    Orders are first reduced to one row per (person, month), so a person's
+    cohort month is a window minimum over at most one row per month.  Every
+    person is active in their cohort month, so a cohort's size is its count
+    at offset 0, read with a window over the cohort's (bounded) offsets.
     """
     orders = _delivered_orders_of_people(t).where(F.col("order_purchase_ts").isNotNull())
     active = tf.with_order_month(orders).select(PERSON, "order_month").distinct()
-    cohorts = active.groupBy(PERSON).agg(F.min("order_month").alias("cohort_month"))
+    active = active.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy(PERSON)))
     offset = (F.year("order_month") - F.year("cohort_month")) * 12 + (
         F.month("order_month") - F.month("cohort_month")
     )
-    counts = (
-        active.join(cohorts, PERSON, "inner")
-        .groupBy("cohort_month", offset.cast("int").alias("month_offset"))
-        .agg(F.count("*").alias("active_customers"))
+    counts = active.groupBy("cohort_month", offset.cast("int").alias("month_offset")).agg(
+        F.count("*").alias("active_customers")
     )
-    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
-    return counts.join(sizes, "cohort_month", "inner").select(
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return counts.select(
         "cohort_month",
         "month_offset",
         "active_customers",
-        "cohort_size",
-        ratio("active_customers", "cohort_size", factor=100).alias("retention_pct"),
-    )
+        size.alias("cohort_size"),
+    ).withColumn("retention_pct", ratio("active_customers", "cohort_size", factor=100))
 
 
 COHORT_RETENTION_SQL = f"""

@@ -19,26 +19,19 @@ from mercato.sources.tables import Tables, on_tables
 
 @on_tables
 def zip_centroids(t: Tables) -> DataFrame:
-    """One point per zip: the mean of its distinct sampled points."""
-    geo = t.geolocation
-    samples = geo.groupBy("zip_cd").agg(F.count("*").alias("samples"))
-    points = (
-        geo.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-        .select("zip_cd", "latitude", "longitude")
-        .distinct()
-        .groupBy("zip_cd")
-        .agg(
-            F.count("*").alias("points"),
-            F.avg("latitude").cast("double").alias("latitude"),
-            F.avg("longitude").cast("double").alias("longitude"),
-        )
-    )
-    return samples.join(points, "zip_cd", "left").select(
-        "zip_cd",
-        "samples",
-        F.coalesce(F.col("points"), F.lit(0)).alias("points"),
-        "latitude",
-        "longitude",
+    """One point per zip: the mean of its distinct sampled points.
+
+    Samples are first collapsed to distinct (zip, point) rows with their
+    copy counts, so exact repeats are combined on the map side and the
+    table is read once.
+    """
+    pairs = t.geolocation.groupBy("zip_cd", "latitude", "longitude").agg(F.count("*").alias("_copies"))
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    return pairs.groupBy("zip_cd").agg(
+        F.sum("_copies").alias("samples"),
+        F.count_if(located).alias("points"),
+        F.avg(F.when(located, F.col("latitude"))).cast("double").alias("latitude"),
+        F.avg(F.when(located, F.col("longitude"))).cast("double").alias("longitude"),
     )
 
 

@@ -9,6 +9,7 @@ summary read back from what it wrote.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from mercato.operators.quality import AUDITS
 from mercato.plans import customers, delivery, payments, products, revenue, reviews
 from mercato.schema import NOT_NULL, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 from mercato.session import new_run_dir
+from mercato.sources.merge import remove_own_folder
 from mercato.sources.tables import Tables, on_tables
 
 BUSINESS_REPORTS = {
@@ -183,19 +185,23 @@ def _null_violation(table: str):
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in NOT_NULL[table]])
 
 
-def load_table(df: DataFrame, table: str, out: str) -> DataFrame:
+def load_table(df: DataFrame, table: str, out: str) -> None:
     """Validate one raw table and write its clean rows and its quarantine.
 
     Rows are first collapsed to distinct rows with their number of copies
-    (an aggregate, so a huge group of copies costs one row per task).  In a
-    keyed table a key held by two different rows is a conflict: all such
-    rows are quarantined.  A row with a null in a not-null column is
-    quarantined too.  Clean rows are written once each; geolocation has no
-    key and keeps every copy.
+    (an aggregate, so a huge group of copies costs one row per task) and
+    staged once, so the checks below read the staged rows instead of
+    repeating the scan and the shuffle.  In a keyed table a key held by two
+    different rows is a conflict: all such rows are quarantined.  A row with
+    a null in a not-null column is quarantined too.  Clean rows are written
+    once each; geolocation has no key and keeps every copy.
     """
+    spark = df.sparkSession
     cols = [f.name for f in SCHEMAS[table]]
     key = PRIMARY_KEYS.get(table)
-    distinct = df.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    staging = f"{out}/_staging/{table}-{uuid.uuid4().hex[:8]}"
+    df.groupBy(*cols).agg(F.count("*").alias("_copies")).write.mode("overwrite").parquet(staging)
+    distinct = spark.read.parquet(staging)
     if key:
         variants = distinct.groupBy(*key).agg(F.count("*").alias("_variants"))
         variants = variants.select(*[F.col(k).alias(f"_key_{k}") for k in key], "_variants")
@@ -203,26 +209,24 @@ def load_table(df: DataFrame, table: str, out: str) -> DataFrame:
         checked = distinct.join(variants, on, "left").select(*cols, "_copies", "_variants")
         conflict = F.col("_variants") > 1
     else:
-        checked = distinct.withColumn("_variants", F.lit(1))
+        checked = distinct
         conflict = F.lit(False)
     reason = F.when(_null_violation(table), "null_in_not_null_column").when(conflict, "key_conflict")
     checked = checked.withColumn("reason", reason)
     clean = checked.where(F.col("reason").isNull())
     if not key:
         clean = clean.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    clean = clean.select(*cols)
-    writer = clean.write.mode("overwrite")
+    writer = clean.select(*cols).write.mode("overwrite")
     if table == "purchase_orders":
         writer = writer.partitionBy("order_sts")
     writer.parquet(f"{out}/tables/{table}")
-    bad = checked.where(F.col("reason").isNotNull()).select(
+    checked.where(F.col("reason").isNotNull()).select(
         F.lit(table).alias("table_name"),
         "reason",
         F.to_json(F.struct(*cols)).alias("row"),
         F.col("_copies").alias("copies"),
-    )
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine/table_name={table}")
-    return checked
+    ).write.mode("overwrite").parquet(f"{out}/quarantine/table_name={table}")
+    remove_own_folder(spark, staging)
 
 
 @on_tables

@@ -68,6 +68,7 @@ SELECT payment_type, total_orders, total_payments, total_revenue,
        {sql_ratio("total_revenue", "total_orders")} AS avg_order_val,
        {sql_ratio("total_revenue", "total", 100)} AS pct_of_total_revenue
 FROM a
+ORDER BY total_revenue NULLS LAST, payment_type
 """
 
 

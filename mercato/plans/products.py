@@ -67,7 +67,7 @@ SELECT prod_catg_nm, prod_catg_nm_eng, total_orders, total_items_sold,
        {sql_ratio("s", "k")} AS avg_item_value, CAST(s AS DECIMAL(38,2)) AS revenue
 FROM g"""
 
-CATEGORY_REVENUE_SQL = _CATEGORY_REVENUE_BODY
+CATEGORY_REVENUE_SQL = _CATEGORY_REVENUE_BODY + "\nORDER BY revenue DESC NULLS FIRST, prod_catg_nm"
 
 
 @on_tables

@@ -31,7 +31,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder the calling job created earlier in the same run (never a caller's path)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
@@ -69,4 +70,4 @@ def upsert(batch: DataFrame, path: str, key: str, buckets: int = 64) -> None:
         .partitionBy(BUCKET)
         .parquet(path)
     )
-    _remove_own_folder(spark, staging)
+    remove_own_folder(spark, staging)

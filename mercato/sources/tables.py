@@ -102,6 +102,11 @@ class Tables:
     def fact(self, name: str) -> DataFrame | None:
         return self._facts.get(name)
 
+    def register_views(self, prefix: str = "") -> None:
+        """Register every table as a temporary view, for users who prefer ``spark.sql``."""
+        for name in TABLE_NAMES:
+            self[name].createOrReplaceTempView(f"{prefix}{name}")
+
 
 def as_tables(source: Tables | SparkSession, root: str | None) -> Tables:
     if isinstance(source, Tables):
