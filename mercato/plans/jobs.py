@@ -22,7 +22,7 @@ from mercato.plans import customers, delivery, payments, products, revenue, revi
 from mercato.schema import NOT_NULL, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 from mercato.session import new_run_dir
 from mercato.sources.merge import remove_own_folder
-from mercato.sources.tables import Tables, on_tables
+from mercato.sources.tables import Tables, on_tables, store_table
 
 BUSINESS_REPORTS = {
     "monthly_revenue_growth": revenue.monthly_revenue_growth,
@@ -216,10 +216,8 @@ def load_table(df: DataFrame, table: str, out: str) -> None:
     clean = checked.where(F.col("reason").isNull())
     if not key:
         clean = clean.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    writer = clean.select(*cols).write.mode("overwrite")
-    if table == "purchase_orders":
-        writer = writer.partitionBy("order_sts")
-    writer.parquet(f"{out}/tables/{table}")
+    by_status = ("order_sts",) if table == "purchase_orders" else ()
+    store_table(clean.select(*cols), f"{out}/tables/{table}", partition_by=by_status)
     checked.where(F.col("reason").isNotNull()).select(
         F.lit(table).alias("table_name"),
         "reason",
