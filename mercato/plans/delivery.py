@@ -181,3 +181,65 @@ WITH g AS (
 )
 SELECT seller_id, items, breaches, {sql_ratio("breaches", "items", 100)} AS breach_pct FROM g
 """
+
+
+@on_tables
+def delivery_lanes(t: Tables) -> DataFrame:
+    """Per lane (seller state to customer state): items, orders, average delivery days and late share.
+
+    An order counts once per lane it uses: one with items from sellers in
+    two states belongs to two lanes.  Delivery days and lateness are the
+    order's, as in :func:`avg_delivery_time` and :func:`delivery_rates`.
+    Orders are resolved to their customer's state at order grain first,
+    so the item table is shuffled once for the order join.
+    """
+    orders = (
+        tf.delivered_orders(t)
+        .join(t.customers.select("cust_id", "cust_state"), "cust_id", "inner")
+        .select(
+            "order_id",
+            "cust_state",
+            _days().alias("_days"),
+            F.when(_tagged(), _late().cast("int")).alias("_late"),
+        )
+    )
+    lanes = (
+        t.order_item.where(F.col("seller_id").isNotNull())
+        .select("order_id", "seller_id")
+        .join(orders, "order_id", "inner")
+        .join(t.seller.select("seller_id", "seller_state"), "seller_id", "inner")
+        .groupBy("seller_state", "cust_state", "order_id", "_days", "_late")
+        .agg(F.count("*").alias("_items"))
+    )
+    return lanes.groupBy("seller_state", "cust_state").agg(
+        F.sum("_items").alias("items"),
+        F.count("*").alias("orders"),
+        ratio(F.sum("_days"), F.count("_days")).alias("avg_delivery_days"),
+        ratio(F.sum("_late"), F.count("_late"), factor=100).alias("late_pct"),
+    )
+
+
+DELIVERY_LANES_SQL = f"""
+WITH o AS (
+  SELECT o.order_id, c.cust_state,
+         CAST(o.order_dlvrd_cust_ts AS DATE) - CAST(o.order_purchase_ts AS DATE) AS days,
+         CASE WHEN o.order_dlvrd_cust_ts IS NOT NULL AND o.order_estmt_dlvry_ts IS NOT NULL
+              THEN CAST(o.order_dlvrd_cust_ts > o.order_estmt_dlvry_ts AS INTEGER) END AS late
+  FROM purchase_orders o JOIN customers c ON c.cust_id = o.cust_id
+  WHERE o.order_sts = 'delivered'
+),
+l AS (
+  SELECT s.seller_state, o.cust_state, o.order_id, o.days, o.late, count(*) AS items
+  FROM order_item i JOIN o ON o.order_id = i.order_id JOIN seller s ON s.seller_id = i.seller_id
+  WHERE i.seller_id IS NOT NULL
+  GROUP BY 1, 2, 3, 4, 5
+),
+g AS (
+  SELECT seller_state, cust_state, sum(items) AS items, count(*) AS orders, sum(days) AS s, count(days) AS k,
+         sum(late) AS lt, count(late) AS n
+  FROM l GROUP BY 1, 2
+)
+SELECT seller_state, cust_state, items, orders, {sql_ratio("s", "k")} AS avg_delivery_days,
+       {sql_ratio("lt", "n", 100)} AS late_pct
+FROM g
+"""

@@ -37,6 +37,7 @@ CASES = [
     (delivery.late_rate_by_month, delivery.LATE_RATE_BY_MONTH_SQL),
     (delivery.fulfillment_stage_times, delivery.FULFILLMENT_STAGE_TIMES_SQL),
     (delivery.shipping_limit_breaches, delivery.SHIPPING_LIMIT_BREACHES_SQL),
+    (delivery.delivery_lanes, delivery.DELIVERY_LANES_SQL),
     (payments.payment_method_breakdown, payments.PAYMENT_METHOD_BREAKDOWN_SQL),
     (payments.split_payments, payments.SPLIT_PAYMENTS_SQL),
     (payments.installment_analysis, payments.INSTALLMENT_ANALYSIS_SQL),
