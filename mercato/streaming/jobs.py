@@ -5,11 +5,16 @@ any source), ``start_*`` which runs it against Parquet files arriving in a
 folder with a checkpoint, and ``read_*`` which returns the current result.
 
 No job uses a watermark: rows can arrive weeks late and every one must
-count, so aggregation state is kept for every key.  The keys are dates,
-months or (seller, date) pairs, which grow slowly; deduplication keeps one
-entry per payment key, for which the RocksDB state store provider (set in
+count, so aggregation state is kept for every key.  The keys are dates or
+(seller, date) pairs, which grow slowly; deduplication keeps one entry per
+payment key, for which the RocksDB state store provider (set in
 :mod:`mercato.session`) keeps state on disk rather than in memory.  A
 restart resumes from the checkpoint, so nothing is counted twice.
+
+Monthly revenue needs the static orders table.  Its join runs inside
+``foreachBatch`` as an ordinary batch join, where the micro-batch's order
+ids can be broadcast after a size check, instead of in the streaming plan,
+where the orders table would be shuffled again for every micro-batch.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.expressions import calendar_days, is_valid_score, item_value, score_value
 from mercato.schema import DELIVERED, SCHEMAS
-from mercato.streaming.sinks import latest_rows, read_feed, start_append_stream, start_update_stream
+from mercato.streaming.sinks import BATCH, latest_rows, read_feed, start_append_stream, start_update_stream
 
 
 def daily_orders(orders: DataFrame) -> DataFrame:
@@ -112,45 +117,100 @@ def read_payment_dedup(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).select(*[f.name for f in SCHEMAS["order_payment"]])
 
 
-def monthly_revenue(payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Monthly revenue and paid-order counts of delivered orders from a payment stream.
+def payment_events(payments: DataFrame) -> DataFrame:
+    """Payment rows turned into revenue events, deduplicated as they stream.
 
-    ``orders`` is the static orders table.  Two deduplications run on the
-    same stream: exact payment rows (for revenue) and order ids (an order
-    counts once, the first time any payment for it arrives).  Both are
-    matched to delivered orders and summed in one aggregation.
+    Two deduplications run on the same input: exact payment rows (each
+    distinct row carries its value) and order ids (the first payment seen
+    for an order marks it as paid, ``new_order`` = 1).
     """
-    delivered = orders.where(F.col("order_sts") == DELIVERED).select(
-        "order_id",
-        F.year("order_purchase_ts").alias("order_year"),
-        F.month("order_purchase_ts").alias("order_month"),
-    )
-    revenue = payments.dropDuplicates().join(delivered, "order_id", "inner").select(
-        "order_year", "order_month", "payment_val", F.lit(0).alias("new_order")
+    revenue = payments.dropDuplicates().select("order_id", "payment_val", F.lit(0).alias("new_order"))
+    paid = payments.dropDuplicates(["order_id"]).select(
+        "order_id", F.lit(None).cast("decimal(10,2)").alias("payment_val"), F.lit(1).alias("new_order")
     )
-    paid = payments.dropDuplicates(["order_id"]).join(delivered, "order_id", "inner").select(
-        "order_year", "order_month", F.lit(None).cast("decimal(10,2)").alias("payment_val"), F.lit(1).alias("new_order")
+    return revenue.unionByName(paid)
+
+
+def monthly_revenue_deltas(events: DataFrame, orders: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+    """What a set of payment events adds to each month's figures (delivered orders only).
+
+    The events' order ids are broadcast when there are at most
+    ``broadcast_limit`` of them (a count is taken first), so the orders
+    table is only scanned, never shuffled; above the limit a shuffled join
+    is used.
+    """
+    keys = events.select("order_id").distinct()
+    if keys.count() <= broadcast_limit:
+        keys = F.broadcast(keys)
+    delivered = (
+        orders.where(F.col("order_sts") == DELIVERED)
+        .join(keys, "order_id", "left_semi")
+        .select(
+            "order_id",
+            F.year("order_purchase_ts").alias("order_year"),
+            F.month("order_purchase_ts").alias("order_month"),
+        )
     )
     return (
-        revenue.unionByName(paid)
+        events.join(delivered, "order_id", "inner")
         .groupBy("order_year", "order_month")
         .agg(
-            F.sum("payment_val").cast("decimal(30,2)").alias("total_revenue"),
-            F.sum("new_order").cast("long").alias("total_orders"),
+            F.sum("payment_val").alias("revenue"),
+            F.count("payment_val").alias("valued"),
+            F.sum("new_order").cast("long").alias("new_orders"),
         )
     )
 
 
+def sum_deltas(deltas: DataFrame) -> DataFrame:
+    """Monthly revenue and paid-order counts from accumulated deltas."""
+    return (
+        deltas.groupBy("order_year", "order_month")
+        .agg(
+            F.sum("revenue").alias("_revenue"),
+            F.sum("valued").alias("_valued"),
+            F.sum("new_orders").alias("total_orders"),
+        )
+        .where(F.col("total_orders") > 0)
+        .select(
+            "order_year",
+            "order_month",
+            F.when(F.col("_valued") > 0, F.col("_revenue")).cast("decimal(30,2)").alias("total_revenue"),
+            F.col("total_orders").cast("long").alias("total_orders"),
+        )
+    )
+
+
+def monthly_revenue(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Monthly revenue and paid-order counts of delivered orders from payment rows (batch use)."""
+    return sum_deltas(monthly_revenue_deltas(payment_events(payments), orders))
+
+
 def start_monthly_revenue(
     spark: SparkSession, feed: str, orders: DataFrame, out: str, checkpoint: str, available_now: bool = True
 ):
-    stream = monthly_revenue(read_feed(spark, feed, "order_payment"), orders)
-    return start_update_stream(stream, out, checkpoint, "monthly_revenue", available_now)
+    """Stream payment events; each micro-batch appends its monthly deltas under its batch id.
+
+    Deduplication state lives in the stream; the join with the static orders
+    table runs per micro-batch as an ordinary batch join (with a checked
+    broadcast of the batch's keys), and replaying a batch overwrites its own
+    deltas, so the stored history is exactly once.
+    """
+    events = payment_events(read_feed(spark, feed, "order_payment"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            deltas = monthly_revenue_deltas(batch, orders)
+            deltas.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{BATCH}={batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = events.writeStream.queryName("monthly_revenue").outputMode("append").foreachBatch(write)
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def read_monthly_revenue(spark: SparkSession, out: str) -> DataFrame:
-    return (
-        latest_rows(spark, out, ["order_year", "order_month"])
-        .where(F.col("total_orders") > 0)
-        .select("order_year", "order_month", "total_revenue", "total_orders")
-    )
+    return sum_deltas(spark.read.parquet(out).drop(BATCH))
