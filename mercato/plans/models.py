@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.expressions import calendar_days, elapsed_days, elapsed_hours, is_valid_score, item_value
+from mercato.functions.expressions import calendar_days, elapsed_days, elapsed_hours, is_valid_score
 from mercato.operators import transforms as tf
 from mercato.plans.customers import customer_lifetime_value
 from mercato.session import new_run_dir
