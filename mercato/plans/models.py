@@ -89,8 +89,9 @@ def late_delivery_features(t: Tables) -> DataFrame:
 
     Only what is known when the order is placed is used: purchase and
     estimate times, the basket, the customer's state and whether every
-    seller ships from that state.  Delivery, carrier and approval times
-    never enter the features.
+    seller ships from that state (the set of seller states of one order is
+    bounded by the number of states, however many items it has).
+    Delivery, carrier and approval times never enter the features.
     """
     orders = tf.delivered_orders(t).where(
         F.col("order_purchase_ts").isNotNull()
