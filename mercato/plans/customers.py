@@ -5,8 +5,9 @@ order-level ``cust_id``, resolved through the customers table.  Orders
 whose ``cust_id`` has no customers row drop out of every report here.
 
 Per-person work is done with aggregates (partial aggregation absorbs a
-heavy buyer) or with the range-partitioned global row number, never with a
-window partitioned by person.
+heavy buyer), with windows over one row per (person, month) (at most one
+row per month for any person), or with the range-partitioned global row
+number; never with a window over a person's raw orders.
 """
 
 from __future__ import annotations

@@ -84,3 +84,32 @@ def test_quarantine_lists_each_reason_once(spark):
     assert ("order_payment", "o8", "1", "bad_installments") in found
     assert ("order_review", "r9", "o3", "bad_score") in found
     assert len(found) == len(set(found))
+
+
+def test_raw_values_that_do_not_fit_their_type(spark):
+    # Made-up raw extract: an overflowing price, a non-number and an unreadable timestamp.
+    raw = spark.createDataFrame(
+        [
+            ("o1", "1", "p1", "s1", "2018-01-01 10:00:00", "10000.00", "5.00"),
+            ("o2", "x", "p1", "s1", "soon", "12.50", "5.00"),
+            ("o3", "1", "p1", "s1", None, "1.00", None),
+        ],
+        "order_id string, order_item_id string, prod_id string, seller_id string, "
+        "shipping_limit_ts string, price string, freight_val string",
+    )
+    found = {r.column_name: (r.declared_type, r.violations) for r in quality.audit_raw_values(raw, "order_item").collect()}
+    assert found == {
+        "order_item_id": ("int", 1),
+        "shipping_limit_ts": ("timestamp_ntz", 1),
+        "price": ("decimal(6,2)", 1),
+        "freight_val": ("decimal(6,2)", 0),
+    }
+
+
+def test_typed_tables_round_trip_through_text(spark, sf01):
+    from mercato.sources.tables import Tables
+
+    t = Tables.read(spark, sf01)
+    for table in ("purchase_orders", "order_item", "order_payment", "geolocation"):
+        found = quality.audit_raw_values(quality.raw_strings(t[table]), table).collect()
+        assert all(r.violations == 0 for r in found), table
