@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from mercato.functions.expressions import calendar_days, elapsed_days, elapsed_hours, is_valid_score
 from mercato.operators import transforms as tf
-from mercato.plans.customers import customer_lifetime_value
 from mercato.session import new_run_dir
 from mercato.sources.tables import Tables, on_tables
 
@@ -228,19 +227,28 @@ def customer_segments_kmeans(t: Tables, k: int = 4, seed: int = 42) -> DataFrame
     """Segment people with paid delivered orders by recency, frequency and spend (k-means).
 
     Frequency and spend are log-scaled (both are long-tailed) and all three
-    are standardised before clustering.  Output: one row per person with
+    are standardised before clustering.  The per-person figures are written
+    to the checkpoint folder once, since the reference date and the
+    k-means passes all read them.  Output: one row per person with
     the raw figures and a ``segment`` from 0 to k-1.
     """
-    clv = customer_lifetime_value(t).where(F.col("last_ord_ts").isNotNull())
-    orders = tf.orders_with_customer(tf.order_revenue(t), t.customers).groupBy("cust_unique_id").agg(
-        F.count("*").alias("frequency")
+    orders = tf.orders_with_customer(tf.order_revenue(t), t.customers)
+    people = (
+        orders.groupBy("cust_unique_id")
+        .agg(
+            F.count("*").alias("frequency"),
+            F.sum("order_revenue").cast("decimal(38,2)").alias("monetary"),
+            F.max("order_purchase_ts").alias("last_ord_ts"),
+        )
+        .where(F.col("last_ord_ts").isNotNull())
+        .checkpoint(eager=True)
     )
-    reference = clv.agg(F.max(F.col("last_ord_ts").cast("date"))).scalar()
-    people = clv.join(orders, "cust_unique_id", "inner").select(
+    reference = people.agg(F.max(F.col("last_ord_ts").cast("date"))).scalar()
+    people = people.select(
         "cust_unique_id",
         F.datediff(reference, F.col("last_ord_ts").cast("date")).alias("recency_days"),
         "frequency",
-        F.col("total_revenue").alias("monetary"),
+        "monetary",
     )
     shaped = people.select(
         "*",

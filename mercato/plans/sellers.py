@@ -7,7 +7,7 @@ side) and joins are made on ``order_id``, which is not skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.expressions import item_value, ratio
@@ -21,20 +21,26 @@ from mercato.sources.tables import Tables, on_tables
 def seller_scorecard(t: Tables) -> DataFrame:
     """Per seller: delivered orders, items, item revenue, on-time rate and average review score.
 
-    Items are first reduced to one row per (seller, order); delivery tags
-    and per-order review sums are attached on ``order_id``; a final
-    aggregate per seller adds them up.  An order shared by two sellers
+    Items of delivered orders (with the order's delivery and estimate
+    times) are reduced to one row per (seller, order, delivery tag);
+    per-order review sums are attached on ``order_id``; a final aggregate
+    per seller adds them up.  An order shared by two sellers
     counts for both.
     """
-    items = tf.delivered_items(t).where(F.col("seller_id").isNotNull())
-    seller_orders = items.groupBy("seller_id", "order_id").agg(
+    items = tf.delivered_items(t, "order_dlvrd_cust_ts", "order_estmt_dlvry_ts").where(
+        F.col("seller_id").isNotNull()
+    )
+    tagged = F.when(
+        F.col("order_dlvrd_cust_ts").isNotNull() & F.col("order_estmt_dlvry_ts").isNotNull(),
+        F.when(F.col("order_dlvrd_cust_ts") <= F.col("order_estmt_dlvry_ts"), "ontime").otherwise("late"),
+    )
+    seller_orders = items.groupBy("seller_id", "order_id", tagged.alias("delivery_tag")).agg(
         F.count("*").alias("_items"), F.sum(item_value()).alias("_value")
     )
-    tags = tf.tag_delivery(tf.delivered_orders(t)).select("order_id", "delivery_tag")
     scores = valid_reviews(t).groupBy("order_id").agg(
         F.sum("score").alias("_score_sum"), F.count("*").alias("_score_rows")
     )
-    facts = seller_orders.join(tags, "order_id", "left").join(scores, "order_id", "left")
+    facts = seller_orders.join(scores, "order_id", "left")
     return facts.groupBy("seller_id").agg(
         F.count("*").alias("orders"),
         F.sum("_items").alias("items"),
@@ -100,8 +106,9 @@ def seller_monthly_revenue(t: Tables) -> DataFrame:
     """Per seller and purchase month: delivered orders, items, item revenue and share of the month.
 
     Follows how much of each month's item revenue a seller takes (one large
-    seller holds about a tenth of all items).  Monthly totals come from the
-    per-seller rows, so the items are read once.
+    seller holds about a tenth of all items).  The month's total is a window
+    over the month's per-seller rows (one row per active seller), so the
+    items are read once.
     """
     items = tf.delivered_items(t, "order_purchase_ts").where(
         F.col("seller_id").isNotNull() & F.col("order_purchase_ts").isNotNull()
@@ -115,8 +122,8 @@ def seller_monthly_revenue(t: Tables) -> DataFrame:
             F.sum(item_value()).cast("decimal(38,2)").alias("item_revenue"),
         )
     )
-    totals = per_seller.groupBy("order_month").agg(F.sum("item_revenue").alias("_month_revenue"))
-    return per_seller.join(totals, "order_month", "inner").select(
+    month_total = F.sum("item_revenue").over(Window.partitionBy("order_month"))
+    return per_seller.withColumn("_month_revenue", month_total).select(
         "seller_id",
         "order_month",
         "orders",
