@@ -26,6 +26,9 @@ def ratio(num: ColumnLike, den: ColumnLike, *, factor: int = 1, scale: int = 2)
     12.345000 -> 12.35).  Here the quotient is taken as a whole number with
     an exact remainder, and the remainder decides the last digit.  Returns
     ``decimal(38, scale)``; null when either side is null or ``den`` is 0.
+
+    Both inputs appear several times in the expression, so pass columns or
+    aggregates (which Spark evaluates once), not scalar subqueries.
     """
     a = col(num).cast("decimal(38,6)") * F.lit(factor * 10**scale).cast("decimal(20,0)")
     d = F.when(col(den) != 0, col(den).cast("decimal(38,6)"))
@@ -37,11 +40,6 @@ def ratio(num: ColumnLike, den: ColumnLike, *, factor: int = 1, scale: int = 2)
     return (rounded.cast("decimal(38,0)") * unit).cast(f"decimal(38,{scale})")
 
 
-def round_half_up(x: ColumnLike, scale: int = 2) -> Column:
-    """Round a decimal half away from zero; Spark's ``round`` does exactly that on decimals."""
-    return F.round(col(x), scale).cast(f"decimal(38,{scale})")
-
-
 def month_start(ts: ColumnLike) -> Column:
     """Midnight of the first day of the month, keeping the value zone-free."""
     return F.trunc(col(ts).cast("date"), "month").cast("timestamp_ntz")
@@ -98,10 +96,6 @@ def haversine_km(lat1: ColumnLike, lon1: ColumnLike, lat2: ColumnLike, lon2: Col
     return 2 * 6371.0 * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
 
 
-def as_double(x: ColumnLike) -> Column:
-    return col(x).cast("double")
-
-
 def mean_double(num: ColumnLike, den: ColumnLike) -> Column:
     """Unrounded ``num / den`` as a double; null when ``den`` is 0 or null."""
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))

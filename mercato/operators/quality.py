@@ -83,22 +83,68 @@ AUDIT_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
 )
 
 
+def _links_by_child(links) -> dict[str, list]:
+    grouped: dict[str, list] = {}
+    for link in links:
+        grouped.setdefault(link[0], []).append(link)
+    return grouped
+
+
+def _missing_references(t: Tables, links, label: list[str]) -> DataFrame:
+    """Child values with no equal parent value and their row counts, for many links in one join.
+
+    ``links`` are tuples (child, column, parent, parent column, *labels).
+    Every child table is scanned once (its linked columns are unpivoted) and
+    every parent table once.  Child values are first counted per distinct
+    value (so a value held by a third of the rows is one row before the
+    join), then matched against all parent keys in a single outer join on
+    (parent, value).  An outer join with a null test is used rather than an
+    anti-join, which the optimizer would copy into every branch of the union.
+    Returns the label columns, ``value`` and ``rows``.
+    """
+    children = []
+    for child, child_links in _links_by_child(links).items():
+        entries = [
+            F.struct(
+                F.lit(parent).alias("_parent"),
+                F.col(column).alias("value"),
+                *[F.lit(v).alias(n) for n, v in zip(label, extra)],
+            )
+            for _, column, parent, _, *extra in child_links
+        ]
+        children.append(t[child].select(F.explode(F.array(*entries)).alias("_e")).select("_e.*"))
+    parents: dict[str, set] = {}
+    for _, _, parent, parent_column, *_ in links:
+        parents.setdefault(parent, set()).add(parent_column)
+    keys = [
+        t[parent]
+        .select(F.explode(F.array(*[F.col(c) for c in sorted(cols)])).alias("value"))
+        .select(F.lit(parent).alias("_parent"), "value", F.lit(True).alias("_found"))
+        for parent, cols in parents.items()
+    ]
+    values = (
+        _union(children)
+        .where(F.col("value").isNotNull())
+        .groupBy("_parent", "value", *label)
+        .agg(F.count("*").alias("rows"))
+    )
+    return (
+        values.join(_union(keys), ["_parent", "value"], "left")
+        .where(F.col("_found").isNull())
+        .select(*label, "value", "rows")
+    )
+
+
 @on_tables
 def audit_foreign_keys(t: Tables) -> DataFrame:
     """Child rows whose non-null foreign key matches no parent row, for the six links."""
-    frames = []
-    for child, column, parent, parent_column in FOREIGN_KEYS:
-        keys = t[parent].select(F.col(parent_column).alias(column))
-        orphans = t[child].where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-        frames.append(
-            orphans.agg(F.count("*").alias("orphan_rows")).select(
-                F.lit(child).alias("child_table"),
-                F.lit(column).alias("child_column"),
-                F.lit(parent).alias("parent_table"),
-                "orphan_rows",
-            )
-        )
-    return _union(frames)
+    labelled = [(c, col, p, pc, c, col, p) for c, col, p, pc in FOREIGN_KEYS]
+    label = ["child_table", "child_column", "parent_table"]
+    orphans = _missing_references(t, labelled, label).groupBy(*label).agg(F.sum("rows").alias("orphan_rows"))
+    links = t.spark.createDataFrame([(c, col, p) for c, col, p, _ in FOREIGN_KEYS], ", ".join(f"{n} string" for n in label))
+    return links.join(orphans, label, "left").select(
+        *label, F.coalesce(F.col("orphan_rows"), F.lit(0)).cast("long").alias("orphan_rows")
+    )
 
 
 AUDIT_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
@@ -133,17 +179,10 @@ AUDIT_COLUMN_TYPES_SQL = "\nUNION ALL\n".join(
 @on_tables
 def audit_soft_references(t: Tables) -> DataFrame:
     """Category codes without a translation and zips without a coordinate sample."""
-    frames = []
-    for link, child, column, parent, parent_column in SOFT_REFERENCES:
-        keys = t[parent].select(F.col(parent_column).alias("value"))
-        values = t[child].select(F.col(column).alias("value")).where(F.col("value").isNotNull())
-        frames.append(
-            values.join(keys, "value", "left_anti")
-            .groupBy("value")
-            .agg(F.count("*").alias("rows"))
-            .select(F.lit(link).alias("link"), "value", "rows")
-        )
-    return _union(frames)
+    labelled = [(c, col, p, pc, link) for link, c, col, p, pc in SOFT_REFERENCES]
+    return _missing_references(t, labelled, ["link"]).groupBy("link", "value").agg(
+        F.sum("rows").cast("long").alias("rows")
+    )
 
 
 AUDIT_SOFT_REFERENCES_SQL = "\nUNION ALL\n".join(

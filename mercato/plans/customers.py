@@ -206,16 +206,17 @@ def customer_profile(t: Tables) -> DataFrame:
     delivered revenue and the number of states they ordered from."""
     orders = t.purchase_orders.select("order_id", "cust_id", "order_sts", "order_purchase_ts")
     people = tf.orders_with_customer(orders, t.customers, "cust_state")
-    revenue = tf.order_revenue(t).select("order_id", "order_revenue")
+    revenue = tf.payment_totals(t).select("order_id", "order_revenue")
+    delivered = F.col("order_sts") == "delivered"
     return (
         people.join(revenue, "order_id", "left")
         .groupBy(PERSON)
         .agg(
             F.count("*").alias("orders"),
-            F.count_if(F.col("order_sts") == "delivered").alias("delivered_orders"),
+            F.count_if(delivered).alias("delivered_orders"),
             F.min("order_purchase_ts").alias("first_purchase_ts"),
             F.max("order_purchase_ts").alias("last_purchase_ts"),
-            F.sum("order_revenue").cast("decimal(38,2)").alias("delivered_revenue"),
+            F.sum(F.when(delivered, F.col("order_revenue"))).cast("decimal(38,2)").alias("delivered_revenue"),
             F.count_distinct("cust_state").alias("states"),
         )
     )
@@ -263,6 +264,7 @@ def rfm_segments(t: Tables) -> DataFrame:
         F.datediff(reference, F.col("last_ord_ts").cast("date")).alias("recency_days"),
         "frequency",
         "monetary",
+        n.alias("_n"),
     )
     rankings = [
         ("_r", [F.col("recency_days").desc(), F.col(PERSON)]),
@@ -276,9 +278,9 @@ def rfm_segments(t: Tables) -> DataFrame:
         "recency_days",
         "frequency",
         "monetary",
-        _score(F.col("_r"), n).alias("r_score"),
-        _score(F.col("_f"), n).alias("f_score"),
-        _score(F.col("_m"), n).alias("m_score"),
+        _score(F.col("_r"), F.col("_n")).alias("r_score"),
+        _score(F.col("_f"), F.col("_n")).alias("f_score"),
+        _score(F.col("_m"), F.col("_n")).alias("m_score"),
     )
 
 

@@ -55,9 +55,10 @@ def seller_customer_distance(t: Tables) -> DataFrame:
 
     Orders are located at order grain and sellers at seller grain before the
     item table is touched, so items are joined once by order and once by
-    seller.
+    seller.  The centroid table (one row per zip) feeds both lookups, so it
+    is written to the checkpoint folder once instead of being computed twice.
     """
-    points = zip_centroids(t).where(F.col("points") > 0)
+    points = zip_centroids(t).where(F.col("points") > 0).checkpoint(eager=True)
     seller_pt = points.select(
         F.col("zip_cd").alias("seller_zip_cd"), F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon")
     )

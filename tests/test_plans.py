@@ -33,10 +33,11 @@ REPORTS = [
 ]
 
 # Reports whose unpartitioned window runs over an already aggregated, bounded input
-# (months, payment methods, New/Repeat, basket sizes).
+# (months, payment methods, New/Repeat, basket sizes, order statuses).
 BOUNDED_WINDOWS = {
     "monthly_revenue_growth", "cumulative_monthly_revenue", "payment_method_breakdown",
     "installment_analysis", "revenue_share_by_customer_type", "basket_size_distribution",
+    "order_status_summary",
 }
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -70,3 +71,16 @@ def test_filters_and_columns_reach_the_scan(t):
 def test_window_detector_sees_the_monthly_window(t):
     assert UNPARTITIONED.search(plan(revenue.monthly_revenue_growth(t)))
     assert not UNPARTITIONED.search(plan(products.top_products_per_category(t)))
+
+
+# Tables a report legitimately reads twice: orders are both a child and a parent of foreign keys,
+# and the heavy-hitter threshold is a plain count of the items.
+SCANNED_TWICE = {("audit_foreign_keys", "purchase_orders"), ("approx_top_sellers", "order_item")}
+
+
+@pytest.mark.parametrize("fn", REPORTS, ids=[f.__name__ for f in REPORTS])
+def test_each_table_is_read_once(t, fn):
+    scans = re.findall(r"/(\w+)\.parquet", plan(fn(t)))
+    for table in set(scans):
+        allowed = 2 if (fn.__name__, table) in SCANNED_TWICE else 1
+        assert scans.count(table) <= allowed, (fn.__name__, table, scans.count(table))
