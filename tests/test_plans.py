@@ -30,6 +30,8 @@ REPORTS = [
     reviews.category_review_scores, delivery.delivery_lanes, geo.zip_centroids, geo.seller_customer_distance,
     approximate.approx_monthly_distinct_customers, approximate.approx_delivery_time_quantiles,
     approximate.approx_category_price_quantiles, approximate.approx_top_sellers,
+    products.rank_products, products.revenue_concentration, products.revenue_pareto_curve,
+    customers.rfm_segments, customers.customer_order_gaps,
 ]
 
 # Reports whose unpartitioned window runs over an already aggregated, bounded input
@@ -38,6 +40,8 @@ BOUNDED_WINDOWS = {
     "monthly_revenue_growth", "cumulative_monthly_revenue", "payment_method_breakdown",
     "installment_analysis", "revenue_share_by_customer_type", "basket_size_distribution",
     "order_status_summary",
+    # global row numbers: offsets come from a window over one row per range partition
+    "rank_products", "revenue_concentration", "revenue_pareto_curve", "rfm_segments", "customer_order_gaps",
 }
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
