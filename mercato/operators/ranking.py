@@ -30,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.session import checkpointed
+
 _PART = "_rank_part"
 _POS = "_rank_pos"
 
@@ -48,13 +50,12 @@ def global_row_number(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = df.checkpoint(eager=True) if materialize_input else df
-    tagged = (
+    base = checkpointed(df) if materialize_input else df
+    tagged = checkpointed(
         base.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
-        .checkpoint(eager=True)
     )
     sizes = tagged.groupBy(_PART).agg(F.count("*").alias("_rank_rows"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -19,6 +19,7 @@ from mercato.functions.expressions import elapsed_days, ratio
 from mercato.functions.sql import ORDER_REVENUE_CTE, sql_month_start, sql_ratio
 from mercato.operators import transforms as tf
 from mercato.operators.ranking import global_row_number
+from mercato.session import checkpointed
 from mercato.sources.tables import Tables, on_tables
 
 PERSON = "cust_unique_id"
@@ -256,7 +257,7 @@ def rfm_segments(t: Tables) -> DataFrame:
         )
         .where(F.col("last_ord_ts").isNotNull())
     )
-    people = people.checkpoint(eager=True)
+    people = checkpointed(people)
     reference = people.agg(F.max(F.col("last_ord_ts").cast("date"))).scalar()
     n = people.agg(F.count("*")).scalar()
     people = people.select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.expressions import haversine_km
 from mercato.operators import transforms as tf
+from mercato.session import checkpointed
 from mercato.sources.tables import Tables, on_tables
 
 
@@ -58,7 +59,7 @@ def seller_customer_distance(t: Tables) -> DataFrame:
     seller.  The centroid table (one row per zip) feeds both lookups, so it
     is written to the checkpoint folder once instead of being computed twice.
     """
-    points = zip_centroids(t).where(F.col("points") > 0).checkpoint(eager=True)
+    points = checkpointed(zip_centroids(t).where(F.col("points") > 0))
     seller_pt = points.select(
         F.col("zip_cd").alias("seller_zip_cd"), F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon")
     )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.expressions import calendar_days, elapsed_days, elapsed_hours, is_valid_score
 from mercato.operators import transforms as tf
-from mercato.session import new_run_dir
+from mercato.session import checkpointed, new_run_dir
 from mercato.sources.tables import Tables, on_tables
 
 SPLIT = "2018-04-01 00:00:00"
@@ -233,7 +233,7 @@ def customer_segments_kmeans(t: Tables, k: int = 4, seed: int = 42) -> DataFrame
     the raw figures and a ``segment`` from 0 to k-1.
     """
     orders = tf.orders_with_customer(tf.order_revenue(t), t.customers)
-    people = (
+    people = checkpointed(
         orders.groupBy("cust_unique_id")
         .agg(
             F.count("*").alias("frequency"),
@@ -241,7 +241,6 @@ def customer_segments_kmeans(t: Tables, k: int = 4, seed: int = 42) -> DataFrame
             F.max("order_purchase_ts").alias("last_ord_ts"),
         )
         .where(F.col("last_ord_ts").isNotNull())
-        .checkpoint(eager=True)
     )
     reference = people.agg(F.max(F.col("last_ord_ts").cast("date"))).scalar()
     people = people.select(

@@ -52,3 +52,15 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of a job under the shared root."""
     return f"{shared_root(spark)}/mercato/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Write ``df`` to the shared checkpoint folder now and return a DataFrame reading it back.
+
+    Cuts the lineage of a result that is read more than once, so it is
+    neither recomputed nor lost with an executor.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return df.checkpoint(eager=True)
