@@ -96,3 +96,26 @@ def test_upsert_repairs_an_interrupted_merge(spark, out):
     upsert(orders, path, "order_id", buckets=4)
     got = sorted(tuple(r) for r in read_merged(spark, path).select(*orders.columns).collect())
     assert got == sorted(tuple(r) for r in orders.collect())
+
+
+def test_load_quarantines_conflicts_and_nulls_and_keeps_copies_once(spark, out):
+    # Made-up faults: o2's payment repeated exactly (loaded once), o3's payment key reused by a
+    # different row (both quarantined), a payment with no sequence number, and a repeated zip sample.
+    payments = (
+        fixture.CSV["order_payment"]
+        + "\no2,1,debit_card,1,50.00"
+        + "\no3,1,credit_card,1,99.99"
+        + "\no4,,voucher,1,5.00"
+    )
+    geo = "zip_cd,latitude,longitude\n01001,-23.5,-46.6\n01001,-23.5,-46.6\n,-1,-1"
+    t = fixture.tables(spark, order_payment=payments, geolocation=geo)
+    summary = {r.table_name: r for r in jobs.load_marketplace_tables(t, out=out).collect()}
+    pay = summary["order_payment"]
+    assert (pay.rows_read, pay.rows_loaded, pay.rows_quarantined) == (12, 8, 3)
+    geo_row = summary["geolocation"]
+    assert (geo_row.rows_read, geo_row.rows_loaded, geo_row.rows_quarantined) == (3, 2, 1)
+    bad = spark.read.parquet(f"{out}/quarantine").where("table_name = 'order_payment'")
+    reasons = sorted((r.reason, r.copies) for r in bad.collect())
+    assert reasons == [("key_conflict", 1), ("key_conflict", 1), ("null_in_not_null_column", 1)]
+    loaded = spark.read.parquet(f"{out}/tables/order_payment")
+    assert loaded.where("order_id = 'o2'").count() == 1
