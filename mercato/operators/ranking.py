@@ -77,3 +77,13 @@ def top_k_per_group(
     """Rows ranked 1..k within each group by ``order_by`` (a total order within the group)."""
     within = Window.partitionBy(*group).orderBy(*order_by)
     return df.withColumn(name, F.row_number().over(within)).where(F.col(name) <= k)
+
+
+def sort_small_result(df: DataFrame, *order_by: Column | str) -> DataFrame:
+    """Sort a result whose size is bounded by a small domain (months, categories, payment methods).
+
+    Such a result fits one partition at any data size, so it is sorted in
+    one task instead of through a range-partitioning shuffle and its
+    sampling job.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order_by)

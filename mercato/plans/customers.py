@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mercato.functions.expressions import elapsed_days, ratio
 from mercato.functions.sql import ORDER_REVENUE_CTE, sql_month_start, sql_ratio
 from mercato.operators import transforms as tf
-from mercato.operators.ranking import global_row_number
+from mercato.operators.ranking import global_row_number, sort_small_result
 from mercato.session import checkpointed
 from mercato.sources.tables import Tables, on_tables
 
@@ -69,8 +69,8 @@ def new_vs_repeat_customers(t: Tables) -> DataFrame:
     A person's first paid order is New, later ones Repeat; one person can
     be counted under both in the same month.
     """
-    return _by_type(paid_person_months(t), "order_month").orderBy(
-        F.col("order_month").asc_nulls_last(), "cust_type"
+    return sort_small_result(
+        _by_type(paid_person_months(t), "order_month"), F.col("order_month").asc_nulls_last(), "cust_type"
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mercato.functions.expressions import ratio
 from mercato.functions.sql import ORDER_REVENUE_CTE, sql_month_start, sql_ratio
 from mercato.operators import transforms as tf
+from mercato.operators.ranking import sort_small_result
 from mercato.sources.tables import Tables, on_tables
 
 
@@ -42,18 +43,15 @@ def _by_method(t: Tables) -> DataFrame:
 def payment_method_breakdown(t: Tables) -> DataFrame:
     """Orders, payments, revenue, average order value and revenue share per payment method."""
     total = F.sum("total_revenue").over(Window.partitionBy())
-    return (
-        _by_method(t)
-        .select(
-            "payment_type",
-            "total_orders",
-            "total_payments",
-            "total_revenue",
-            ratio("total_revenue", "total_orders").alias("avg_order_val"),
-            ratio("total_revenue", total, factor=100).alias("pct_of_total_revenue"),
-        )
-        .orderBy(F.col("total_revenue").asc_nulls_last(), "payment_type")
+    shares = _by_method(t).select(
+        "payment_type",
+        "total_orders",
+        "total_payments",
+        "total_revenue",
+        ratio("total_revenue", "total_orders").alias("avg_order_val"),
+        ratio("total_revenue", total, factor=100).alias("pct_of_total_revenue"),
     )
+    return sort_small_result(shares, F.col("total_revenue").asc_nulls_last(), "payment_type")
 
 
 PAYMENT_METHOD_BREAKDOWN_SQL = f"""

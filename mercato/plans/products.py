@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mercato.functions.expressions import item_value, mean_double, ratio
 from mercato.functions.sql import sql_month_start, sql_ratio
 from mercato.operators import transforms as tf
-from mercato.operators.ranking import global_row_number, top_k_per_group
+from mercato.operators.ranking import global_row_number, sort_small_result, top_k_per_group
 from mercato.sources.tables import Tables, on_tables
 
 
@@ -27,7 +27,7 @@ def category_revenue(t: Tables) -> DataFrame:
     """Revenue, orders, items and average item value per category of delivered items."""
     items = tf.translate_categories(tf.categorized_items(t), t)
     value = item_value()
-    return (
+    ranked = (
         items.groupBy("prod_catg_nm", "prod_catg_nm_eng")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
@@ -43,8 +43,8 @@ def category_revenue(t: Tables) -> DataFrame:
             ratio("_sum", "_valued").alias("avg_item_value"),
             F.col("_sum").cast("decimal(38,2)").alias("revenue"),
         )
-        .orderBy(F.col("revenue").desc_nulls_first(), F.col("prod_catg_nm"))
     )
+    return sort_small_result(ranked, F.col("revenue").desc_nulls_first(), F.col("prod_catg_nm"))
 
 
 _CATEGORY_ITEMS_CTE = """
