@@ -6,6 +6,9 @@ Commands:
   publish   write the thirteen business reports, print their row counts
   report    print one report by name, e.g. ``report monthly_revenue_growth``
   list      list the report names
+  stream    run a streaming job over Parquet files arriving in --feed, e.g.
+            ``stream daily_orders --feed <folder> --out <folder> --checkpoint <folder> [--once]``
+            (monthly_revenue also needs --tables for the orders table)
 """
 
 from __future__ import annotations
@@ -44,12 +47,17 @@ def reports() -> dict:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m mercato", description=__doc__.splitlines()[0])
-    parser.add_argument("command", choices=["load", "audit", "publish", "report", "list"])
+    parser.add_argument("command", choices=["load", "audit", "publish", "report", "list", "stream"])
     parser.add_argument("name", nargs="?", help="report name for the report command")
     parser.add_argument("--tables", help="folder holding <table>.parquet for each table")
     parser.add_argument("--out", help="output folder (default: a new folder under spark.checkpoint.dir)")
     parser.add_argument("--rows", type=int, default=50, help="rows to print for the report command")
+    parser.add_argument("--feed", help="folder the stream's Parquet files arrive in")
+    parser.add_argument("--checkpoint", help="shared folder for the stream's checkpoint")
+    parser.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     args = parser.parse_args(argv)
+    if args.command == "stream":
+        return run_stream(parser, args)
     if args.command == "list":
         print("\n".join(sorted(reports())))
         return 0
@@ -74,5 +82,32 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def run_stream(parser: argparse.ArgumentParser, args) -> int:
+    from mercato.session import build_session
+    from mercato.sources.tables import read_table
+    from mercato.streaming import jobs as streams
+
+    starters = {
+        "daily_orders": streams.start_daily_orders,
+        "daily_review_scores": streams.start_daily_review_scores,
+        "seller_daily_items": streams.start_seller_daily_items,
+        "late_delivery_alerts": streams.start_late_delivery_alerts,
+        "payment_dedup": streams.start_payment_dedup,
+        "monthly_revenue": streams.start_monthly_revenue,
+    }
+    if args.name not in starters or not (args.feed and args.out and args.checkpoint):
+        parser.error(f"stream needs one of {sorted(starters)} and --feed, --out and --checkpoint")
+    spark = build_session()
+    if args.name == "monthly_revenue":
+        if not args.tables:
+            parser.error("monthly_revenue needs --tables for the orders table")
+        orders = read_table(spark, args.tables, "purchase_orders")
+        query = starters[args.name](spark, args.feed, orders, args.out, args.checkpoint, available_now=args.once)
+    else:
+        query = starters[args.name](spark, args.feed, args.out, args.checkpoint, available_now=args.once)
+    query.awaitTermination()
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())
