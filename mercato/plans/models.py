@@ -222,15 +222,15 @@ def low_review_model(t: Tables, split: str = SPLIT, out: str | None = None) -> D
     return train_low_review_model(t, split, out).predictions
 
 
-@on_tables
-def customer_segments_kmeans(t: Tables, k: int = 4, seed: int = 42) -> DataFrame:
-    """Segment people with paid delivered orders by recency, frequency and spend (k-means).
+def fit_customer_segments(t: Tables, k: int = 4, seed: int = 42):
+    """Fit k-means on people's recency, frequency and spend; return (model, features, segments).
 
     Frequency and spend are log-scaled (both are long-tailed) and all three
     are standardised before clustering.  The per-person figures are written
     to the checkpoint folder once, since the reference date and the
-    k-means passes all read them.  Output: one row per person with
-    the raw figures and a ``segment`` from 0 to k-1.
+    k-means passes all read them.  ``features`` holds the standardised
+    vector of each person (``_features``); ``segments`` one row per person
+    with the raw figures and a ``segment`` from 0 to k-1.
     """
     orders = tf.orders_with_customer(tf.order_revenue(t), t.customers)
     people = checkpointed(
@@ -263,6 +263,18 @@ def customer_segments_kmeans(t: Tables, k: int = 4, seed: int = 42) -> DataFrame
         ]
     )
     model = pipeline.fit(shaped)
-    return model.transform(shaped).select(
+    features = model.transform(shaped)
+    segments = features.select(
         "cust_unique_id", "recency_days", "frequency", "monetary", F.col("segment").cast("int")
     )
+    return model, features, segments
+
+
+@on_tables
+def customer_segments_kmeans(t: Tables, k: int = 4, seed: int = 42) -> DataFrame:
+    """Segment people with paid delivered orders by recency, frequency and spend (k-means).
+
+    Output: one row per person with recency_days, frequency, monetary and a
+    ``segment`` from 0 to k-1.
+    """
+    return fit_customer_segments(t, k, seed)[2]

@@ -50,3 +50,14 @@ def test_customer_segments_cover_every_paying_person_once(t):
     assert {r.segment for r in segments.select("segment").distinct().collect()} <= {0, 1, 2, 3}
     again = models.customer_segments_kmeans(t, k=4)
     assert sorted(tuple(r) for r in segments.collect()) == sorted(tuple(r) for r in again.collect())
+
+
+def test_every_person_sits_in_the_nearest_segment(t):
+    import numpy as np
+
+    model, features, _ = models.fit_customer_segments(t, k=4)
+    centers = np.array(model.stages[-1].clusterCenters())
+    rows = features.select("_features", "segment").collect()
+    points = np.array([r._features.toArray() for r in rows])
+    nearest = np.argmin(((points[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2), axis=1)
+    assert (nearest == np.array([r.segment for r in rows])).mean() > 0.999
