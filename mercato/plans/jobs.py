@@ -9,7 +9,6 @@ summary read back from what it wrote.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,8 +19,7 @@ from mercato.operators import quality
 from mercato.operators.quality import AUDITS
 from mercato.plans import customers, delivery, payments, products, revenue, reviews
 from mercato.schema import NOT_NULL, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
-from mercato.session import new_run_dir
-from mercato.sources.merge import remove_own_folder
+from mercato.session import checkpointed, new_run_dir
 from mercato.sources.tables import Tables, on_tables, store_table
 
 BUSINESS_REPORTS = {
@@ -190,18 +188,15 @@ def load_table(df: DataFrame, table: str, out: str) -> None:
 
     Rows are first collapsed to distinct rows with their number of copies
     (an aggregate, so a huge group of copies costs one row per task) and
-    staged once, so the checks below read the staged rows instead of
-    repeating the scan and the shuffle.  In a keyed table a key held by two
+    checkpointed once, so the checks below read the checkpointed rows
+    instead of repeating the scan and the shuffle.  In a keyed table a key held by two
     different rows is a conflict: all such rows are quarantined.  A row with
     a null in a not-null column is quarantined too.  Clean rows are written
     once each; geolocation has no key and keeps every copy.
     """
-    spark = df.sparkSession
     cols = [f.name for f in SCHEMAS[table]]
     key = PRIMARY_KEYS.get(table)
-    staging = f"{out}/_staging/{table}-{uuid.uuid4().hex[:8]}"
-    df.groupBy(*cols).agg(F.count("*").alias("_copies")).write.mode("overwrite").parquet(staging)
-    distinct = spark.read.parquet(staging)
+    distinct = checkpointed(df.groupBy(*cols).agg(F.count("*").alias("_copies")))
     if key:
         variants = distinct.groupBy(*key).agg(F.count("*").alias("_variants"))
         variants = variants.select(*[F.col(k).alias(f"_key_{k}") for k in key], "_variants")
@@ -224,7 +219,6 @@ def load_table(df: DataFrame, table: str, out: str) -> None:
         F.to_json(F.struct(*cols)).alias("row"),
         F.col("_copies").alias("copies"),
     ).write.mode("overwrite").parquet(f"{out}/quarantine/table_name={table}")
-    remove_own_folder(spark, staging)
 
 
 @on_tables

@@ -1,43 +1,26 @@
 """Keyed upserts into a Parquet table without a table format.
 
 The table is stored hash-partitioned by key into a fixed number of bucket
-folders.  A merge rewrites only the buckets the batch touches:
-
-1. read the touched buckets (partition pruning), drop rows whose key is in
-   the batch, add the batch rows;
-2. write that result to a staging folder made by this merge;
-3. replace exactly those buckets from the staging copy with Spark's
-   dynamic partition overwrite.
+folders.  A merge rewrites only the buckets the batch touches: it reads
+those buckets (the bucket list is at most ``buckets`` rows, so it is
+broadcast), drops rows whose key is in the batch, adds the batch rows and
+writes the result back with Spark's dynamic partition overwrite, which
+stages the new files and swaps each touched bucket at commit.
 
 Because an upsert is idempotent, a merge interrupted anywhere (even after
-some buckets were replaced) is repaired by running it again, and replaying
+some buckets were swapped) is repaired by running it again, and replaying
 a batch changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "key_bucket"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder the calling job created earlier in the same run (never a caller's path)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
@@ -54,20 +37,17 @@ def upsert(batch: DataFrame, path: str, key: str, buckets: int = 64) -> None:
     """
     spark = batch.sparkSession
     incoming = with_bucket(batch, key, buckets)
-    if not _exists(spark, path):
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
         incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return
-    stored = spark.read.parquet(path)
     touched = incoming.select(BUCKET).distinct()
     kept = stored.join(F.broadcast(touched), BUCKET, "left_semi").join(incoming.select(key), key, "left_anti")
     merged = kept.unionByName(incoming.select(*stored.columns))
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
+        merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
     )
-    remove_own_folder(spark, staging)
