@@ -37,20 +37,25 @@ class Classifier:
     test_rows: int
 
 
-def _basket(t: Tables) -> DataFrame:
-    """Per order: item rows, price, freight, distinct sellers and products, shipped weight."""
-    weights = t.products.select("prod_id", "prod_weight_gm")
-    return (
-        t.order_item.join(weights, "prod_id", "left")
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("items"),
-            F.sum("price").cast("double").alias("price"),
-            F.sum("freight_val").cast("double").alias("freight"),
-            F.count_distinct("seller_id").alias("sellers"),
-            F.count_distinct("prod_id").alias("products"),
-            F.sum("prod_weight_gm").cast("double").alias("weight"),
-        )
+def _basket(t: Tables, seller_states: bool = False) -> DataFrame:
+    """Per order: item rows, price, freight, distinct sellers and products, shipped weight.
+
+    With ``seller_states`` it also collects the set of states the order's
+    sellers ship from (bounded by the number of states), in the same pass.
+    """
+    items = t.order_item.join(t.products.select("prod_id", "prod_weight_gm"), "prod_id", "left")
+    extra = []
+    if seller_states:
+        items = items.join(t.seller.select("seller_id", "seller_state"), "seller_id", "left")
+        extra = [F.collect_set("seller_state").alias("_seller_states")]
+    return items.groupBy("order_id").agg(
+        F.count("*").alias("items"),
+        F.sum("price").cast("double").alias("price"),
+        F.sum("freight_val").cast("double").alias("freight"),
+        F.count_distinct("seller_id").alias("sellers"),
+        F.count_distinct("prod_id").alias("products"),
+        F.sum("prod_weight_gm").cast("double").alias("weight"),
+        *extra,
     )
 
 
@@ -98,16 +103,9 @@ def late_delivery_features(t: Tables) -> DataFrame:
         & F.col("order_estmt_dlvry_ts").isNotNull()
     )
     people = t.customers.select("cust_id", "cust_state")
-    seller_states = (
-        t.order_item.select("order_id", "seller_id")
-        .join(t.seller.select("seller_id", "seller_state"), "seller_id", "left")
-        .groupBy("order_id")
-        .agg(F.collect_set("seller_state").alias("_seller_states"))
-    )
     return (
         orders.join(people, "cust_id", "left")
-        .join(_basket(t), "order_id", "left")
-        .join(seller_states, "order_id", "left")
+        .join(_basket(t, seller_states=True), "order_id", "left")
         .select(
             "order_id",
             "order_purchase_ts",
