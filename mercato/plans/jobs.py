@@ -20,7 +20,7 @@ from mercato.operators.quality import AUDITS
 from mercato.plans import customers, delivery, payments, products, revenue, reviews
 from mercato.schema import NOT_NULL, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 from mercato.session import checkpointed, new_run_dir
-from mercato.sources.tables import Tables, on_tables, store_table
+from mercato.sources.tables import Tables, on_tables, store_table, table_path
 
 BUSINESS_REPORTS = {
     "monthly_revenue_growth": revenue.monthly_revenue_growth,
@@ -212,7 +212,7 @@ def load_table(df: DataFrame, table: str, out: str) -> None:
     if not key:
         clean = clean.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     by_status = ("order_sts",) if table == "purchase_orders" else ()
-    store_table(clean.select(*cols), f"{out}/tables/{table}", partition_by=by_status)
+    store_table(clean.select(*cols), table_path(f"{out}/tables", table), partition_by=by_status)
     checked.where(F.col("reason").isNotNull()).select(
         F.lit(table).alias("table_name"),
         "reason",
@@ -226,8 +226,10 @@ def load_marketplace_tables(t: Tables, out: str | None = None) -> DataFrame:
     """Load the nine raw tables into typed tables plus a quarantine, and summarise.
 
     Output per table: rows read, distinct rows written and input rows
-    quarantined (copies included).  Orders are written partitioned by
-    status.  Each table folder is overwritten as a whole, so a rerun or a
+    quarantined (copies included).  The clean tables go to
+    ``<out>/tables/<table>.parquet``, so ``Tables.read(spark, out + "/tables")``
+    runs every report on them; orders are partitioned by status, which
+    lets the delivered-order filter skip the other statuses' files.  Each table folder is overwritten as a whole, so a rerun or a
     restart after a failure yields the same tables.
     """
     root = _out(t, out, "marketplace_tables")
@@ -237,7 +239,7 @@ def load_marketplace_tables(t: Tables, out: str | None = None) -> DataFrame:
     summaries = []
     for table in TABLE_NAMES:
         read = t[table].agg(F.count("*").alias("rows_read"))
-        loaded = spark.read.parquet(f"{root}/tables/{table}").agg(F.count("*").alias("rows_loaded"))
+        loaded = spark.read.parquet(table_path(f"{root}/tables", table)).agg(F.count("*").alias("rows_loaded"))
         bad = spark.read.parquet(f"{root}/quarantine/table_name={table}").agg(
             F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows_quarantined")
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pytest
@@ -29,13 +30,13 @@ def test_load_marketplace_tables_summary_matches_reference(spark, data_dir, fold
 def test_load_writes_orders_by_status_and_collapses_copies(spark, data_dir, out):
     root = f"{data_dir}/odd"
     jobs.load_marketplace_tables(spark, root, out=out)
-    orders = spark.read.parquet(f"{out}/tables/purchase_orders")
+    orders = spark.read.parquet(f"{out}/tables/purchase_orders.parquet")
     assert "order_sts" in orders.columns
-    payments = spark.read.parquet(f"{out}/tables/order_payment")
+    payments = spark.read.parquet(f"{out}/tables/order_payment.parquet")
     loaded = payments.count()
     assert loaded == payments.distinct().count()
     again = jobs.load_marketplace_tables(spark, root, out=out).collect()
-    assert spark.read.parquet(f"{out}/tables/order_payment").count() == loaded
+    assert spark.read.parquet(f"{out}/tables/order_payment.parquet").count() == loaded
     assert len(again) == 9
 
 
@@ -117,5 +118,14 @@ def test_load_quarantines_conflicts_and_nulls_and_keeps_copies_once(spark, out):
     bad = spark.read.parquet(f"{out}/quarantine").where("table_name = 'order_payment'")
     reasons = sorted((r.reason, r.copies) for r in bad.collect())
     assert reasons == [("key_conflict", 1), ("key_conflict", 1), ("null_in_not_null_column", 1)]
-    loaded = spark.read.parquet(f"{out}/tables/order_payment")
+    loaded = spark.read.parquet(f"{out}/tables/order_payment.parquet")
     assert loaded.where("order_id = 'o2'").count() == 1
+
+
+def test_reports_run_on_the_loaded_tables(spark, sf01, out):
+    jobs.load_marketplace_tables(spark, sf01, out=out)
+    loaded = Tables.read(spark, f"{out}/tables")
+    text = revenue.monthly_revenue_growth(loaded)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in text.split("\n") if "purchase_orders.parquet" in line]
+    assert scans and all(re.search(r"PartitionFilters: \[[^\]]*order_sts#\d+ = delivered", line) for line in scans)
+    assert_same(revenue.monthly_revenue_growth(loaded), duck(sf01), revenue.MONTHLY_REVENUE_GROWTH_SQL)
