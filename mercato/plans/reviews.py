@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.expressions import (
+    calendar_days,
     elapsed_hours,
     is_valid_score,
     mean_double,
@@ -243,3 +244,85 @@ SELECT prod_catg_nm, reviews, orders, {sql_ratio("s", "reviews")} AS avg_score,
        {sql_ratio("low", "reviews", 100)} AS low_score_pct
 FROM g
 """
+
+# Delivery-time bands in calendar days: (label, lowest day, highest day); open-ended at both ends.
+DELIVERY_BANDS = (
+    ("0-3 days", None, 3),
+    ("4-7 days", 4, 7),
+    ("8-14 days", 8, 14),
+    ("15-21 days", 15, 21),
+    ("22-30 days", 22, 30),
+    ("31+ days", 31, None),
+)
+
+
+def _band(days):
+    band = None
+    for label, low, high in reversed(DELIVERY_BANDS):
+        test = days <= high if high is not None else days >= low
+        band = F.when(test, F.lit(label)) if band is None else F.when(test, F.lit(label)).otherwise(band)
+    return band
+
+
+@on_tables
+def review_score_by_delivery_time(t: Tables) -> DataFrame:
+    """Valid review scores of delivered orders by delivery-time band (calendar days to delivery).
+
+    Shows how satisfaction falls as parcels take longer, beyond the
+    on-time/late split.  Orders need both purchase and delivery times;
+    each valid review row counts once.
+    """
+    orders = tf.delivered_orders(t).where(
+        F.col("order_purchase_ts").isNotNull() & F.col("order_dlvrd_cust_ts").isNotNull()
+    )
+    banded = orders.select(
+        "order_id", _band(calendar_days("order_purchase_ts", "order_dlvrd_cust_ts")).alias("delivery_band")
+    )
+    scored = banded.join(valid_reviews(t).select("order_id", "score"), "order_id", "inner")
+    return (
+        scored.groupBy("delivery_band")
+        .agg(
+            F.count("*").alias("reviews"),
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("score").alias("_s"),
+            F.count_if(F.col("score") <= 2).alias("_low"),
+        )
+        .select(
+            "delivery_band",
+            "reviews",
+            "orders",
+            ratio("_s", "reviews").alias("avg_score"),
+            ratio("_low", "reviews", factor=100).alias("low_score_pct"),
+        )
+    )
+
+
+def _sql_band(days: str) -> str:
+    cases = " ".join(
+        f"WHEN {days} <= {high} THEN '{label}'" if high is not None else f"ELSE '{label}'"
+        for label, _, high in DELIVERY_BANDS
+    )
+    return f"CASE {cases} END"
+
+
+REVIEW_SCORE_BY_DELIVERY_TIME_SQL = f"""
+WITH o AS (
+  SELECT order_id,
+         {_sql_band("(CAST(order_dlvrd_cust_ts AS DATE) - CAST(order_purchase_ts AS DATE))")} AS delivery_band
+  FROM purchase_orders
+  WHERE order_sts = 'delivered' AND order_purchase_ts IS NOT NULL AND order_dlvrd_cust_ts IS NOT NULL
+),
+j AS (
+  SELECT o.delivery_band, o.order_id, TRY_CAST(r.review_score AS INTEGER) AS score
+  FROM o JOIN order_review r ON r.order_id = o.order_id
+  WHERE {sql_valid_score("r.review_score")}
+),
+g AS (
+  SELECT delivery_band, count(*) AS reviews, count(DISTINCT order_id) AS orders, sum(score) AS s,
+         count(*) FILTER (WHERE score <= 2) AS low
+  FROM j GROUP BY 1
+)
+SELECT delivery_band, reviews, orders, {sql_ratio("s", "reviews")} AS avg_score,
+       {sql_ratio("low", "reviews", 100)} AS low_score_pct
+FROM g
+"""

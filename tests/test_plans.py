@@ -27,7 +27,7 @@ REPORTS = [
     reviews.review_revenue_correlation, reviews.revenue_by_review_score, reviews.late_delivery_review_impact,
     reviews.review_comment_rate_by_score, reviews.review_response_time, reviews.review_score_by_month,
     sellers.seller_scorecard, sellers.multi_seller_orders, sellers.seller_monthly_revenue,
-    reviews.category_review_scores, delivery.delivery_lanes, geo.zip_centroids, geo.seller_customer_distance,
+    reviews.category_review_scores, reviews.review_score_by_delivery_time, delivery.delivery_lanes, geo.zip_centroids, geo.seller_customer_distance,
     approximate.approx_monthly_distinct_customers, approximate.approx_delivery_time_quantiles,
     approximate.approx_category_price_quantiles, approximate.approx_top_sellers,
     products.rank_products, products.revenue_concentration, products.revenue_pareto_curve,

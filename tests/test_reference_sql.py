@@ -53,6 +53,7 @@ CASES = [
     (sellers.multi_seller_orders, sellers.MULTI_SELLER_ORDERS_SQL),
     (sellers.seller_monthly_revenue, sellers.SELLER_MONTHLY_REVENUE_SQL),
     (reviews.category_review_scores, reviews.CATEGORY_REVIEW_SCORES_SQL),
+    (reviews.review_score_by_delivery_time, reviews.REVIEW_SCORE_BY_DELIVERY_TIME_SQL),
     (geo.zip_centroids, geo.ZIP_CENTROIDS_SQL),
     (geo.seller_customer_distance, geo.SELLER_CUSTOMER_DISTANCE_SQL),
     (quality.audit_not_null, quality.AUDIT_NOT_NULL_SQL),
