@@ -68,3 +68,12 @@ def assert_same(df, con, sql: str):
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert all(_close(a, b) for a, b in zip(g, w)), f"{g} != {w}"
+
+
+def assert_frames_close(a, b):
+    """Two Spark results hold the same rows, numbers equal within rounding noise."""
+    assert list(a.columns) == list(b.columns)
+    left, right = spark_rows(a), spark_rows(b)
+    assert len(left) == len(right)
+    for x, y in zip(left, right):
+        assert all(_close(p, q) for p, q in zip(x, y)), f"{x} != {y}"

@@ -129,3 +129,13 @@ def test_reports_run_on_the_loaded_tables(spark, sf01, out):
     scans = [line for line in text.split("\n") if "purchase_orders.parquet" in line]
     assert scans and all(re.search(r"PartitionFilters: \[[^\]]*order_sts#\d+ = delivered", line) for line in scans)
     assert_same(revenue.monthly_revenue_growth(loaded), duck(sf01), revenue.MONTHLY_REVENUE_GROWTH_SQL)
+
+
+def test_business_reports_agree_on_raw_and_loaded_tables(spark, sf01, out):
+    from compare import assert_frames_close
+
+    summary = jobs.load_marketplace_tables(spark, sf01, out=out).collect()
+    assert all(r.rows_quarantined == 0 for r in summary if r.table_name != "geolocation")
+    raw, loaded = Tables.read(spark, sf01), Tables.read(spark, f"{out}/tables")
+    for name, report in jobs.BUSINESS_REPORTS.items():
+        assert_frames_close(report(raw), report(loaded))
