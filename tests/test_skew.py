@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from mercato.plans import customers, payments, products, revenue, sellers
+from mercato.operators.ranking import SINGLE_TASK_ROWS
 from mercato.schema import TABLE_NAMES
 from mercato.sources.tables import read_table
 
@@ -53,4 +54,8 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[fn.__name__ for fn, _ in CASES])
 def test_hot_keys_give_the_reference_result(spark, skewed, fn, sql):
-    assert_same(fn(spark, skewed), duck(skewed), sql)
+    spark.conf.set(SINGLE_TASK_ROWS, "0")  # rank through range partitions, as on large data
+    try:
+        assert_same(fn(spark, skewed), duck(skewed), sql)
+    finally:
+        spark.conf.unset(SINGLE_TASK_ROWS)
