@@ -40,8 +40,9 @@ def store_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mo
 class Tables:
     """The nine raw tables, read on first use.
 
-    Build one from a folder with :meth:`read`, or from ready DataFrames
-    (for instance in tests) with :meth:`of`.
+    Build one from a folder of Parquet tables with :meth:`read`, from CSV
+    extracts with :meth:`read_csv`, or from ready DataFrames (for instance
+    in tests) with :meth:`of`.
     """
 
     def __init__(
@@ -59,6 +60,20 @@ class Tables:
     def read(cls, spark: SparkSession, root: str) -> Tables:
         return cls(lambda name: read_table(spark, root, name), spark)
 
+    @classmethod
+    def read_csv(cls, spark: SparkSession, root: str) -> Tables:
+        """Tables from headered CSV extracts ``root/<table>.csv``, read by position.
+
+        Review texts may hold quoted line breaks, so that file is read as
+        multi-line CSV; the others stay splittable.
+        """
+        from mercato.sources.csv import ingest_csv
+
+        return cls(
+            lambda name: ingest_csv(spark, f"{root.rstrip('/')}/{name}.csv", name, multiline=name == "order_review"),
+            spark,
+        )
+
     @classmethod
     def of(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> Tables:
         """Tables from DataFrames; missing tables are empty with the declared schema."""

@@ -43,3 +43,27 @@ def test_typed_read_and_views(spark, sf01):
 def test_unknown_table_is_refused(spark, sf01):
     with pytest.raises(KeyError):
         read_table(spark, sf01, "orders_v2")
+
+
+def test_reports_run_over_csv_extracts(spark):
+    import csv
+    import io
+
+    import fixture
+    from mercato.plans import revenue
+    from mercato.schema import SCHEMAS
+
+    folder = tempfile.mkdtemp(prefix="csv-tables-", dir="/tmp")
+    for name, text in fixture.CSV.items():
+        records = list(csv.DictReader(io.StringIO(text)))
+        out = io.StringIO()
+        writer = csv.writer(out, lineterminator="\n")
+        writer.writerow([f.name for f in SCHEMAS[name]])
+        for record in records:
+            writer.writerow([record.get(f.name) or "" for f in SCHEMAS[name]])
+        with open(os.path.join(folder, f"{name}.csv"), "w", encoding="utf-8", newline="") as fh:
+            fh.write(out.getvalue())
+    from_csv = revenue.monthly_revenue_growth(Tables.read_csv(spark, folder))
+    from_frames = revenue.monthly_revenue_growth(fixture.tables(spark))
+    key = ["order_year", "order_month"]
+    assert [tuple(r) for r in from_csv.orderBy(*key).collect()] == [tuple(r) for r in from_frames.orderBy(*key).collect()]
