@@ -49,7 +49,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m mercato", description=__doc__.splitlines()[0])
     parser.add_argument("command", choices=["load", "audit", "publish", "report", "list", "stream"])
     parser.add_argument("name", nargs="?", help="report name for the report command")
-    parser.add_argument("--tables", help="folder holding <table>.parquet for each table")
+    parser.add_argument("--tables", help="folder holding <table>.parquet (or <table>.csv with --csv) per table")
+    parser.add_argument("--csv", action="store_true", help="read headered CSV extracts instead of Parquet")
     parser.add_argument("--out", help="output folder (default: a new folder under spark.checkpoint.dir)")
     parser.add_argument("--rows", type=int, default=50, help="rows to print for the report command")
     parser.add_argument("--feed", help="folder the stream's Parquet files arrive in")
@@ -65,19 +66,21 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("--tables is required")
 
     from mercato.session import build_session
+    from mercato.sources.tables import Tables
 
     spark = build_session()
+    tables = Tables.read_csv(spark, args.tables) if args.csv else Tables.read(spark, args.tables)
     if args.command == "load":
-        result = jobs.load_marketplace_tables(spark, args.tables, out=args.out)
+        result = jobs.load_marketplace_tables(tables, out=args.out)
     elif args.command == "audit":
-        result = jobs.quality_audit_report(spark, args.tables, out=args.out)
+        result = jobs.quality_audit_report(tables, out=args.out)
     elif args.command == "publish":
-        result = jobs.publish_business_reports(spark, args.tables, out=args.out)
+        result = jobs.publish_business_reports(tables, out=args.out)
     else:
         table = reports()
         if args.name not in table:
             parser.error(f"unknown report {args.name!r}; see the list command")
-        result = table[args.name](spark, args.tables)
+        result = table[args.name](tables)
     result.show(args.rows, truncate=False)
     return 0
 
