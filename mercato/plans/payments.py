@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.expressions import ratio
+from mercato.functions.expressions import item_value, ratio
 from mercato.functions.sql import ORDER_REVENUE_CTE, sql_month_start, sql_ratio
 from mercato.operators import transforms as tf
 from mercato.operators.ranking import sort_small_result
@@ -180,3 +180,52 @@ g AS (
 )
 SELECT payment_installmnt_no, payments, orders, revenue, {sql_ratio("revenue", "k")} AS avg_payment FROM g
 """
+
+
+@on_tables
+def payment_mismatch_by_month(t: Tables) -> DataFrame:
+    """Per purchase month: delivered orders whose payments differ from their items' price plus freight.
+
+    Payments count once per distinct row; an order is checked when it has
+    items or payments.  ``overpaid`` and ``underpaid`` need both totals;
+    ``unpaid`` orders have items but no paid value; ``net_difference`` sums
+    paid minus billed over orders with both totals.  Orders without a
+    purchase time form one month with a null ``order_month``.
+    """
+    paid = tf.distinct_payments(t).groupBy("order_id").agg(F.sum("payment_val").alias("paid"))
+    billed = t.order_item.groupBy("order_id").agg(F.sum(item_value()).alias("billed"))
+    orders = tf.with_order_month(tf.delivered_orders(t).select("order_id", "order_purchase_ts"))
+    checked = (
+        paid.join(billed, "order_id", "full")
+        .join(orders.select("order_id", "order_month"), "order_id", "inner")
+        .withColumn("_both", F.col("paid").isNotNull() & F.col("billed").isNotNull())
+    )
+    return checked.groupBy("order_month").agg(
+        F.count("*").alias("orders_checked"),
+        F.count_if(~F.col("paid").eqNullSafe(F.col("billed"))).alias("mismatched_orders"),
+        F.count_if(F.col("_both") & (F.col("paid") > F.col("billed"))).alias("overpaid_orders"),
+        F.count_if(F.col("_both") & (F.col("paid") < F.col("billed"))).alias("underpaid_orders"),
+        F.count_if(F.col("paid").isNull() & F.col("billed").isNotNull()).alias("unpaid_orders"),
+        F.sum(F.when(F.col("_both"), F.col("paid") - F.col("billed"))).cast("decimal(38,2)").alias("net_difference"),
+    )
+
+
+PAYMENT_MISMATCH_BY_MONTH_SQL = f"""
+WITH p AS (SELECT order_id, sum(payment_val) AS paid FROM (SELECT DISTINCT * FROM order_payment) d GROUP BY 1),
+b AS (SELECT order_id, sum(price + freight_val) AS billed FROM order_item GROUP BY 1),
+c AS (
+  SELECT o.order_id, {sql_month_start("o.order_purchase_ts")} AS order_month, p.paid, b.billed,
+         p.paid IS NOT NULL AND b.billed IS NOT NULL AS both_known
+  FROM purchase_orders o
+  LEFT JOIN p ON p.order_id = o.order_id
+  LEFT JOIN b ON b.order_id = o.order_id
+  WHERE o.order_sts = 'delivered' AND (p.order_id IS NOT NULL OR b.order_id IS NOT NULL)
+)
+SELECT order_month, count(*) AS orders_checked,
+       count(*) FILTER (WHERE paid IS DISTINCT FROM billed) AS mismatched_orders,
+       count(*) FILTER (WHERE both_known AND paid > billed) AS overpaid_orders,
+       count(*) FILTER (WHERE both_known AND paid < billed) AS underpaid_orders,
+       count(*) FILTER (WHERE paid IS NULL AND billed IS NOT NULL) AS unpaid_orders,
+       CAST(sum(CASE WHEN both_known THEN paid - billed END) AS DECIMAL(38,2)) AS net_difference
+FROM c GROUP BY 1
+"""

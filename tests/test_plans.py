@@ -23,7 +23,7 @@ REPORTS = [
     delivery.avg_delivery_time, delivery.delivery_rates, delivery.delivery_time_by_state, delivery.late_rate_by_month,
     delivery.fulfillment_stage_times, delivery.shipping_limit_breaches,
     payments.payment_method_breakdown, payments.split_payments, payments.installment_analysis,
-    payments.payment_type_by_month, payments.installment_count_distribution,
+    payments.payment_type_by_month, payments.installment_count_distribution, payments.payment_mismatch_by_month,
     reviews.review_revenue_correlation, reviews.revenue_by_review_score, reviews.late_delivery_review_impact,
     reviews.review_comment_rate_by_score, reviews.review_response_time, reviews.review_score_by_month,
     sellers.seller_scorecard, sellers.multi_seller_orders, sellers.seller_monthly_revenue,

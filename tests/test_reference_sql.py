@@ -43,6 +43,7 @@ CASES = [
     (payments.installment_analysis, payments.INSTALLMENT_ANALYSIS_SQL),
     (payments.payment_type_by_month, payments.PAYMENT_TYPE_BY_MONTH_SQL),
     (payments.installment_count_distribution, payments.INSTALLMENT_COUNT_DISTRIBUTION_SQL),
+    (payments.payment_mismatch_by_month, payments.PAYMENT_MISMATCH_BY_MONTH_SQL),
     (reviews.review_revenue_correlation, reviews.REVIEW_REVENUE_CORRELATION_SQL),
     (reviews.revenue_by_review_score, reviews.REVENUE_BY_REVIEW_SCORE_SQL),
     (reviews.late_delivery_review_impact, reviews.LATE_DELIVERY_REVIEW_IMPACT_SQL),
