@@ -125,6 +125,8 @@ class Tables:
 
 def as_tables(source: Tables | SparkSession, root: str | None) -> Tables:
     if isinstance(source, Tables):
+        if root is not None:
+            raise TypeError("a folder is only taken with a SparkSession; pass report parameters by name")
         return source
     if root is None:
         raise TypeError("a folder of tables is required when passing a SparkSession")
@@ -132,7 +134,10 @@ def as_tables(source: Tables | SparkSession, root: str | None) -> Tables:
 
 
 def on_tables(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Let a report accept ``(tables, **params)`` or ``(spark, folder, **params)``."""
+    """Let a report accept ``(tables, **params)`` or ``(spark, folder, **params)``.
+
+    Report parameters (such as ``n`` or ``percent``) are keyword-only.
+    """
 
     @functools.wraps(fn)
     def wrapper(source, root: str | None = None, /, **params):

@@ -67,3 +67,12 @@ def test_reports_run_over_csv_extracts(spark):
     from_frames = revenue.monthly_revenue_growth(fixture.tables(spark))
     key = ["order_year", "order_month"]
     assert [tuple(r) for r in from_csv.orderBy(*key).collect()] == [tuple(r) for r in from_frames.orderBy(*key).collect()]
+
+
+def test_report_parameters_go_by_name(spark, sf01):
+    from mercato.plans import products
+
+    t = Tables.read(spark, sf01)
+    assert products.top_categories(t, n=3).count() == 3
+    with pytest.raises(TypeError):
+        products.top_categories(t, 3)
