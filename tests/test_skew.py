@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
-from mercato.plans import customers, payments, products, revenue, sellers
+from mercato.plans import customers, delivery, payments, products, revenue, sellers
 from mercato.operators.ranking import SINGLE_TASK_ROWS
 from mercato.schema import TABLE_NAMES
 from mercato.sources.tables import read_table
@@ -49,6 +49,9 @@ CASES = [
     (payments.payment_method_breakdown, payments.PAYMENT_METHOD_BREAKDOWN_SQL),
     (products.rank_products, products.RANK_PRODUCTS_SQL),
     (sellers.seller_scorecard, sellers.SELLER_SCORECARD_SQL),
+    (sellers.seller_monthly_revenue, sellers.SELLER_MONTHLY_REVENUE_SQL),
+    (delivery.delivery_lanes, delivery.DELIVERY_LANES_SQL),
+    (payments.payment_mismatch_by_month, payments.PAYMENT_MISMATCH_BY_MONTH_SQL),
 ]
 
 
