@@ -7,6 +7,8 @@ executors, so a lost executor never takes written data with it.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,12 +38,16 @@ def build_session(master: str | None = None, app_name: str = "mercato", conf: di
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none, since a machine-local folder would not
-    survive the loss of an executor.
+    A session that runs in one local process gets a scratch folder where it
+    has none.  On a cluster that raises, since a machine-local folder would
+    not survive the loss of an executor.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and re.match(r"local(\[[^,]*\])?$", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="mercato-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
