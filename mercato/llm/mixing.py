@@ -64,7 +64,7 @@ def fitted_weights(
                 fitted = fitted.withColumn("weight", F.when(total > 0, F.col("weight") * F.col(f"_{axis}") / total).otherwise(0.0))
         fitted = checkpointed(fitted).coalesce(1)
         gaps = [F.abs(F.sum("weight").over(Window.partitionBy(axis)) - F.col(f"_{axis}")) for axis in axes]
-        gap = fitted.select(F.greatest(*gaps).alias("gap")).agg(F.max("gap")).first()[0]
+        gap = fitted.select(F.array_max(F.array(*gaps)).alias("gap")).agg(F.max("gap")).first()[0]
         if gap is None or gap <= tolerance:
             break
     return fitted.drop(*[f"_{axis}" for axis in axes])
