@@ -51,9 +51,11 @@ def calendar_days(start: ColumnLike, end: ColumnLike) -> Column:
 
 
 def elapsed_seconds(start: ColumnLike, end: ColumnLike) -> Column:
-    """Exact elapsed seconds between two zone-free timestamps, as a double."""
-    micros = F.timestamp_diff("MICROSECOND", col(start), col(end))
-    return micros.cast("double") / 1_000_000.0
+    """Exact elapsed seconds between two zone-free timestamps, as a double.
+
+    Their difference is an interval, which no session time zone with its clock changes touches.
+    """
+    return (col(end) - col(start)).cast("interval second").cast("decimal(20,6)").cast("double")
 
 
 def elapsed_hours(start: ColumnLike, end: ColumnLike) -> Column:

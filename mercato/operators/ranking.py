@@ -16,10 +16,6 @@ the work spread over many tasks:
 3. Count rows per partition (one row per partition, a bounded table),
    turn the counts into starting offsets and broadcast them.
 
-Inputs proven small (at most ``single_task_rows`` rows, checked with a
-count that stops early on large inputs) are numbered with a plain window
-in one task instead, which saves the sampling and the second write.
-
 :func:`top_k_per_group` keeps the best ``k`` rows of every group with a
 ``row_number() <= k`` filter.  Spark plans that as a partial group limit
 on every task before the shuffle (``WindowGroupLimit``), so each task
@@ -36,7 +32,6 @@ from pyspark.sql import functions as F
 
 from mercato.session import checkpointed
 
-SINGLE_TASK_ROWS = "mercato.rank.singleTaskRows"
 _PART = "_rank_part"
 _POS = "_rank_pos"
 
@@ -47,22 +42,15 @@ def global_row_number(
     name: str = "row_number",
     partitions: int | None = None,
     materialize_input: bool = True,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order_by``, which must be a total order.
 
     Pass ``materialize_input=False`` when ``df`` is already checkpointed or
-    read from files.  ``single_task_rows`` is the size up to which one task
-    numbers the rows (0 always distributes); by default it is read from the
-    session setting ``mercato.rank.singleTaskRows`` (1,000,000 when unset).
+    read from files.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if single_task_rows is None:
-        single_task_rows = int(spark.conf.get(SINGLE_TASK_ROWS, "1000000"))
     base = checkpointed(df) if materialize_input else df
-    if single_task_rows > 0 and base.limit(single_task_rows + 1).count() <= single_task_rows:
-        return base.withColumn(name, F.row_number().over(Window.orderBy(*order_by)))
     tagged = checkpointed(
         base.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)

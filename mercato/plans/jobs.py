@@ -20,7 +20,7 @@ from mercato.operators.quality import AUDITS
 from mercato.plans import customers, delivery, payments, products, revenue, reviews
 from mercato.schema import NOT_NULL, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 from mercato.session import checkpointed, new_run_dir
-from mercato.sources.tables import Tables, on_tables, store_table, table_path
+from mercato.sources.tables import Tables, on_tables, read_table, store_table, table_path
 
 BUSINESS_REPORTS = {
     "monthly_revenue_growth": revenue.monthly_revenue_growth,
@@ -239,7 +239,7 @@ def load_marketplace_tables(t: Tables, out: str | None = None) -> DataFrame:
     summaries = []
     for table in TABLE_NAMES:
         read = t[table].agg(F.count("*").alias("rows_read"))
-        loaded = spark.read.parquet(table_path(f"{root}/tables", table)).agg(F.count("*").alias("rows_loaded"))
+        loaded = read_table(spark, f"{root}/tables", table).agg(F.count("*").alias("rows_loaded"))
         bad = spark.read.parquet(f"{root}/quarantine/table_name={table}").agg(
             F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows_quarantined")
         )

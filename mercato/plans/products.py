@@ -140,13 +140,13 @@ def revenue_concentration(t: Tables, percent: int = 10) -> DataFrame:
     ranked = ranked_products(t)
     top = F.col("revenue_rank") <= _top_cut(F.col("total_products"), percent)
     return ranked.agg(
-        F.sum(F.when(top, F.col("revenue"))).alias("_top"), F.sum("revenue").alias("_all")
+        F.coalesce(F.sum(F.when(top, F.col("revenue"))), F.lit(0)).alias("_top"), F.sum("revenue").alias("_all")
     ).select(mean_double(F.col("_top") * 100, F.col("_all")).alias("top_revenue_pct"))
 
 
 REVENUE_CONCENTRATION_SQL = f"""
 WITH {_PRODUCT_RANK_CTE}
-SELECT CAST(sum(revenue) FILTER (WHERE revenue_rank <= (total_products * 10 + 99) // 100) AS DOUBLE) * 100
+SELECT coalesce(CAST(sum(revenue) FILTER (WHERE revenue_rank <= (total_products * 10 + 99) // 100) AS DOUBLE), 0) * 100
        / nullif(CAST(sum(revenue) AS DOUBLE), 0) AS top_revenue_pct
 FROM rk
 """

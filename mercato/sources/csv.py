@@ -21,7 +21,8 @@ def ingest_csv(spark: SparkSession, path: str, table: str, multiline: bool = Fal
     ``multiline`` allows quoted line breaks (review texts); it stops Spark
     from splitting a file across tasks, so it is off unless needed.
     """
-    return spark.read.csv(
+    # Without column pruning, malformed lines fail whichever columns are read.
+    return spark.read.option("columnPruning", False).csv(
         path,
         schema=SCHEMAS[table],
         header=True,

@@ -131,17 +131,13 @@ def payment_events(payments: DataFrame) -> DataFrame:
     return revenue.unionByName(paid)
 
 
-def monthly_revenue_deltas(events: DataFrame, orders: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+def monthly_revenue_deltas(events: DataFrame, orders: DataFrame) -> DataFrame:
     """What a set of payment events adds to each month's figures (delivered orders only).
 
-    The events' order ids are broadcast when there are at most
-    ``broadcast_limit`` of them (a count is taken first), so the orders
-    table is only scanned, never shuffled; above the limit a shuffled join
-    is used.
+    Spark broadcasts the events' order ids where it finds them small enough,
+    so the orders table is then only scanned.
     """
     keys = events.select("order_id").distinct()
-    if keys.count() <= broadcast_limit:
-        keys = F.broadcast(keys)
     delivered = (
         orders.where(F.col("order_sts") == DELIVERED)
         .join(keys, "order_id", "left_semi")

@@ -23,13 +23,15 @@ from mercato.schema import SCHEMAS
 BATCH = "batch_id"
 
 
-def read_feed(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of ``table`` rows from Parquet files arriving under ``path``."""
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(path)
-    )
+def read_feed(spark: SparkSession, path: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of ``table`` rows from Parquet files arriving under ``path``.
+
+    Each micro-batch takes all new files, or at most ``files_per_trigger``.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:

@@ -53,3 +53,13 @@ def test_only_single_digit_one_to_five_is_a_score(spark):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [(r.ok, r.v) for r in df.select(is_valid_score("s").alias("ok"), score_value("s").alias("v")).collect()]
     assert got == [(True, 1), (True, 5)] + [(False, None)] * 7
+
+
+def test_elapsed_time_ignores_clock_changes(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:  # clocks went forward at that midnight
+        df = spark.sql("SELECT TIMESTAMP_NTZ '2017-10-15 00:00:00' AS a, TIMESTAMP_NTZ '2017-10-16 00:00:00' AS b")
+        assert df.select(elapsed_hours("a", "b")).first()[0] == 24.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -23,15 +23,16 @@ def _tied(spark, rows: int = 5000):
 def test_global_row_number_matches_single_partition_window(spark):
     df = _tied(spark)
     order = [F.col("revenue").desc_nulls_first(), F.col("prod_id").asc_nulls_last()]
-    ours = global_row_number(df, order, "rn", partitions=7, single_task_rows=0).select("prod_id", "rn")
+    ours = global_row_number(df, order, "rn", partitions=7).select("prod_id", "rn")
     plain = df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).select("prod_id", "rn")
+    assert dict(ours.dtypes)["rn"] == "bigint"
     assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, plain.collect()))
 
 
 def test_global_row_number_is_gapless_on_one_partition(spark):
     df = _tied(spark, 50)
     ranks = sorted(
-        r.rn for r in global_row_number(df, [F.col("prod_id")], "rn", partitions=1, single_task_rows=0).collect()
+        r.rn for r in global_row_number(df, [F.col("prod_id")], "rn", partitions=1).collect()
     )
     assert ranks == list(range(1, 51))
 
@@ -52,10 +53,3 @@ def test_top_k_per_group_limits_each_task_before_the_shuffle(spark):
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
-
-def test_small_and_distributed_paths_agree(spark):
-    df = _tied(spark, 3000)
-    order = [F.col("revenue").desc_nulls_first(), F.col("prod_id").asc_nulls_last()]
-    small = global_row_number(df, order, "rn").select("prod_id", "rn")
-    spread = global_row_number(df, order, "rn", partitions=5, single_task_rows=0).select("prod_id", "rn")
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, spread.collect()))
