@@ -1,35 +1,38 @@
 """Scoring texts with a Katz backoff model, beside a plain word-frequency score.
 
-The model predicts a text letter by letter (UTF-8 bytes), each from the four
+The model predicts a text letter by letter (UTF-8 bytes), each from the five
 before it, so it has a probability for words that it never saw.  Counts of up
 to five times are discounted by Good-Turing; the mass freed in each context
 goes to the letters not seen there, in proportion to their probability in the
 next shorter context, with weights that make every context sum to one.
 
-Counts live in tables keyed by n-gram and spread over the cluster.  Texts are
-dealt into buckets; a bucket looks up each of its distinct words and n-grams
-once, and its texts add up what was found.  No table is broadcast.
+Counts live in a table keyed by n-gram and spread over the cluster.  An n-gram
+backs off to n-grams with the same nearest letters, so the table is split by
+the last three letters of the context: a part then holds all it needs for the
+longer contexts, and the short ones fit a small table that every task gets.
+Texts are dealt into buckets; a bucket looks up each of its distinct words and
+n-grams once, and its texts add up what was found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.session import checkpointed
+from mercato.session import new_run_dir
 from mercato.sources.tables import table_path
 
 ORDER = 6
+SHORT = 3  # n-grams of up to this length, at most 256**3, are held by every task
 MAX_DISCOUNTED = 5
 START, END = b"\xfe" * (ORDER - 1), b"\xff"  # neither occurs in UTF-8
 SYMBOLS = 256
-CHUNK_BYTES = 6_000_000
+CHUNK_KEYS = 6_000_000
 BUCKET_BYTES = 24_000_000
+PART_GRAMS = 1_000_000
 
 
 def word_keys(text: str | None) -> np.ndarray:
@@ -46,36 +49,43 @@ def gram_keys(text: str | None) -> np.ndarray:
     return sum(letters[k : k + count] << (8 * (ORDER - 1 - k)) for k in range(ORDER))
 
 
-def _count_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Distinct keys of each chunk of texts, with their bucket and how often training texts have them."""
+def last_letters(gram, length: int):
+    """The last ``length`` letters of n-grams, as an array or a column."""
+    mask = 2 ** (8 * length) - 1
+    return gram.bitwiseAND(F.lit(mask)) if isinstance(gram, Column) else gram & mask
+
 
-    def counted(bucket: int, keys: list[np.ndarray], train: list[np.ndarray]) -> pd.DataFrame:
-        unique, place = np.unique(np.concatenate(keys), return_inverse=True)
-        n = np.bincount(place, np.concatenate(train), len(unique)).astype(np.int64)
-        return pd.DataFrame({"bucket": np.full(len(unique), bucket), "key": unique, "n": n})
+def _add_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys of all parts, with their counts added up."""
+    keys, counts = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1))
+    return keys[first], np.add.reduceat(counts, first)
 
-    for batch in batches:
-        for bucket, rows in batch.groupby("bucket"):
-            keys, train, held = [], [], 0
-            for text, out in zip(rows["text"], rows["held_out"]):
-                own = np.concatenate([word_keys(text), gram_keys(text)])
-                keys.append(own)
-                train.append(np.full(len(own), not out, dtype=np.float64))
-                held += len(own)
-                if held >= CHUNK_BYTES:
-                    yield counted(bucket, keys, train)
-                    keys, train, held = [], [], 0
-            if keys:
-                yield counted(bucket, keys, train)
 
+def _count_keys(texts: pd.DataFrame) -> pd.DataFrame:
+    """Distinct keys of a bucket of texts, and how often its training texts have them."""
+    parts: list[tuple[np.ndarray, np.ndarray]] = []
+    for held_out, rows in texts.groupby("held_out"):
+        waiting, size = [], 0
+        for place, text in enumerate(rows["text"], 1):
+            waiting += [word_keys(text), gram_keys(text)]
+            size += len(waiting[-1])
+            if size >= CHUNK_KEYS or place == len(rows):
+                keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
+                parts.append((keys, counts * (not held_out)))
+                waiting, size = [], 0
+    keys, counts = _add_counts(parts)
+    return pd.DataFrame({"bucket": texts["bucket"].iloc[0], "key": keys, "n": counts})
 
-def discounts(grams: DataFrame, top: int = MAX_DISCOUNTED) -> list[float]:
-    """Good-Turing factors for counts 1 to ``top``, from how many n-grams have each count.
+
+def discounts(found: dict[int, int], top: int = MAX_DISCOUNTED) -> list[float]:
+    """Good-Turing factors for counts 1 to ``top``; ``found`` tells how many n-grams have each count.
 
     Where the counts are too few or too uneven to give a factor between 0 and
     1 for every count, all counts give up half of one occurrence instead.
     """
-    found = dict(grams.where(F.col("n") <= top + 1).groupBy("n").agg(F.count("*")).collect())
     sizes = [found.get(r, 0) for r in range(1, top + 2)]
     if all(sizes):
         cut = (top + 1) * sizes[top] / sizes[0]
@@ -85,70 +95,68 @@ def discounts(grams: DataFrame, top: int = MAX_DISCOUNTED) -> list[float]:
     return [(r - 0.5) / r for r in range(1, top + 1)]
 
 
-def backoff_tables(grams: DataFrame) -> list[tuple[DataFrame, DataFrame | None]]:
-    """For orders 1, 2, ...: (gram, p) of seen n-grams, and (context, backoff); ``grams`` has (gram, n) of full order.
+def discounts_by_order(grams: DataFrame) -> dict[int, list[float]]:
+    """The factors of every order from 1 on; ``grams`` has (gram, n) of full order."""
+    shorter = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), last_letters(F.col("gram"), k).alias("g")) for k in range(1, ORDER + 1)]))
+    counts = grams.where("n > 0").select(shorter.alias("s"), "n").groupBy("s.k", "s.g").agg(F.sum("n").alias("n"))
+    found: dict[int, dict[int, int]] = {k: {} for k in range(1, ORDER + 1)}
+    for k, n, size in counts.where(F.col("n") <= MAX_DISCOUNTED + 1).groupBy("k", "n").agg(F.count("*")).collect():
+        found[k][n] = size
+    return {k: discounts(sizes) for k, sizes in found.items()}
 
-    Probabilities are exact: over all symbols, each context sums to one.
-    """
-    tables: list[tuple[DataFrame, DataFrame | None]] = []
-    for order in range(1, ORDER + 1):
-        gram = F.col("gram").bitwiseAND(F.lit(2 ** (8 * order) - 1))
-        seen = checkpointed(grams.groupBy(gram.alias("gram")).agg(F.sum("n").alias("n")))
-        if order == 1:
-            total = seen.agg(F.sum("n")).first()[0] or 0
-            tables.append((seen.select("gram", ((F.col("n") + 1) / F.lit(float(total + SYMBOLS))).alias("p")), None))
-            tables[0] = (_with_unseen_letters(tables[0][0], total), None)
-            continue
-        factors = F.array(*[F.lit(f) for f in discounts(seen)])
-        factor = F.when(F.col("n") <= MAX_DISCOUNTED, F.get(factors, (F.col("n") - 1).cast("int"))).otherwise(1.0)
-        context = F.shiftright("gram", 8)
-        shorter = tables[-1][0].toDF("_short", "_p")
-        parts = seen.withColumns({"context": context, "_short": F.col("gram").bitwiseAND(F.lit(2 ** (8 * (order - 1)) - 1))})
-        parts = parts.join(shorter, "_short")
-        sums = checkpointed(
-            parts.groupBy("context").agg(
-                F.sum("n").alias("total"), F.sum(factor * F.col("n")).alias("kept"), F.sum("_p").alias("covered")
-            )
-        )
-        # A context that has seen every symbol has nothing to back off to.
-        weight = (1 - F.col("kept") / F.col("total")) / F.greatest(1 - F.col("covered"), F.lit(1e-12))
-        p = parts.join(sums, "context").select("gram", (factor * F.col("n") / F.col("total")).alias("p"))
-        tables.append((checkpointed(p), sums.select("context", weight.alias("backoff"))))
-    return tables
-
-
-def _with_unseen_letters(seen: DataFrame, total: int) -> DataFrame:
-    letters = seen.sparkSession.range(SYMBOLS).toDF("gram")
-    return letters.join(seen, "gram", "left").select("gram", F.coalesce("p", F.lit(1.0 / (total + SYMBOLS))).alias("p"))
-
-
-def gram_scores(grams: DataFrame, tables: list[tuple[DataFrame, DataFrame | None]]) -> DataFrame:
-    """(gram, score) with the log10 probability of the last letter of each n-gram after the others.
-
-    An n-gram that was seen has its own probability; any other takes the
-    backoff weight of its context and asks the next lower order.
+
+def backed_off(grams: np.ndarray, n: np.ndarray, shorter: np.ndarray, factors: list[float]) -> np.ndarray:
+    """Probability of the last letter of each n-gram after the others.
+
+    ``grams`` are sorted and distinct and hold all n-grams seen in their
+    contexts; ``n`` counts them, 0 for those to be scored only; ``shorter``
+    has each last letter's probability in the next shorter context.  A context
+    whose counts are all too high to be discounted sets one more occurrence
+    aside for unseen letters.
     """
-    known, _ = tables[-1]
-    rows = grams.join(known, "gram", "left").withColumn("_score", F.log10("p")).drop("p")
-    done, rest = [rows.where("_score is not null")], rows.where("_score is null").withColumn("_score", F.lit(0.0))
-    for order in range(ORDER, 1, -1):
-        _, weights = tables[order - 1]
-        lower, _ = tables[order - 2]
-        context = F.shiftright("gram", 8).bitwiseAND(F.lit(2 ** (8 * (order - 1)) - 1))
-        short = F.col("gram").bitwiseAND(F.lit(2 ** (8 * (order - 1)) - 1))
-        rest = (
-            rest.withColumns({"context": context, "_short": short})
-            .join(weights, "context", "left")
-            .join(lower.toDF("_short", "p"), "_short", "left")
-            .withColumn("_score", F.col("_score") + F.coalesce(F.log10("backoff"), F.lit(0.0)))
-            .select("gram", "_score", "p")
-        )
-        done.append(rest.where("p is not null").select("gram", (F.col("_score") + F.log10("p")).alias("_score")))
-        rest = checkpointed(rest.where("p is null").drop("p"))
-    scored = done[0]
-    for part in done[1:]:
-        scored = scored.unionByName(part)
-    return scored.toDF("gram", "score")
+    context = np.cumsum(np.diff(grams >> 8, prepend=grams[:1] >> 8) > 0)
+    kept = n * np.array([0.0, *factors, 1.0])[np.minimum(n, len(factors) + 1).astype(np.int64)]
+    total, kept_total = np.bincount(context, n), np.bincount(context, kept)
+    freed = np.where(total - kept_total > 1e-9, total - kept_total, 1.0)
+    unseen = 1 - np.bincount(context, np.where(n > 0, shorter, 0.0))
+    weight = np.where(total > 0, freed / (kept_total + freed) / np.maximum(unseen, 1e-12), 1.0)
+    return np.where(n > 0, kept / (kept_total + freed)[context], weight[context] * shorter)
+
+
+def letter_probabilities(
+    grams: np.ndarray,
+    n: np.ndarray,
+    order: int,
+    factors: dict[int, list[float]],
+    known: tuple[int, np.ndarray, np.ndarray] | None = None,
+) -> np.ndarray:
+    """:func:`backed_off` down to order 0, where all letters are alike, or to the ``known`` (order, grams, probabilities)."""
+    if known and order == known[0]:
+        return known[2][np.searchsorted(known[1], grams)]
+    if order == 0:
+        return np.full(len(grams), 1 / SYMBOLS)
+    short, place = np.unique(last_letters(grams, order - 1), return_inverse=True)
+    shorter = letter_probabilities(short, np.bincount(place, n), order - 1, factors, known)
+    return backed_off(grams, n, shorter[place], factors[order])
+
+
+def gram_scores(grams: DataFrame) -> DataFrame:
+    """(key, value) with the log10 probability of the last letter of each n-gram; ``grams`` has (gram, n)."""
+    factors = discounts_by_order(grams)
+    short = grams.groupBy(last_letters(F.col("gram"), SHORT).alias("gram")).agg(F.sum("n").alias("n")).toPandas()
+    short = short.sort_values("gram")
+    keys = short["gram"].to_numpy(np.int64)
+    known = (SHORT, keys, letter_probabilities(keys, short["n"].to_numpy(np.float64), SHORT, factors))
+    parts = 1 + grams.count() // PART_GRAMS
+
+    def score(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("gram")
+        rows = part["gram"].to_numpy()
+        p = letter_probabilities(rows, part["n"].to_numpy(np.float64), ORDER, factors, known)
+        return pd.DataFrame({"key": rows, "value": np.log10(p)})
+
+    nearest = last_letters(F.shiftright("gram", 8), SHORT)
+    return grams.groupBy(F.pmod(F.xxhash64(nearest), F.lit(parts)).alias("part")).applyInPandas(score, "key long, value double")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -160,6 +168,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     its words joined by spaces.  Null texts count as empty; repeated rows
     score alike and count each; an empty table gives an empty result.
     """
+    spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
     dealt = docs.select(
@@ -167,15 +176,18 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         held_out.alias("held_out"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
         F.pmod(F.xxhash64(id_col, text_col), F.lit(buckets)).alias("bucket"),
-    ).repartition(buckets, "bucket")
-    keys = dealt.mapInPandas(_count_keys, "bucket long, key long, n long")
-    counts = checkpointed(keys.groupBy("key").agg(F.sum("n").alias("n")))
+    )
+    out = new_run_dir(spark, "language_model")
+    keys = dealt.groupBy("bucket").applyInPandas(_count_keys, "bucket long, key long, n long")
+    keys.write.parquet(f"{out}/keys")
+    keys = spark.read.parquet(f"{out}/keys")
+    keys.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{out}/counts")
+    counts = spark.read.parquet(f"{out}/counts")
     words, grams = counts.where("key < 0"), counts.where("key >= 0").withColumnRenamed("key", "gram")
     totals = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("types")).first()
     tokens, types = totals["tokens"] or 0, totals["types"] or 0
-    scores = gram_scores(grams.select("gram"), backoff_tables(grams.where("n > 0")))
-    values = words.select("key", F.col("n").cast("double").alias("value")).union(scores)
-    wanted = keys.select("bucket", "key").distinct().join(values, "key")
+    values = words.select("key", F.col("n").cast("double").alias("value")).union(gram_scores(grams))
+    wanted = keys.select("bucket", "key").join(values, "key")
 
     def add_up(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         found = found.sort_values("key")

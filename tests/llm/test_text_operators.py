@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -196,14 +197,46 @@ def test_tagger_finds_inflected_words():
     assert low < 0.3 < high
 
 
-def test_backoff_contexts_sum_to_one(spark):
-    texts = ["abra cadabra abra", "bar cab"] * 3
-    grams = spark.createDataFrame([(int(g), 1) for t in texts for g in katz.gram_keys(t)], "gram long, n long")
-    tables = katz.backoff_tables(grams)
-    context = int(katz.gram_keys("abra")[3]) & (2 ** (8 * (katz.ORDER - 1)) - 1)
-    every = spark.createDataFrame([((context << 8) | b,) for b in range(256)], "gram long")
-    total = katz.gram_scores(every, tables).agg(F.sum(F.pow(F.lit(10.0), "score"))).first()[0]
-    assert total == pytest.approx(1.0)
+def test_backoff_equals_a_recursive_version_and_sums_to_one():
+    texts = ["abra cadabra abra", "bar cab", "é abra"] * 3
+    seen = Counter(int(g) for t in texts for g in katz.gram_keys(t))
+    factors = {k: [(r - 0.5) / r for r in range(1, 6)] for k in range(1, katz.ORDER + 1)}
+    counts = {k: Counter() for k in factors}
+    for gram, n in seen.items():
+        for k in factors:
+            counts[k][gram % 256**k] += n
+
+    def probability(gram, order):
+        if order == 0:
+            return 1 / 256
+        here = {g: n for g, n in counts[order].items() if g >> 8 == gram >> 8}
+        if not here:
+            return probability(gram % 256 ** (order - 1), order - 1)
+        kept = {g: n * factors[order][n - 1] if n <= 5 else n for g, n in here.items()}
+        freed = sum(here.values()) - sum(kept.values()) or 1
+        if gram in here:
+            return kept[gram] / (sum(kept.values()) + freed)
+        unseen = 1 - sum(probability(g % 256 ** (order - 1), order - 1) for g in here)
+        return freed / (sum(kept.values()) + freed) / unseen * probability(gram % 256 ** (order - 1), order - 1)
+
+    context = int(katz.gram_keys("abra")[3]) % 256 ** (katz.ORDER - 1)
+    grams = np.array(sorted({*seen, *(context * 256 + b for b in range(256))}))
+    p = katz.letter_probabilities(grams, np.array([float(seen[int(g)]) for g in grams]), katz.ORDER, factors)
+    assert p == pytest.approx([probability(int(g), katz.ORDER) for g in grams])
+    assert p[grams >> 8 == context].sum() == pytest.approx(1)
+
+
+def test_language_model_equals_counting_words(spark):
+    texts = random_texts(["sun ", "Moon ", "river\n", "é "], 40, 30)
+    rows = katz.score_texts(docs_of(spark, list(enumerate(texts))), F.col("doc_id") % 4 == 0).collect()
+    words = [[*t.lower().split(), None] for t in texts]
+    known = Counter(w for k, ws in enumerate(words) if k % 4 for w in ws)
+    total = sum(known.values())
+    for r in rows:
+        own = words[r["doc_id"]]
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(known[w] > 0 for w in own), total)
+        assert r["base_score"] == pytest.approx(sum(math.log10((known[w] + 1) / (total + len(known) + 1)) for w in own))
+        assert r["score"] < 0
 
 
 @pytest.mark.parametrize("rows", [ODD, []])
