@@ -16,6 +16,9 @@ n-grams once, and its texts add up what was found.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import chain
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -30,7 +33,7 @@ SHORT = 3  # n-grams of up to this length, at most 256**3, are held by every tas
 MAX_DISCOUNTED = 5
 START, END = b"\xfe" * (ORDER - 1), b"\xff"  # neither occurs in UTF-8
 SYMBOLS = 256
-CHUNK_KEYS = 6_000_000
+CHUNK_KEYS = 3_000_000
 BUCKET_BYTES = 24_000_000
 PART_GRAMS = 1_000_000
 
@@ -38,15 +41,23 @@ PART_GRAMS = 1_000_000
 def word_keys(text: str | None) -> np.ndarray:
     """A negative key for each word of a text (A-Z lower-cased), and one for its end."""
     words = [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
-    return np.array([xxhash.xxh64_intdigest(w) for w in words], dtype=np.uint64).view(np.int64) | np.int64(-(2**63))
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64) | np.int64(-(2**63))
+
 
+def gram_keys(text: str | None) -> Iterator[np.ndarray]:
+    """The n-gram that ends at each letter of a text, its bytes as one number, with blanks made single spaces.
 
-def gram_keys(text: str | None) -> np.ndarray:
-    """The n-gram that ends at each letter of a text, its bytes as one number, with blanks made single spaces."""
+    Comes in pieces, so that a very long text takes no more memory than others.
+    """
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    letters = np.frombuffer(START + b" ".join(words) + END, dtype=np.uint8).astype(np.int64)
-    count = len(letters) - ORDER + 1
-    return sum(letters[k : k + count] << (8 * (ORDER - 1 - k)) for k in range(ORDER))
+    letters = np.frombuffer(START + b" ".join(words) + END, dtype=np.uint8)
+    for start in range(0, len(letters) - ORDER + 1, CHUNK_KEYS):
+        piece = letters[start : start + CHUNK_KEYS + ORDER - 1].astype(np.int64)
+        grams = piece[: len(piece) - ORDER + 1].copy()
+        for k in range(1, ORDER):
+            grams <<= 8
+            grams |= piece[k : k + len(grams)]
+        yield grams
 
 
 def last_letters(gram, length: int):
@@ -64,20 +75,28 @@ def _add_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     return keys[first], np.add.reduceat(counts, first)
 
 
+def _chunks(texts: Iterable[str]) -> Iterator[np.ndarray]:
+    """All keys of some texts, in arrays of about ``CHUNK_KEYS``."""
+    waiting, size = [], 0
+    for text in texts:
+        for keys in chain([word_keys(text)], gram_keys(text)):
+            waiting.append(keys)
+            size += len(keys)
+            if size >= CHUNK_KEYS:
+                yield np.concatenate(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
+
+
 def _count_keys(texts: pd.DataFrame) -> pd.DataFrame:
     """Distinct keys of a bucket of texts, and how often its training texts have them."""
-    parts: list[tuple[np.ndarray, np.ndarray]] = []
+    found = (np.empty(0, np.int64), np.empty(0, np.int64))
     for held_out, rows in texts.groupby("held_out"):
-        waiting, size = [], 0
-        for place, text in enumerate(rows["text"], 1):
-            waiting += [word_keys(text), gram_keys(text)]
-            size += len(waiting[-1])
-            if size >= CHUNK_KEYS or place == len(rows):
-                keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
-                parts.append((keys, counts * (not held_out)))
-                waiting, size = [], 0
-    keys, counts = _add_counts(parts)
-    return pd.DataFrame({"bucket": texts["bucket"].iloc[0], "key": keys, "n": counts})
+        for chunk in _chunks(rows["text"]):
+            keys, counts = np.unique(chunk, return_counts=True)
+            found = _add_counts([found, (keys, counts * (not held_out))])
+    return pd.DataFrame({"bucket": texts["bucket"].iloc[0], "key": found[0], "n": found[1]})
 
 
 def discounts(found: dict[int, int], top: int = MAX_DISCOUNTED) -> list[float]:
@@ -190,14 +209,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     wanted = keys.select("bucket", "key").join(values, "key")
 
     def add_up(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        found = found.sort_values("key")
-        known, value = found["key"].to_numpy(), found["value"].to_numpy()
+        known, value = pd.Index(found["key"]), found["value"].to_numpy()
         rows = []
         for text in texts["text"]:
-            n = value[np.searchsorted(known, word_keys(text))]
-            letters = value[np.searchsorted(known, gram_keys(text))]
+            n = value[known.get_indexer(word_keys(text))]
             base = np.log10((n + 1) / (tokens + types + 1)).sum()
-            rows.append((len(n), int((n > 0).sum()), tokens, base, letters.sum()))
+            score = sum(value[known.get_indexer(grams)].sum() for grams in gram_keys(text))
+            rows.append((len(n), int((n > 0).sum()), tokens, base, score))
         out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score"])
         return pd.concat([texts[["id", "held_out"]].reset_index(drop=True), out], axis=1)
 

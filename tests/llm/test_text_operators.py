@@ -199,7 +199,7 @@ def test_tagger_finds_inflected_words():
 
 def test_backoff_equals_a_recursive_version_and_sums_to_one():
     texts = ["abra cadabra abra", "bar cab", "é abra"] * 3
-    seen = Counter(int(g) for t in texts for g in katz.gram_keys(t))
+    seen = Counter(int(g) for t in texts for piece in katz.gram_keys(t) for g in piece)
     factors = {k: [(r - 0.5) / r for r in range(1, 6)] for k in range(1, katz.ORDER + 1)}
     counts = {k: Counter() for k in factors}
     for gram, n in seen.items():
@@ -219,13 +219,20 @@ def test_backoff_equals_a_recursive_version_and_sums_to_one():
         unseen = 1 - sum(probability(g % 256 ** (order - 1), order - 1) for g in here)
         return freed / (sum(kept.values()) + freed) / unseen * probability(gram % 256 ** (order - 1), order - 1)
 
-    context = int(katz.gram_keys("abra")[3]) % 256 ** (katz.ORDER - 1)
+    context = int(next(katz.gram_keys("abra"))[3]) % 256 ** (katz.ORDER - 1)
     grams = np.array(sorted({*seen, *(context * 256 + b for b in range(256))}))
     p = katz.letter_probabilities(grams, np.array([float(seen[int(g)]) for g in grams]), katz.ORDER, factors)
     assert p == pytest.approx([probability(int(g), katz.ORDER) for g in grams])
     assert p[grams >> 8 == context].sum() == pytest.approx(1)
 
 
+def test_long_texts_come_in_pieces(monkeypatch):
+    text = "a long text é with  many\nwords"
+    whole = np.concatenate([*katz.gram_keys(text)])
+    monkeypatch.setattr(katz, "CHUNK_KEYS", 7)
+    assert np.concatenate([*katz.gram_keys(text)]).tolist() == whole.tolist()
+
+
 def test_language_model_equals_counting_words(spark):
     texts = random_texts(["sun ", "Moon ", "river\n", "é "], 40, 30)
     rows = katz.score_texts(docs_of(spark, list(enumerate(texts))), F.col("doc_id") % 4 == 0).collect()
