@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("name", nargs="?", help="report name for the report command")
     parser.add_argument("--tables", help="folder holding <table>.parquet (or <table>.csv with --csv) per table")
     parser.add_argument("--csv", action="store_true", help="read headered CSV extracts instead of Parquet")
-    parser.add_argument("--out", help="output folder (default: a new folder under spark.checkpoint.dir)")
+    parser.add_argument("--out", help="output folder (default: a new folder under spark.checkpoint.dir; report only prints)")
     parser.add_argument("--rows", type=int, default=50, help="rows to print for the report command")
     parser.add_argument("--feed", help="folder the stream's Parquet files arrive in")
     parser.add_argument("--checkpoint", help="shared folder for the stream's checkpoint")
@@ -81,13 +81,15 @@ def main(argv: list[str] | None = None) -> int:
         if args.name not in table:
             parser.error(f"unknown report {args.name!r}; see the list command")
         result = table[args.name](tables)
+        if args.out:
+            result.write.mode("overwrite").parquet(args.out)
+            result = spark.read.parquet(args.out)
     result.show(args.rows, truncate=False)
     return 0
 
 
 def run_stream(parser: argparse.ArgumentParser, args) -> int:
     from mercato.session import build_session
-    from mercato.sources.tables import read_table
     from mercato.streaming import jobs as streams
 
     starters = {
@@ -101,13 +103,7 @@ def run_stream(parser: argparse.ArgumentParser, args) -> int:
     if args.name not in starters or not (args.feed and args.out and args.checkpoint):
         parser.error(f"stream needs one of {sorted(starters)} and --feed, --out and --checkpoint")
     spark = build_session()
-    if args.name == "monthly_revenue":
-        if not args.tables:
-            parser.error("monthly_revenue needs --tables for the orders table")
-        orders = read_table(spark, args.tables, "purchase_orders")
-        query = starters[args.name](spark, args.feed, orders, args.out, args.checkpoint, available_now=args.once)
-    else:
-        query = starters[args.name](spark, args.feed, args.out, args.checkpoint, available_now=args.once)
+    query = starters[args.name](spark, args.feed, args.out, args.checkpoint, available_now=args.once)
     query.awaitTermination()
     return 0
 

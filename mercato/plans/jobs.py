@@ -100,6 +100,12 @@ def write_order_revenue(t: Tables, out: str | None = None) -> DataFrame:
     return _write_counted(revenue.order_revenue(t), path)
 
 
+@on_tables
+def write_quarantine(t: Tables, out: str | None = None) -> DataFrame:
+    """Write the item, payment and review rows that break a rule, one row per reason, and return them."""
+    return _write_counted(quality.quarantine_invalid_rows(t), _out(t, out, "invalid_rows"))
+
+
 @on_tables
 def order_item_fact(t: Tables, out: str | None = None) -> DataFrame:
     """Write the wide item fact: each item with its order, person, category and seller state.
@@ -186,34 +192,34 @@ def _null_violation(table: str):
 def load_table(df: DataFrame, table: str, out: str) -> None:
     """Validate one raw table and write its clean rows and its quarantine.
 
-    Rows are first collapsed to distinct rows with their number of copies
-    (an aggregate, so a huge group of copies costs one row per task) and
-    checkpointed once, so the checks below read the checkpointed rows
-    instead of repeating the scan and the shuffle.  In a keyed table a key held by two
-    different rows is a conflict: all such rows are quarantined.  A row with
-    a null in a not-null column is quarantined too.  Clean rows are written
-    once each; geolocation has no key and keeps every copy.
+    Rows of a keyed table are first collapsed to distinct rows with their
+    number of copies (an aggregate, so a huge group of copies costs one row
+    per task) and checkpointed once, so the checks below read the
+    checkpointed rows instead of repeating the scan and the shuffle.  A key
+    held by two different rows is a conflict: all such rows are quarantined.
+    A row with a null in a not-null column is quarantined too.  Clean rows
+    are written once each; geolocation has no key, so its clean rows are
+    written as they come, copies included.
     """
     cols = [f.name for f in SCHEMAS[table]]
     key = PRIMARY_KEYS.get(table)
-    distinct = checkpointed(df.groupBy(*cols).agg(F.count("*").alias("_copies")))
     if key:
+        distinct = checkpointed(df.groupBy(*cols).agg(F.count("*").alias("_copies")))
         variants = distinct.groupBy(*key).agg(F.count("*").alias("_variants"))
         variants = variants.select(*[F.col(k).alias(f"_key_{k}") for k in key], "_variants")
         on = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in key]
         checked = distinct.join(variants, on, "left").select(*cols, "_copies", "_variants")
         conflict = F.col("_variants") > 1
     else:
-        checked = distinct
+        checked = df.select(*cols, F.lit(1).cast("long").alias("_copies"))
         conflict = F.lit(False)
     reason = F.when(_null_violation(table), "null_in_not_null_column").when(conflict, "key_conflict")
     checked = checked.withColumn("reason", reason)
     clean = checked.where(F.col("reason").isNull())
-    if not key:
-        clean = clean.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     by_status = ("order_sts",) if table == "purchase_orders" else ()
     store_table(clean.select(*cols), table_path(f"{out}/tables", table), partition_by=by_status)
-    checked.where(F.col("reason").isNotNull()).select(
+    bad = checked.where(F.col("reason").isNotNull()).groupBy(*cols, "reason").agg(F.sum("_copies").alias("_copies"))
+    bad.select(
         F.lit(table).alias("table_name"),
         "reason",
         F.to_json(F.struct(*cols)).alias("row"),

@@ -1,53 +1,44 @@
 """Keyed upserts into a Parquet table without a table format.
 
-The table is stored hash-partitioned by key into a fixed number of bucket
-folders.  A merge rewrites only the buckets the batch touches: it reads
-those buckets (the bucket list is at most ``buckets`` rows, so it is
-broadcast), drops rows whose key is in the batch, adds the batch rows and
-writes the result back with Spark's dynamic partition overwrite, which
-stages the new files and swaps each touched bucket at commit.
-
-Because an upsert is idempotent, a merge interrupted anywhere (even after
-some buckets were swapped) is repaired by running it again, and replaying
-a batch changes nothing.
+Every merge writes the whole table anew to its own folder under the table's
+path, named by a rising version number.  Readers take the newest version that
+Spark has marked as complete, so a merge that stops anywhere leaves the table
+as it was, and running it again finishes the job.  Replaying a batch changes
+nothing.  One job at a time may merge into a table; earlier versions stay
+until whoever owns the table removes them.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import uuid
 
-BUCKET = "key_bucket"
+from pyspark.sql import DataFrame, SparkSession
 
 
-def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folder names of the complete versions of a table, oldest first."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version-*/_SUCCESS")
+    files = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern)
+    return sorted(f.getPath().getParent().getName() for f in files or [])
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table, without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    """The table after the last complete merge."""
+    versions = complete_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no complete version of a table under {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/{versions[-1]}")
 
 
-def upsert(batch: DataFrame, path: str, key: str, buckets: int = 64) -> None:
-    """Insert or replace ``batch`` rows by ``key`` in the table at ``path``.
+def upsert(batch: DataFrame, path: str, key: str) -> None:
+    """Insert or replace ``batch`` rows by ``key`` in the table at ``path``; the first batch makes the table.
 
     ``batch`` must hold one row per key.
     """
-    spark = batch.sparkSession
-    incoming = with_bucket(batch, key, buckets)
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        return
-    touched = incoming.select(BUCKET).distinct()
-    kept = stored.join(F.broadcast(touched), BUCKET, "left_semi").join(incoming.select(key), key, "left_anti")
-    merged = kept.unionByName(incoming.select(*stored.columns))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    versions = complete_versions(batch.sparkSession, path)
+    number = int(versions[-1].split("-")[1]) + 1 if versions else 1
+    merged = batch
+    if versions:
+        stored = read_merged(batch.sparkSession, path)
+        merged = stored.join(batch.select(key), key, "left_anti").unionByName(batch.select(*stored.columns))
+    merged.write.parquet(f"{path.rstrip('/')}/version-{number:010d}-{uuid.uuid4().hex[:12]}")

@@ -11,10 +11,9 @@ payment key, for which the RocksDB state store provider (set in
 :mod:`mercato.session`) keeps state on disk rather than in memory.  A
 restart resumes from the checkpoint, so nothing is counted twice.
 
-Monthly revenue needs the static orders table.  Its join runs inside
-``foreachBatch`` as an ordinary batch join, where the micro-batch's order
-ids can be broadcast after a size check, instead of in the streaming plan,
-where the orders table would be shuffled again for every micro-batch.
+Orders are usually paid before they are delivered, so monthly revenue keeps
+the payments that the stream brings and joins them to the orders only when
+the figures are read: an order counts as soon as its status is delivered.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.expressions import calendar_days, is_valid_score, item_value, score_value
 from mercato.schema import DELIVERED, SCHEMAS
-from mercato.streaming.sinks import BATCH, latest_rows, read_feed, start_append_stream, start_update_stream
+from mercato.streaming.sinks import latest_rows, read_feed, start_append_stream, start_update_stream
 
 
 def daily_orders(orders: DataFrame) -> DataFrame:
@@ -117,96 +116,27 @@ def read_payment_dedup(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).select(*[f.name for f in SCHEMAS["order_payment"]])
 
 
-def payment_events(payments: DataFrame) -> DataFrame:
-    """Payment rows turned into revenue events, deduplicated as they stream.
-
-    Two deduplications run on the same input: exact payment rows (each
-    distinct row carries its value) and order ids (the first payment seen
-    for an order marks it as paid, ``new_order`` = 1).
-    """
-    revenue = payments.dropDuplicates().select("order_id", "payment_val", F.lit(0).alias("new_order"))
-    paid = payments.dropDuplicates(["order_id"]).select(
-        "order_id", F.lit(None).cast("decimal(10,2)").alias("payment_val"), F.lit(1).alias("new_order")
-    )
-    return revenue.unionByName(paid)
-
-
-def monthly_revenue_deltas(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """What a set of payment events adds to each month's figures (delivered orders only).
-
-    Spark broadcasts the events' order ids where it finds them small enough,
-    so the orders table is then only scanned.
-    """
-    keys = events.select("order_id").distinct()
-    delivered = (
-        orders.where(F.col("order_sts") == DELIVERED)
-        .join(keys, "order_id", "left_semi")
-        .select(
-            "order_id",
-            F.year("order_purchase_ts").alias("order_year"),
-            F.month("order_purchase_ts").alias("order_month"),
-        )
+def monthly_revenue(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Monthly revenue and paid-order counts of delivered orders; exact repeated payment rows count once."""
+    paid = payments.dropDuplicates().groupBy("order_id").agg(F.sum("payment_val").alias("_paid"))
+    delivered = orders.where(F.col("order_sts") == DELIVERED).select(
+        "order_id",
+        F.year("order_purchase_ts").alias("order_year"),
+        F.month("order_purchase_ts").alias("order_month"),
     )
     return (
-        events.join(delivered, "order_id", "inner")
+        delivered.join(paid, "order_id")
         .groupBy("order_year", "order_month")
-        .agg(
-            F.sum("payment_val").alias("revenue"),
-            F.count("payment_val").alias("valued"),
-            F.sum("new_order").cast("long").alias("new_orders"),
-        )
+        .agg(F.sum("_paid").cast("decimal(30,2)").alias("total_revenue"), F.count("*").alias("total_orders"))
     )
 
 
-def sum_deltas(deltas: DataFrame) -> DataFrame:
-    """Monthly revenue and paid-order counts from accumulated deltas."""
-    return (
-        deltas.groupBy("order_year", "order_month")
-        .agg(
-            F.sum("revenue").alias("_revenue"),
-            F.sum("valued").alias("_valued"),
-            F.sum("new_orders").alias("total_orders"),
-        )
-        .where(F.col("total_orders") > 0)
-        .select(
-            "order_year",
-            "order_month",
-            F.when(F.col("_valued") > 0, F.col("_revenue")).cast("decimal(30,2)").alias("total_revenue"),
-            F.col("total_orders").cast("long").alias("total_orders"),
-        )
-    )
+def start_monthly_revenue(spark: SparkSession, feed: str, out: str, checkpoint: str, available_now: bool = True):
+    """Stream payment rows, each distinct one once, into the table that :func:`read_monthly_revenue` sums."""
+    stream = read_feed(spark, feed, "order_payment").dropDuplicates()
+    return start_append_stream(stream, out, checkpoint, "monthly_revenue", available_now)
 
 
-def monthly_revenue(payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Monthly revenue and paid-order counts of delivered orders from payment rows (batch use)."""
-    return sum_deltas(monthly_revenue_deltas(payment_events(payments), orders))
-
-
-def start_monthly_revenue(
-    spark: SparkSession, feed: str, orders: DataFrame, out: str, checkpoint: str, available_now: bool = True
-):
-    """Stream payment events; each micro-batch appends its monthly deltas under its batch id.
-
-    Deduplication state lives in the stream; the join with the static orders
-    table runs per micro-batch as an ordinary batch join (with a checked
-    broadcast of the batch's keys), and replaying a batch overwrites its own
-    deltas, so the stored history is exactly once.
-    """
-    events = payment_events(read_feed(spark, feed, "order_payment"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            deltas = monthly_revenue_deltas(batch, orders)
-            deltas.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{BATCH}={batch_id}")
-        finally:
-            batch.unpersist()
-
-    writer = events.writeStream.queryName("monthly_revenue").outputMode("append").foreachBatch(write)
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def read_monthly_revenue(spark: SparkSession, out: str) -> DataFrame:
-    return sum_deltas(spark.read.parquet(out).drop(BATCH))
+def read_monthly_revenue(spark: SparkSession, out: str, orders: DataFrame) -> DataFrame:
+    """Monthly figures of the payments so far, by the orders as they stand now."""
+    return monthly_revenue(spark.read.schema(SCHEMAS["order_payment"]).parquet(out), orders)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import fixture
 from compare import assert_same, duck
-from mercato.operators.quality import AUDITS
+from mercato.operators.quality import AUDITS, QUARANTINE_INVALID_ROWS_SQL
 from mercato.plans import jobs, revenue
 from mercato.sources.merge import read_merged, upsert
 from mercato.sources.tables import Tables
@@ -78,27 +78,44 @@ def test_upsert_replaces_inserts_and_replays_cleanly(spark, out):
     orders = t.purchase_orders
     early = orders.where(F.col("order_id").isin("o1", "o2", "o3")).withColumn("order_sts", F.lit("shipped"))
     path = f"{out}/orders"
-    upsert(early, path, "order_id", buckets=4)
+    upsert(early, path, "order_id")
     assert read_merged(spark, path).where(F.col("order_sts") == "shipped").count() == 3
-    upsert(orders, path, "order_id", buckets=4)
-    upsert(orders, path, "order_id", buckets=4)
+    upsert(orders, path, "order_id")
+    upsert(orders, path, "order_id")
     got = sorted(tuple(r) for r in read_merged(spark, path).select(*orders.columns).collect())
     assert got == sorted(tuple(r) for r in orders.collect())
 
 
-def test_upsert_repairs_an_interrupted_merge(spark, out):
-    t = fixture.tables(spark)
-    orders = t.purchase_orders
+def test_an_interrupted_merge_leaves_the_table_as_it_was(spark, out):
+    orders = fixture.tables(spark).purchase_orders
     path = f"{out}/orders"
-    upsert(orders.withColumn("order_sts", F.lit("old")), path, "order_id", buckets=4)
-    # An interrupted merge: only some buckets of the new batch reached the table.
-    partial = orders.where(F.col("order_id").isin("o1", "o5"))
-    upsert(partial, path, "order_id", buckets=4)
-    upsert(orders, path, "order_id", buckets=4)
+    upsert(orders.withColumn("order_sts", F.lit("old")), path, "order_id")
+    stopping = F.when(F.col("order_id") == "o5", F.raise_error(F.lit("stopped"))).otherwise(F.lit("new"))
+    with pytest.raises(Exception, match="stopped"):
+        upsert(orders.repartition(4).withColumn("order_sts", stopping), path, "order_id")
+    # A merge killed before its end leaves files without the mark of a complete version.
+    orders.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{path}/version-0000000009-killed"
+    )
+    stored = read_merged(spark, path)
+    assert stored.count() == orders.count() and stored.where("order_sts = 'old'").count() == orders.count()
+    upsert(orders, path, "order_id")
     got = sorted(tuple(r) for r in read_merged(spark, path).select(*orders.columns).collect())
     assert got == sorted(tuple(r) for r in orders.collect())
 
 
+def test_quarantine_is_written(spark, sf01, out):
+    written = jobs.write_quarantine(spark, sf01, out=out)
+    assert_same(written, duck(sf01), QUARANTINE_INVALID_ROWS_SQL)
+    assert spark.read.parquet(out).count() == written.count() > 0
+
+
+def test_load_survives_an_empty_orders_table(spark, out):
+    header = fixture.CSV["purchase_orders"].strip().split("\n")[0]
+    summary = jobs.load_marketplace_tables(fixture.tables(spark, purchase_orders=header), out=out).collect()
+    assert {r.table_name: r.rows_loaded for r in summary}["purchase_orders"] == 0
+
+
 def test_load_quarantines_conflicts_and_nulls_and_keeps_copies_once(spark, out):
     # Made-up faults: o2's payment repeated exactly (loaded once), o3's payment key reused by a
     # different row (both quarantined), a payment with no sequence number, and a repeated zip sample.

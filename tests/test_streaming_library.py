@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+import fixture
 from compare import assert_same, duck, spark_rows
 from mercato.plans import revenue
 from mercato.sources.tables import Tables
@@ -43,3 +44,17 @@ def test_changelog_replay_is_exactly_once(spark):
     write(second, 1)
     write(second, 1)  # a replayed batch overwrites its own folder
     assert sorted(tuple(r) for r in latest_rows(spark, out, ["k"]).collect()) == [("a", 5), ("b", 2)]
+
+
+def test_orders_paid_before_delivery_count_once_delivered(spark):
+    t = fixture.tables(spark)
+    run = tempfile.mkdtemp(prefix="revenue-", dir="/tmp")
+    feed, out, checkpoint = f"{run}/feed", f"{run}/out", f"{run}/checkpoint"
+    on_the_way = t.purchase_orders.withColumn("order_sts", F.lit("shipped"))
+    t.order_payment.write.parquet(feed)
+    jobs.start_monthly_revenue(spark, feed, out, checkpoint).awaitTermination()
+    assert jobs.read_monthly_revenue(spark, out, on_the_way).count() == 0
+    t.order_payment.write.mode("append").parquet(feed)  # every row is sent again
+    jobs.start_monthly_revenue(spark, feed, out, checkpoint).awaitTermination()
+    want = revenue.monthly_metrics(t).select("order_year", "order_month", "total_revenue", "total_orders")
+    assert spark_rows(jobs.read_monthly_revenue(spark, out, t.purchase_orders)) == spark_rows(want)
