@@ -368,36 +368,46 @@ FROM g JOIN s USING (cohort_month)
 def customer_order_gaps(t: Tables) -> DataFrame:
     """Per returning person, days between consecutive delivered orders (mean, min, max).
 
-    Consecutive orders are found without a per-person window: every order
-    gets its exact position in the (person, time, order_id) order from the
-    distributed row number, and each order is joined to the one just before
-    it on that unique position.
+    Gaps are taken within each day of a person first, then between a
+    person's days, so the orders of a heavy buyer are spread over tasks and
+    no task sees more than one row per day of them at once.  The gaps of a
+    person add up to the time from their first order to their last.
     """
     orders = _delivered_orders_of_people(t).where(F.col("order_purchase_ts").isNotNull())
-    numbered = global_row_number(
-        orders.select(PERSON, "order_id", "order_purchase_ts"),
-        [F.col(PERSON), F.col("order_purchase_ts"), F.col("order_id")],
-        "_pos",
-    )
-    previous = numbered.select(
-        (F.col("_pos") + 1).alias("_pos"),
-        F.col(PERSON).alias("_prev_person"),
-        F.col("order_purchase_ts").alias("_prev_ts"),
-    )
-    gaps = numbered.join(previous, "_pos", "left").withColumn(
-        "gap",
-        F.when(F.col("_prev_person") == F.col(PERSON), elapsed_days("_prev_ts", "order_purchase_ts")),
+    orders = orders.select(PERSON, "order_purchase_ts", F.to_date("order_purchase_ts").alias("_day"))
+    same_day = Window.partitionBy(PERSON, "_day").orderBy("order_purchase_ts")
+    days = (
+        orders.withColumn("_prev_ts", F.lag("order_purchase_ts").over(same_day))
+        .withColumn("_gap", elapsed_days("_prev_ts", "order_purchase_ts"))
+        .groupBy(PERSON, "_day")
+        .agg(
+            F.count("*").alias("_orders"),
+            F.min("_gap").alias("_shortest"),
+            F.max("_gap").alias("_longest"),
+            F.min("order_purchase_ts").alias("_first"),
+            F.max("order_purchase_ts").alias("_last"),
+        )
     )
-    return (
-        gaps.groupBy(PERSON)
+    people = (
+        days.withColumn("_prev_ts", F.lag("_last").over(Window.partitionBy(PERSON).orderBy("_day")))
+        .withColumn("_gap", elapsed_days("_prev_ts", "_first"))
+        .groupBy(PERSON)
         .agg(
-            F.count("*").alias("orders"),
-            F.avg("gap").alias("avg_gap_days"),
-            F.min("gap").alias("min_gap_days"),
-            F.max("gap").alias("max_gap_days"),
+            F.sum("_orders").alias("orders"),
+            F.min("_first").alias("_first"),
+            F.max("_last").alias("_last"),
+            F.min(F.least("_shortest", "_gap")).alias("min_gap_days"),
+            F.max(F.greatest("_longest", "_gap")).alias("max_gap_days"),
         )
         .where(F.col("orders") >= 2)
     )
+    return people.select(
+        PERSON,
+        "orders",
+        (elapsed_days("_first", "_last") / (F.col("orders") - 1)).alias("avg_gap_days"),
+        "min_gap_days",
+        "max_gap_days",
+    )
 
 
 CUSTOMER_ORDER_GAPS_SQL = """

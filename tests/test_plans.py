@@ -41,7 +41,7 @@ BOUNDED_WINDOWS = {
     "installment_analysis", "revenue_share_by_customer_type", "basket_size_distribution",
     "order_status_summary",
     # global row numbers: offsets come from a window over one row per range partition
-    "rank_products", "revenue_concentration", "revenue_pareto_curve", "rfm_segments", "customer_order_gaps",
+    "rank_products", "revenue_concentration", "revenue_pareto_curve", "rfm_segments",
 }
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
