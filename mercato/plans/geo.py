@@ -54,9 +54,9 @@ FROM s LEFT JOIN p USING (zip_cd)
 def seller_customer_distance(t: Tables) -> DataFrame:
     """Average and largest seller-to-customer distance of delivered items, per customer state.
 
-    Orders are located at order grain and sellers at seller grain before the
-    item table is touched, so items are joined once by order and once by
-    seller.  The centroid table (one row per zip) feeds both lookups, so it
+    Items are counted per seller and customer zip before anything is keyed by
+    seller, so a seller with a large share of all items is joined as one row
+    per zip, and each distance is computed once.  The centroid table (one row per zip) feeds both lookups, so it
     is written to the checkpoint folder once instead of being computed twice.
     """
     points = checkpointed(zip_centroids(t).where(F.col("points") > 0))
@@ -70,17 +70,21 @@ def seller_customer_distance(t: Tables) -> DataFrame:
         tf.delivered_orders(t)
         .select("order_id", "cust_id")
         .join(t.customers.select("cust_id", "cust_zip_cd", "cust_state"), "cust_id", "inner")
-        .join(cust_pt, "cust_zip_cd", "inner")
     )
     sellers = t.seller.select("seller_id", "seller_zip_cd").join(seller_pt, "seller_zip_cd", "inner")
-    located = (
+    lanes = (
         t.order_item.select("order_id", "seller_id")
         .join(orders, "order_id", "inner")
+        .groupBy("seller_id", "cust_zip_cd", "cust_state")
+        .agg(F.count("*").alias("_items"))
+        .join(cust_pt, "cust_zip_cd", "inner")
         .join(sellers, "seller_id", "inner")
         .withColumn("km", haversine_km("s_lat", "s_lon", "c_lat", "c_lon"))
     )
-    return located.groupBy("cust_state").agg(
-        F.count("*").alias("items"), F.avg("km").alias("avg_distance_km"), F.max("km").alias("max_distance_km")
+    return lanes.groupBy("cust_state").agg(
+        F.sum("_items").alias("items"),
+        (F.sum(F.col("km") * F.col("_items")) / F.sum("_items")).alias("avg_distance_km"),
+        F.max("km").alias("max_distance_km"),
     )
 
 
