@@ -128,8 +128,9 @@ def _missing_references(t: Tables, links, label: list[str]) -> DataFrame:
         .groupBy("_parent", "value", *label)
         .agg(F.count("*").alias("rows"))
     )
+    # Parent values can repeat (a zip has many samples), and one can hold much of its table.
     return (
-        values.join(_union(keys), ["_parent", "value"], "left")
+        values.join(_union(keys).distinct(), ["_parent", "value"], "left")
         .where(F.col("_found").isNull())
         .select(*label, "value", "rows")
     )

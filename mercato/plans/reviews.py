@@ -247,7 +247,8 @@ FROM g
 
 # Delivery-time bands in calendar days: (label, lowest day, highest day); open-ended at both ends.
 DELIVERY_BANDS = (
-    ("0-3 days", None, 3),
+    ("before purchase", None, -1),  # clock errors
+    ("0-3 days", 0, 3),
     ("4-7 days", 4, 7),
     ("8-14 days", 8, 14),
     ("15-21 days", 15, 21),
