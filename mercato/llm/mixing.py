@@ -3,16 +3,16 @@
 Documents fall into cells of one source, language and topic.  The cells'
 token weights are scaled to the target share of each source, then of each
 language, then of each topic, over and over, until all three agree.  Each
-document is then kept with a probability proportional to its cell's weight per
-token, so the expected mix of the sample is the target mix and no document is
-needed twice.
+document is then kept with the probability that gives its cell this weight in a
+sample of a fixed share of all tokens.  No document is needed twice: what is too
+rare for its target is kept whole, and the rest of the sample keeps its size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mercato.session import checkpointed
@@ -21,6 +21,8 @@ from mercato.sources.tables import table_path
 WORD = r"[^ \t-\r]+"
 #: Sources and languages are evened out; topics keep their shares.
 TEMPERATURE = {"source": 0.7, "lang": 0.7, "topic": 1.0}
+#: Share of all tokens that a sample holds.
+KEPT = 0.7
 AXES = ("source", "lang", "topic")
 
 
@@ -38,36 +40,72 @@ def fitted_weights(
     temperature: Mapping[str, float] = TEMPERATURE,
     tolerance: float = 1e-4,
     max_rounds: int = 8,
+    kept: float | None = None,
 ) -> DataFrame:
-    """``cells`` (axes and ``tokens``) with ``weight``, raked to the targets of every axis.
+    """``cells`` (axes and ``tokens``) with ``weight``, their share of the mix, raked to the targets of every axis.
 
     ``targets`` has, for an axis, a table of its value and ``share``; values it
     lacks get none.  An axis without a table aims at its own shares of tokens
-    raised to its ``temperature``; below 1, this lifts rare values.  Cells are few, one for
+    raised to its ``temperature``; below 1, this lifts rare values.
+
+    With ``kept``, the mix is to hold that share of all tokens and no cell can
+    give more than it has: values too rare for their target are taken whole,
+    and the others share the rest in proportion to theirs.  Cells are few, one for
     each combination of values, and are fitted in one task, a few sweeps a job.
     """
-    fitted = cells.coalesce(1).withColumn("weight", F.col("tokens").cast("double"))
+    every = Window.partitionBy()
+    fitted = cells.coalesce(1)
     for axis in axes:
         if targets and axis in targets:
             wanted = targets[axis].select(F.col(axis).alias("_value"), F.col("share").cast("double").alias("_share"))
             fitted = fitted.join(F.broadcast(wanted), F.col(axis).eqNullSafe(F.col("_value")), "left")
             fitted = fitted.withColumn(f"_{axis}", F.coalesce("_share", F.lit(0.0))).drop("_value", "_share")
         else:
-            own = Window.partitionBy(axis)
-            lifted = F.pow(F.sum("tokens").over(own), F.lit(temperature[axis]))
-            fitted = fitted.withColumn(f"_{axis}", lifted).withColumn("_each", F.col(f"_{axis}") / F.count("*").over(own))
-            fitted = fitted.withColumn(f"_{axis}", F.col(f"_{axis}") / F.sum("_each").over(Window.partitionBy())).drop("_each")
+            lifted = F.pow(F.sum("tokens").over(Window.partitionBy(axis)), F.lit(temperature[axis]))
+            fitted = fitted.withColumn(f"_{axis}", lifted)
+    usable = F.when(F.least(F.lit(1.0), *[F.col(f"_{axis}") for axis in axes]) > 0, F.col("tokens")).otherwise(0)
+    fitted = fitted.withColumn("weight", F.coalesce(F.try_divide(usable, F.sum("tokens").over(every)), F.lit(0.0)))
+    fitted = fitted.withColumn("_most", F.col("weight") / F.lit(kept or 1.0))
+    size = F.least(F.lit(1.0), F.sum("_most").over(every))
+    for axis in axes:
+        own = Window.partitionBy(axis)
+        part = F.coalesce(F.try_divide(F.col(f"_{axis}") * F.col("_most"), F.sum("_most").over(own)), F.lit(0.0))
+        fitted = _scaled(fitted.withColumn("_part", part), "_part", every, size, kept)
+        fitted = fitted.withColumn(f"_{axis}", F.sum(_given("_part", kept)).over(own)).drop("_part")
+    fitted = checkpointed(fitted).coalesce(1)
     for _ in range(max_rounds):
         for _ in range(5):
             for axis in axes:
-                total = F.sum("weight").over(Window.partitionBy(axis))
-                fitted = fitted.withColumn("weight", F.when(total > 0, F.col("weight") * F.col(f"_{axis}") / total).otherwise(0.0))
+                fitted = _scaled(fitted, "weight", Window.partitionBy(axis), F.col(f"_{axis}"), kept)
         fitted = checkpointed(fitted).coalesce(1)
-        gaps = [F.abs(F.sum("weight").over(Window.partitionBy(axis)) - F.col(f"_{axis}")) for axis in axes]
+        given = _given("weight", kept)
+        gaps = [F.abs(F.sum(given).over(Window.partitionBy(axis)) - F.col(f"_{axis}")) for axis in axes]
         gap = fitted.select(F.array_max(F.array(*gaps)).alias("gap")).agg(F.max("gap")).first()[0]
         if gap is None or gap <= tolerance:
             break
-    return fitted.drop(*[f"_{axis}" for axis in axes])
+    return fitted.withColumn("weight", _given("weight", kept)).drop("_most", *[f"_{axis}" for axis in axes])
+
+
+def _given(column: str, kept: float | None) -> Column:
+    """What a cell gives to the mix: no more than it has, if the size of the mix is fixed."""
+    return F.least(column, "_most") if kept else F.col(column)
+
+
+def _scaled(cells: DataFrame, column: str, over: WindowSpec, wanted: Column, kept: float | None) -> DataFrame:
+    """``cells`` with ``column`` multiplied by one factor in each window, so that what they give sums to ``wanted``.
+
+    What cells give is a concave function of the factor, the least of the
+    lines that take the fullest cells as whole and the others as free.  The
+    factor sought is therefore the largest that any of these lines asks for.
+    """
+    if kept:
+        free = over.orderBy(F.try_divide(column, "_most")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        left = wanted - F.sum("_most").over(over) + F.sum("_most").over(free)
+        cells = cells.withColumn("_factor", F.try_divide(left, F.sum(column).over(free)))
+        cells = cells.withColumn("_factor", F.max("_factor").over(over))
+    else:
+        cells = cells.withColumn("_factor", F.try_divide(wanted, F.sum(column).over(over)))
+    return cells.withColumn(column, F.col(column) * F.coalesce("_factor", F.lit(1.0))).drop("_factor")
 
 
 def sampling_probabilities(
@@ -75,9 +113,13 @@ def sampling_probabilities(
     text_col: str = "text",
     targets: Mapping[str, DataFrame] | None = None,
     temperature: Mapping[str, float] = TEMPERATURE,
+    kept: float = KEPT,
 ) -> DataFrame:
     """``docs`` with ``topic``, ``n_tokens`` and ``probability``; it has ``source`` and ``lang``.
 
+    The sample is expected to hold the share ``kept`` of all tokens, or all
+    that ``targets`` allow if that is less.
+
     Null sources and languages are values of their own.  Texts without words
     have no tokens to weigh and get the probability of their cell, or 0 where
     a whole cell has none.  Columns of these names are replaced.
@@ -86,9 +128,9 @@ def sampling_probabilities(
         {"topic": F.coalesce(topic_of(F.col(text_col)), F.lit("prose")), "n_tokens": F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")}
     )
     cells = checkpointed(counted.groupBy(*AXES).agg(F.sum("n_tokens").alias("tokens")))
-    rate = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
-    rates = fitted_weights(cells, targets=targets, temperature=temperature).withColumn("_rate", rate)
-    rates = rates.withColumn("_p", F.col("_rate") / F.max("_rate").over(Window.partitionBy()))
+    rates = fitted_weights(cells, targets=targets, temperature=temperature, kept=kept)
+    most = F.col("tokens") / F.sum("tokens").over(Window.partitionBy()) / F.lit(kept)
+    rates = rates.withColumn("_p", F.when(F.col("tokens") > 0, F.least(F.lit(1.0), F.col("weight") / most)).otherwise(0.0))
     rates = rates.select(*[F.col(a).alias(f"_{a}") for a in AXES], "_p")
     same = [F.col(a).eqNullSafe(F.col(f"_{a}")) for a in AXES]
     joined = counted.join(rates, same, "left").withColumn("probability", F.coalesce("_p", F.lit(0.0)))

@@ -155,6 +155,15 @@ def test_weights_reach_their_targets(spark):
     assert fitted.groupby("lang")["weight"].sum().round(6).to_dict() == {"en": 0.5, "de": 0.5}
 
 
+def test_a_rare_language_does_not_shrink_the_sample(spark):
+    common = [(i, "word " * 100, f"s{i % 3}", "en" if i % 4 else "de") for i in range(3000)]
+    docs = spark.createDataFrame([*common, (3000, "mot " * 100, "s0", "fr")], f"{DOCS}, source string, lang string")
+    found = mixing.sampling_probabilities(docs).toPandas()
+    assert found["probability"].mean() == pytest.approx(mixing.KEPT, abs=0.001)
+    by_lang = found.groupby("lang")["probability"].mean()
+    assert by_lang["fr"] == pytest.approx(1) and by_lang["en"] < by_lang["de"] < 1
+
+
 def test_mixing_keeps_columns_and_odd_rows(spark):
     docs = docs_of(spark, ODD).withColumns({"source": F.lit(None).cast("string"), "lang": F.lit("en"), "weight": F.lit(1)})
     assert mixing.sampling_probabilities(docs).count() == len(ODD)
