@@ -10,6 +10,7 @@ rare for its target is kept whole, and the rest of the sample keeps its size.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -23,8 +24,12 @@ WORD = r"[^ \t-\r]+"
 TEMPERATURE = {"source": 0.7, "lang": 0.7, "topic": 1.0}
 #: Share of all tokens that a sample holds.
 KEPT = 0.7
+#: How much further than for its own target a value may be lifted or lowered to make up for other axes.
+SLACK = 2.0
 AXES = ("source", "lang", "topic")
 
+_log = logging.getLogger(__name__)
+
 
 def topic_of(text: Column) -> Column:
     """A coarse topic from the form of a text: tables, licence notices or prose."""
@@ -50,8 +55,14 @@ def fitted_weights(
 
     With ``kept``, the mix is to hold that share of all tokens and no cell can
     give more than it has: values too rare for their target are taken whole,
-    and the others share the rest in proportion to theirs.  Cells are few, one for
-    each combination of values, and are fitted in one task, a few sweeps a job.
+    and the others share the rest in proportion to theirs.
+
+    Targets of different axes can contradict each other, as when most of a
+    source is in a language found nowhere else.  No value is lifted or lowered
+    more than ``SLACK`` times beyond what its own target asks for, so that
+    such targets are missed, with a warning, instead of emptying the cells around them.
+    Cells are few, one for each combination of values, and are fitted in one
+    task, a few sweeps a job.
     """
     every = Window.partitionBy()
     fitted = cells.coalesce(1)
@@ -72,18 +83,22 @@ def fitted_weights(
         part = F.coalesce(F.try_divide(F.col(f"_{axis}") * F.col("_most"), F.sum("_most").over(own)), F.lit(0.0))
         fitted = _scaled(fitted.withColumn("_part", part), "_part", every, size, kept)
         fitted = fitted.withColumn(f"_{axis}", F.sum(_given("_part", kept)).over(own)).drop("_part")
-    fitted = checkpointed(fitted).coalesce(1)
+        need = F.coalesce(F.try_divide(F.col(f"_{axis}"), F.sum("weight").over(own)), F.lit(1.0))
+        fitted = fitted.withColumns({f"_need_{axis}": need, f"_lift_{axis}": F.lit(1.0)})
+    fitted, gap = checkpointed(fitted).coalesce(1), None
     for _ in range(max_rounds):
         for _ in range(5):
             for axis in axes:
-                fitted = _scaled(fitted, "weight", Window.partitionBy(axis), F.col(f"_{axis}"), kept)
+                fitted = _scaled(fitted, "weight", Window.partitionBy(axis), F.col(f"_{axis}"), kept, axis)
         fitted = checkpointed(fitted).coalesce(1)
         given = _given("weight", kept)
         gaps = [F.abs(F.sum(given).over(Window.partitionBy(axis)) - F.col(f"_{axis}")) for axis in axes]
-        gap = fitted.select(F.array_max(F.array(*gaps)).alias("gap")).agg(F.max("gap")).first()[0]
-        if gap is None or gap <= tolerance:
+        last, gap = gap, fitted.select(F.array_max(F.array(*gaps)).alias("gap")).agg(F.max("gap")).first()[0]
+        if gap is None or gap <= tolerance or (last is not None and abs(last - gap) <= tolerance / 100):
             break
-    return fitted.withColumn("weight", _given("weight", kept)).drop("_most", *[f"_{axis}" for axis in axes])
+    if gap is not None and gap > tolerance:
+        _log.warning("the targets of %s cannot all be met; shares in the mix are off by up to %.4f", ", ".join(axes), gap)
+    return fitted.withColumn("weight", _given("weight", kept)).select(*cells.columns, "weight")
 
 
 def _given(column: str, kept: float | None) -> Column:
@@ -91,12 +106,15 @@ def _given(column: str, kept: float | None) -> Column:
     return F.least(column, "_most") if kept else F.col(column)
 
 
-def _scaled(cells: DataFrame, column: str, over: WindowSpec, wanted: Column, kept: float | None) -> DataFrame:
+def _scaled(
+    cells: DataFrame, column: str, over: WindowSpec, wanted: Column, kept: float | None, axis: str | None = None
+) -> DataFrame:
     """``cells`` with ``column`` multiplied by one factor in each window, so that what they give sums to ``wanted``.
 
     What cells give is a concave function of the factor, the least of the
     lines that take the fullest cells as whole and the others as free.  The
     factor sought is therefore the largest that any of these lines asks for.
+    With ``axis``, the product of all factors so far stays within its bounds.
     """
     if kept:
         free = over.orderBy(F.try_divide(column, "_most")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -105,7 +123,13 @@ def _scaled(cells: DataFrame, column: str, over: WindowSpec, wanted: Column, kep
         cells = cells.withColumn("_factor", F.max("_factor").over(over))
     else:
         cells = cells.withColumn("_factor", F.try_divide(wanted, F.sum(column).over(over)))
-    return cells.withColumn(column, F.col(column) * F.coalesce("_factor", F.lit(1.0))).drop("_factor")
+    cells = cells.withColumn("_factor", F.coalesce("_factor", F.lit(1.0)))
+    if axis:
+        need, lift, one = F.col(f"_need_{axis}"), F.col(f"_lift_{axis}"), F.lit(1.0)
+        lowest, highest = F.least(one, need) / F.lit(SLACK), F.greatest(one, need) * F.lit(SLACK)
+        cells = cells.withColumn("_new", F.greatest(lowest, F.least(highest, lift * F.col("_factor"))))
+        cells = cells.withColumns({"_factor": F.col("_new") / lift, f"_lift_{axis}": F.col("_new")}).drop("_new")
+    return cells.withColumn(column, F.col(column) * F.col("_factor")).drop("_factor")
 
 
 def sampling_probabilities(

@@ -164,6 +164,15 @@ def test_a_rare_language_does_not_shrink_the_sample(spark):
     assert by_lang["fr"] == pytest.approx(1) and by_lang["en"] < by_lang["de"] < 1
 
 
+def test_contradicting_targets_empty_no_cell(spark, caplog):
+    cells = [(f"s{i}", "en", "prose", 1000) for i in range(5)] + [("s5", "en", "prose", 100), ("s5", "fr", "prose", 900)]
+    cells = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long")
+    found = mixing.fitted_weights(cells, kept=0.7).toPandas()
+    share = found["weight"] * 0.7 * found["tokens"].sum() / found["tokens"]
+    assert share.min() > 0.1 and share.max() <= 1 + 1e-9
+    assert "cannot all be met" in caplog.text
+
+
 def test_mixing_keeps_columns_and_odd_rows(spark):
     docs = docs_of(spark, ODD).withColumns({"source": F.lit(None).cast("string"), "lang": F.lit("en"), "weight": F.lit(1)})
     assert mixing.sampling_probabilities(docs).count() == len(ODD)
