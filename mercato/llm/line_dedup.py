@@ -1,6 +1,8 @@
-"""Removing passages that repeat across a corpus, by overlapping three-line windows.
+"""Removing passages that repeat across a corpus, by overlapping windows of lines.
 
-Each run of three consecutive non-blank lines is one window.  Windows that
+Each run of three consecutive non-blank lines is one window, and so is each
+line or pair of lines with over 50 words, since a long passage may stand on a
+line of its own between others that differ.  Windows that
 occur more than once anywhere keep their first occurrence; the lines of all
 later ones are removed, so a longer passage goes as the union of its windows.
 The first appearance of every line in the corpus always stays.
@@ -15,6 +17,9 @@ from mercato.session import checkpointed
 from mercato.sources.tables import table_path
 
 WINDOW = 3
+#: Fewer lines than a window count as one when they hold more words than this.
+LONG = 50
+WORD = r"[^ \t-\r]+"
 _ALL = 2**30
 
 
@@ -26,16 +31,25 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     numbered = F.transform(
         F.split(F.col(text_col), "\n", -1),
-        lambda line, i: F.struct(i.alias("i"), F.btrim(line, F.lit(" \t\r")).alias("line")),
+        lambda line, i: F.struct(
+            i.alias("i"), F.btrim(line, F.lit(" \t\r")).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words")
+        ),
     )
-    filled = F.filter(numbered, lambda x: x["line"] != "")
+    filled = F.col("_filled")
     # One entry for each line with the lines after it; entries near the end lack some.
     runs = F.arrays_zip(*[F.slice(filled, k + 1, _ALL).alias(f"l{k}") for k in range(window)])
-    complete = F.filter(runs, lambda run, i: (i == 0) | run[f"l{window - 1}"].isNotNull())
-    windows = docs.where(F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("_id"),
-        F.xxhash64(F.col(id_col), F.col(text_col)).alias("_key"),
-        F.inline(F.transform(complete, lambda run: _hashed([run[f"l{k}"] for k in range(window)]))),
+    complete = F.filter(F.col("_runs"), lambda run, i: (i == 0) | run[f"l{window - 1}"].isNotNull())
+    hashed = [F.transform(complete, lambda run: _hashed([run[f"l{k}"] for k in range(window)]))]
+    hashed += [_long_runs(F.col("_runs"), size) for size in range(1, window)]
+    windows = (
+        docs.where(F.col(text_col).isNotNull())
+        .select(
+            F.col(id_col).alias("_id"),
+            F.xxhash64(F.col(id_col), F.col(text_col)).alias("_key"),
+            F.filter(numbered, lambda x: x["line"] != "").alias("_filled"),
+        )
+        .select("_id", "_key", runs.alias("_runs"))
+        .select("_id", "_key", F.inline(F.concat(*hashed)))
     )
     stored = checkpointed(windows)
     first = F.min(F.struct("_id", "_key", "at"))
@@ -48,6 +62,18 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return later.groupBy("_key").agg(F.collect_set("line").alias("_drop"))
 
 
+def _long_runs(runs: Column, size: int) -> Column:
+    """Windows of ``size`` lines with many words, but for a text of only these lines, which is a window anyway."""
+
+    def is_long(run: Column, i: Column) -> Column:
+        words = run["l0"]["words"]
+        for k in range(1, size):
+            words = words + run[f"l{k}"]["words"]
+        return (words > LONG) & ((i > 0) | run[f"l{size}"].isNotNull())
+
+    return F.transform(F.filter(runs, is_long), lambda run: _hashed([run[f"l{k}"] for k in range(size)]))
+
+
 def _hashed(lines: list[Column]) -> Column:
     texts = [x["line"] for x in lines]
     return F.struct(

@@ -118,6 +118,13 @@ def test_repeated_passages_go_and_first_lines_stay(spark):
     assert texts == {1: rows[0][1], 2: "x\ny", 3: "", 4: "a", 5: "b\nq\nd", 6: None, 7: ""}
 
 
+def test_long_passages_on_one_or_two_lines_go(spark):
+    long, half, short = (" ".join(f"{w}{i}" for i in range(n)) for w, n in (("a", 60), ("b", 30), ("c", 20)))
+    rows = [(i, f"x{i}\n{long}\ny{i}\n{half}\n\n {half}\nz{i}\n{short}\nw{i}") for i in range(3)] + [(3, long)]
+    texts = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs_of(spark, rows)).collect()}
+    assert texts == {0: rows[0][1], 3: ""} | {i: f"x{i}\ny{i}\n\nz{i}\n{short}\nw{i}" for i in (1, 2)}
+
+
 def test_reordered_items_are_found(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     turned = "So: seven eight nine ten eleven twelve, then ONE two three four five six!"
