@@ -161,8 +161,8 @@ class ToxicTagger:
 def fit_tagger(sample: Iterable[tuple[str | None, int]], rounds: int = 60, max_chains: int = 5_000) -> ToxicTagger:
     """Fit on (text, toxic) pairs, which must fit in memory.
 
-    Training chains are the sentences with a marking feature, at most
-    ``max_chains`` of them, and as many plain ones.
+    Training chains are the sentences, long ones in pieces, with a marking
+    feature, at most ``max_chains`` of them, and as many plain ones.
     """
     sample = [(t or "", y) for t, y in sample]
     docs = np.bincount([y for _, y in sample], minlength=2)
@@ -182,13 +182,15 @@ def fit_tagger(sample: Iterable[tuple[str | None, int]], rounds: int = 60, max_c
     marked, plain = [], []
     for text, y in sample:
         for sentence in SENTENCE.findall(text):
-            words = [w.lower() for w in WORD.findall(sentence)[:MAX_CHAIN]]
-            for w in words:
-                if w not in own_marks:
-                    own_marks[w] = [index[f] for f in features(w) if f in index]
-            target = marked if any(own_marks[w] for w in words) else plain
-            if words and len(target) < max_chains:
-                target.append((words, y))
+            every = [w.lower() for w in WORD.findall(sentence)]
+            for at in range(0, len(every), MAX_CHAIN):
+                words = every[at : at + MAX_CHAIN]
+                for w in words:
+                    if w not in own_marks:
+                        own_marks[w] = [index[f] for f in features(w) if f in index]
+                target = marked if any(own_marks[w] for w in words) else plain
+                if len(target) < max_chains:
+                    target.append((words, y))
     chains = marked + plain[: len(marked)]
     _, mask = _padded([[0.0] * len(words) for words, _ in chains])
     rows, columns, which = (

@@ -222,6 +222,12 @@ def test_tagger_finds_inflected_words():
     assert low < 0.3 < high
 
 
+def test_tagger_learns_from_the_end_of_long_sentences():
+    calm = " ".join(f"word{i}" for i in range(40))
+    tagger = toxicity.fit_tagger([(f"{calm} grobnik {i}", 1) for i in range(60)] + [(f"{calm} {i}", 0) for i in range(60)])
+    assert tagger.weights["grobnik"] > 0
+
+
 def test_backoff_equals_a_recursive_version_and_sums_to_one():
     texts = ["abra cadabra abra", "bar cab", "é abra"] * 3
     seen = Counter(int(g) for t in texts for piece in katz.gram_keys(t) for g in piece)
