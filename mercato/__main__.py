@@ -2,6 +2,8 @@
 
 Commands:
   load      write typed tables and a quarantine, print the load summary
+  extracts  check the CSV extracts <tables>/<table>.csv value by value, write typed tables and
+            rejected rows, print the fields, misfits and loaded rows of every column
   audit     run the eight data-quality audits, write them, print the summary
   publish   write the thirteen business reports, print their row counts
   report    print one report by name, e.g. ``report monthly_revenue_growth``
@@ -29,6 +31,7 @@ from mercato.plans import (
     reviews,
     sellers,
 )
+from mercato.sources import extracts
 
 REPORT_MODULES = (revenue, customers, products, delivery, payments, reviews, sellers, geo, approximate)
 
@@ -47,7 +50,7 @@ def reports() -> dict:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m mercato", description=__doc__.splitlines()[0])
-    parser.add_argument("command", choices=["load", "audit", "publish", "report", "list", "stream"])
+    parser.add_argument("command", choices=["load", "extracts", "audit", "publish", "report", "list", "stream"])
     parser.add_argument("name", nargs="?", help="report name for the report command")
     parser.add_argument("--tables", help="folder holding <table>.parquet (or <table>.csv with --csv) per table")
     parser.add_argument("--csv", action="store_true", help="read headered CSV extracts instead of Parquet")
@@ -69,6 +72,9 @@ def main(argv: list[str] | None = None) -> int:
     from mercato.sources.tables import Tables
 
     spark = build_session()
+    if args.command == "extracts":
+        extracts.load_csv_extracts(spark, args.tables, args.out).show(100, truncate=False)
+        return 0
     tables = Tables.read_csv(spark, args.tables) if args.csv else Tables.read(spark, args.tables)
     if args.command == "load":
         result = jobs.load_marketplace_tables(tables, out=args.out)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.schema import VALID_SCORES
 
@@ -101,3 +102,22 @@ def haversine_km(lat1: ColumnLike, lon1: ColumnLike, lat2: ColumnLike, lon2: Col
 def mean_double(num: ColumnLike, den: ColumnLike) -> Column:
     """Unrounded ``num / den`` as a double; null when ``den`` is 0 or null."""
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))
+
+
+def fits_type(text: ColumnLike, dtype: T.DataType) -> Column:
+    """Whether a text is a value of ``dtype`` as it stands; null for a null text.
+
+    Nothing may have to be rounded, cut, trimmed or guessed: whole numbers have
+    digits only, decimals no more places than declared (zeros aside), and times
+    a date and a time of day.
+    """
+    if isinstance(dtype, T.DecimalType):
+        form = rf"[+-]?\d+(\.\d{{1,{dtype.scale}}}0*)?" if dtype.scale else r"[+-]?\d+(\.0+)?"
+    elif isinstance(dtype, T.IntegralType):
+        form = r"[+-]?\d+"
+    elif isinstance(dtype, T.TimestampNTZType):
+        form = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?"
+    else:
+        raise TypeError(f"no text form is declared for {dtype.simpleString()}")
+    fits = col(text).rlike(rf"\A{form}\z") & col(text).try_cast(dtype).isNotNull()
+    return F.when(col(text).isNotNull(), fits)

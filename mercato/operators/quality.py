@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.expressions import is_valid_score, item_value
+from mercato.functions.expressions import fits_type, is_valid_score, item_value
 from mercato.schema import FOREIGN_KEYS, NOT_NULL, PRIMARY_KEYS, SCHEMAS, SOFT_REFERENCES, TEXT_LIMITS
 from mercato.sources.tables import Tables, on_tables
 
@@ -335,16 +335,13 @@ def raw_strings(df: DataFrame) -> DataFrame:
 def audit_raw_values(raw: DataFrame, table: str) -> DataFrame:
     """On an all-text extract of ``table``: per typed column, values that do not fit the declared type.
 
-    A violation is a non-null text that does not convert to the column's
-    declared type: a number too large for its decimal, a non-number in an
-    integer column, or a timestamp Spark cannot read.  Blank text counts as
-    a violation too, since it is not a value of the type.  One aggregate
-    over the extract.
+    A violation is a non-null text that is not a value of the column's
+    declared type (see :func:`~mercato.functions.expressions.fits_type`): a
+    number too large for its decimal, a non-number in an integer column, a date
+    that does not exist, or blank text.  One aggregate over the extract.
     """
     typed = [f for f in SCHEMAS[table] if f.dataType.simpleString() != "string"]
-    counts = {
-        f.name: F.count_if(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()) for f in typed
-    }
+    counts = {f.name: F.count_if(~fits_type(f.name, f.dataType)) for f in typed}
     types = {f.name: f.dataType.simpleString() for f in typed}
     return _column_counts(raw, table, counts).select(
         "table_name",
