@@ -20,9 +20,13 @@ import sys
 
 from mercato.operators import quality
 from mercato.plans import (
+    addresses,
     approximate,
+    baskets,
     customers,
+    daily,
     delivery,
+    forecast,
     geo,
     jobs,
     payments,
@@ -33,7 +37,9 @@ from mercato.plans import (
 )
 from mercato.sources import extracts
 
-REPORT_MODULES = (revenue, customers, products, delivery, payments, reviews, sellers, geo, approximate)
+REPORT_MODULES = (
+    revenue, customers, products, baskets, forecast, delivery, daily, payments, reviews, sellers, geo, addresses, approximate
+)
 
 
 def reports() -> dict:

@@ -12,10 +12,10 @@ def fill_gaps(periods: DataFrame, period: str, step: str = "1 day") -> DataFrame
     ``periods`` has one row per period (a date column), so the window that looks
     for the next one sees no more rows than the calendar has periods.
     """
-    following = F.lead(period).over(Window.orderBy(period))
     interval = F.expr(f"interval {step}")
-    until = F.coalesce((following - interval).cast("date"), F.col(period))
-    spread = periods.withColumn("_own", F.col(period)).withColumn(period, F.explode(F.sequence(period, until, interval)))
+    spread = periods.withColumns({"_own": F.col(period), "_next": F.lead(period).over(Window.orderBy(period))})
+    until = F.coalesce((F.col("_next") - interval).cast("date"), F.col("_own"))
+    spread = spread.withColumn(period, F.explode(F.sequence("_own", until, interval)))
     given = F.col("_own") == F.col(period)
     numbers = {name for name, dtype in periods.dtypes if dtype in ("bigint", "int", "double")}
 

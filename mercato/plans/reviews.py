@@ -8,7 +8,7 @@ characters) is left out of numeric work instead of failing a cast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.expressions import (
@@ -327,3 +327,36 @@ SELECT delivery_band, reviews, orders, {sql_ratio("s", "reviews")} AS avg_score,
        {sql_ratio("low", "reviews", 100)} AS low_score_pct
 FROM g
 """
+
+
+def words_of(text: str) -> Column:
+    """The words of a text column in lower case: runs of letters and their accents, in any script."""
+    words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(r"\p{L}[\p{L}\p{M}]*"), 0)
+    return F.transform(words, F.lower)
+
+
+@on_tables
+def low_review_words(t: Tables) -> DataFrame:
+    """Per word of titles and messages: reviews that use it, and how many of them have a score of 1 or 2.
+
+    A review counts once for a word, however often it says it.
+    """
+    words = F.array_distinct(F.concat(words_of("review_cmt_title"), words_of("review_cmt_msg")))
+    said = valid_reviews(t).select(F.explode(words).alias("word"), "score")
+    counted = said.groupBy("word").agg(
+        F.count("*").alias("reviews"), F.count_if(F.col("score") <= 2).alias("low_reviews")
+    )
+    return counted.withColumn("low_pct", ratio("low_reviews", "reviews", factor=100))
+
+
+LOW_REVIEW_WORDS_SQL = f"""
+WITH w AS (
+  SELECT review_score, unnest(list_distinct(list_transform(
+    regexp_extract_all(coalesce(review_cmt_title, '') || ' ' || coalesce(review_cmt_msg, ''), '\\p{{L}}[\\p{{L}}\\p{{M}}]*'),
+    lambda x: lower(x)))) AS word
+  FROM order_review WHERE {sql_valid_score("review_score")}
+)
+SELECT word, count(*) AS reviews, count(*) FILTER (WHERE review_score IN ('1', '2')) AS low_reviews,
+       {sql_ratio("count(*) FILTER (WHERE review_score IN ('1', '2'))", "count(*)", 100)} AS low_pct
+FROM w GROUP BY 1
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mercato.functions.expressions import item_value, ratio
 from mercato.functions.sql import sql_month_start, sql_ratio, sql_valid_score
 from mercato.operators import transforms as tf
+from mercato.operators.calendar import fill_gaps
 from mercato.plans.reviews import valid_reviews
 from mercato.sources.tables import Tables, on_tables
 
@@ -149,3 +150,50 @@ SELECT s.seller_id, s.order_month, s.orders, s.items, s.item_revenue,
        {sql_ratio("s.item_revenue", "m.month_revenue", 100)} AS revenue_share_pct
 FROM s JOIN m USING (order_month)
 """
+
+
+@on_tables
+def seller_activity_by_month(t: Tables) -> DataFrame:
+    """Sellers active, new, retained, returning and lost per purchase month of delivered orders.
+
+    Retained sellers also sold in the month just before, returning ones only
+    earlier; lost ones sold in the month just before but not in this one.  A
+    seller has one row a month before anything is keyed by seller.
+    """
+    sold = tf.delivered_items(t, "order_purchase_ts").where(
+        F.col("seller_id").isNotNull() & F.col("order_purchase_ts").isNotNull()
+    )
+    month = F.trunc(F.col("order_purchase_ts").cast("date"), "month").alias("sales_month")
+    last = F.lag("sales_month").over(Window.partitionBy("seller_id").orderBy("sales_month"))
+    active = sold.select("seller_id", month).distinct().withColumn("_last", last)
+    just_before = F.col("_last") == F.add_months("sales_month", -1)
+    monthly = active.groupBy("sales_month").agg(
+        F.count("*").alias("active_sellers"),
+        F.count_if(F.col("_last").isNull()).alias("new_sellers"),
+        F.count_if(just_before).alias("retained_sellers"),
+        F.count_if(~just_before).alias("returning_sellers"),
+    )
+    before = F.lag("active_sellers", 1, 0).over(Window.orderBy("sales_month"))
+    filled = fill_gaps(monthly, "sales_month", "1 month")
+    return filled.withColumn("lost_sellers", before - F.col("retained_sellers"))
+
+
+SELLER_ACTIVITY_BY_MONTH_SQL = """
+WITH a AS (
+  SELECT DISTINCT i.seller_id, CAST(date_trunc('month', o.order_purchase_ts) AS DATE) AS m
+  FROM order_item i JOIN purchase_orders o ON o.order_id = i.order_id
+  WHERE o.order_sts = 'delivered' AND o.order_purchase_ts IS NOT NULL AND i.seller_id IS NOT NULL
+),
+months AS (SELECT CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS m FROM a),
+k AS (
+  SELECT m, seller_id, EXISTS (SELECT 1 FROM a x WHERE x.seller_id = a.seller_id AND x.m < a.m) AS before,
+         EXISTS (SELECT 1 FROM a x WHERE x.seller_id = a.seller_id AND x.m = a.m - INTERVAL 1 MONTH) AS just_before
+  FROM a
+)
+SELECT months.m AS sales_month, count(k.m) AS active_sellers, count(*) FILTER (WHERE NOT before) AS new_sellers,
+       count(*) FILTER (WHERE just_before) AS retained_sellers,
+       count(*) FILTER (WHERE before AND NOT just_before) AS returning_sellers,
+       (SELECT count(*) FROM a x WHERE x.m = months.m - INTERVAL 1 MONTH AND NOT EXISTS
+         (SELECT 1 FROM a y WHERE y.seller_id = x.seller_id AND y.m = months.m)) AS lost_sellers
+FROM months LEFT JOIN k ON k.m = months.m GROUP BY 1
+"""

@@ -34,7 +34,7 @@ CSV_FORM = {
     "ignoreTrailingWhiteSpace": False,
 }
 #: Stands for a quoted empty field while Spark parses; Unicode bars this character from text.
-EMPTY = "\ufdd0"
+EMPTY = chr(0xFDD0)
 MALFORMED = "_malformed"
 
 

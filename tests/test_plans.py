@@ -7,7 +7,7 @@ import re
 import pytest
 
 from mercato.operators import quality
-from mercato.plans import approximate, customers, delivery, geo, payments, products, revenue, reviews, sellers
+from mercato.plans import approximate, customers, daily, delivery, geo, payments, products, revenue, reviews, sellers
 from mercato.sources.tables import Tables
 
 REPORTS = [
@@ -32,14 +32,15 @@ REPORTS = [
     approximate.approx_category_price_quantiles, approximate.approx_top_sellers,
     products.rank_products, products.revenue_concentration, products.revenue_pareto_curve,
     customers.rfm_segments, customers.customer_order_gaps,
+    daily.open_orders_by_day, daily.unusual_sales_days, sellers.seller_activity_by_month, reviews.low_review_words,
 ]
 
 # Reports whose unpartitioned window runs over an already aggregated, bounded input
-# (months, payment methods, New/Repeat, basket sizes, order statuses).
+# (days, months, payment methods, New/Repeat, basket sizes, order statuses).
 BOUNDED_WINDOWS = {
     "monthly_revenue_growth", "cumulative_monthly_revenue", "payment_method_breakdown",
     "installment_analysis", "revenue_share_by_customer_type", "basket_size_distribution",
-    "order_status_summary",
+    "order_status_summary", "open_orders_by_day", "unusual_sales_days", "seller_activity_by_month",
     # global row numbers: offsets come from a window over one row per range partition
     "rank_products", "revenue_concentration", "revenue_pareto_curve", "rfm_segments",
 }

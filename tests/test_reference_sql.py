@@ -6,7 +6,19 @@ import pytest
 
 from compare import assert_same, duck
 from mercato.operators import quality
-from mercato.plans import customers, delivery, geo, payments, products, revenue, reviews, sellers
+from mercato.plans import (
+    addresses,
+    baskets,
+    customers,
+    daily,
+    delivery,
+    geo,
+    payments,
+    products,
+    revenue,
+    reviews,
+    sellers,
+)
 
 CASES = [
     (revenue.order_revenue, revenue.ORDER_REVENUE_SQL),
@@ -55,6 +67,14 @@ CASES = [
     (sellers.seller_monthly_revenue, sellers.SELLER_MONTHLY_REVENUE_SQL),
     (reviews.category_review_scores, reviews.CATEGORY_REVIEW_SCORES_SQL),
     (reviews.review_score_by_delivery_time, reviews.REVIEW_SCORE_BY_DELIVERY_TIME_SQL),
+    (sellers.seller_activity_by_month, sellers.SELLER_ACTIVITY_BY_MONTH_SQL),
+    (reviews.low_review_words, reviews.LOW_REVIEW_WORDS_SQL),
+    (daily.open_orders_by_day, daily.OPEN_ORDERS_BY_DAY_SQL),
+    (daily.unusual_sales_days, daily.UNUSUAL_SALES_DAYS_SQL),
+    (baskets.product_pair_counts, baskets.PRODUCT_PAIR_COUNTS_SQL),
+    (baskets.product_pair_support, baskets.PRODUCT_PAIR_SUPPORT_SQL),
+    (addresses.customer_address_history, addresses.CUSTOMER_ADDRESS_HISTORY_SQL),
+    (addresses.location_dimension, addresses.LOCATION_DIMENSION_SQL),
     (geo.zip_centroids, geo.ZIP_CENTROIDS_SQL),
     (geo.seller_customer_distance, geo.SELLER_CUSTOMER_DISTANCE_SQL),
     (quality.audit_not_null, quality.AUDIT_NOT_NULL_SQL),
