@@ -65,29 +65,25 @@ def orders_with_customer(orders: DataFrame, customers: DataFrame, *extra: str) -
     return orders.join(people, "cust_id", "inner")
 
 
-def first_orders(orders: DataFrame, person: str = "cust_unique_id") -> DataFrame:
-    """Each person's first order: earliest purchase time, nulls last, ties by order_id."""
-    key = F.struct(
-        F.col("order_purchase_ts").isNull().alias("ts_missing"),
-        F.col("order_purchase_ts").alias("ts"),
-        F.col("order_id").alias("order_id"),
-    )
-    return orders.groupBy(person).agg(F.min(key).getField("order_id").alias("first_order_id"))
+def person_month_counts(orders: DataFrame, person: str = "cust_unique_id") -> DataFrame:
+    """One row per (order_month, person) with ``new_orders`` (0 or 1) and ``repeat_orders``.
 
-
-def tag_new_repeat(orders: DataFrame, person: str = "cust_unique_id") -> DataFrame:
-    """Add ``cust_type``: 'New' for a person's first order, 'Repeat' for every later one."""
-    firsts = first_orders(orders, person).select(
-        F.col("first_order_id").alias("order_id"), F.lit(True).alias("is_first")
+    Like :func:`person_months`, for reports that need no revenue.  Which of two
+    orders in the same second came first doesn't matter to counts, so the
+    earliest time is enough, and Spark finds it without sorting the orders.
+    """
+    months = with_order_month(orders).groupBy("order_month", person).agg(
+        F.count("*").alias("_n"), F.min("order_purchase_ts").alias("_first")
     )
-    return (
-        orders.join(firsts, "order_id", "left")
-        .withColumn("cust_type", F.when(F.col("is_first"), "New").otherwise("Repeat"))
-        .drop("is_first")
+    # A missing purchase time is the latest of all: it comes first only where a person has no other.
+    first = F.min("_first").over(Window.partitionBy(person))
+    is_first = F.col("_first").eqNullSafe(first).cast("int")
+    return months.withColumn("new_orders", is_first).select(
+        "order_month", person, "new_orders", (F.col("_n") - F.col("new_orders")).alias("repeat_orders")
     )
 
 
-def person_months(orders: DataFrame, revenue: str | None = None, person: str = "cust_unique_id") -> DataFrame:
+def person_months(orders: DataFrame, revenue: str, person: str = "cust_unique_id") -> DataFrame:
     """One row per (order_month, person) saying how many of the person's orders are New and Repeat.
 
     A person's first order (earliest purchase time, nulls last, ties by
@@ -98,16 +94,16 @@ def person_months(orders: DataFrame, revenue: str | None = None, person: str = "
     row per month for any person, however many orders they place, so a
     heavy buyer cannot skew it.
 
-    Columns: order_month, person, new_orders (0 or 1), repeat_orders and,
-    when ``revenue`` names a column, new_revenue and repeat_revenue (sums
-    over non-null revenues; null when there is none).
+    Columns: order_month, person, new_orders (0 or 1), repeat_orders,
+    new_revenue and repeat_revenue (sums over the column ``revenue``; null when
+    there is none).
     """
     key = F.struct(
         F.col("order_purchase_ts").isNull().alias("ts_missing"),
         F.col("order_purchase_ts").alias("ts"),
         F.col("order_id").alias("order_id"),
     )
-    value = F.col(revenue) if revenue else F.lit(None).cast("decimal(20,2)")
+    value = F.col(revenue)
     months = with_order_month(orders).groupBy("order_month", person).agg(
         F.count("*").alias("_n"),
         F.sum(value).alias("_sum"),
@@ -118,7 +114,7 @@ def person_months(orders: DataFrame, revenue: str | None = None, person: str = "
     is_first = F.col("_first.k") == F.col("_person_first")
     first_value = F.when(is_first, F.col("_first.v"))
     repeat_valued = F.col("_valued") - F.when(first_value.isNotNull(), 1).otherwise(0)
-    out = joined.select(
+    return joined.select(
         "order_month",
         person,
         is_first.cast("int").alias("new_orders"),
@@ -126,7 +122,6 @@ def person_months(orders: DataFrame, revenue: str | None = None, person: str = "
         first_value.alias("new_revenue"),
         F.when(repeat_valued > 0, F.col("_sum") - F.coalesce(first_value, F.lit(0))).alias("repeat_revenue"),
     )
-    return out if revenue else out.drop("new_revenue", "repeat_revenue")
 
 
 def with_order_month(df: DataFrame, ts: str = "order_purchase_ts") -> DataFrame:

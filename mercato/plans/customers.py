@@ -101,7 +101,7 @@ def repeat_purchase_rate(t: Tables) -> DataFrame:
     so the three distinct counts are plain counts over it; a person with
     both tags in a month counts once in the denominator.
     """
-    months = tf.person_months(_delivered_orders_of_people(t))
+    months = tf.person_month_counts(_delivered_orders_of_people(t))
     return (
         months.groupBy("order_month")
         .agg(

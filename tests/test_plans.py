@@ -73,6 +73,10 @@ def test_filters_and_columns_reach_the_scan(t):
     assert scans and all("order_dlvrd_cust_ts" not in line for line in scans)
 
 
+def test_repeat_rate_finds_first_orders_without_sorting_orders(t):
+    assert "SortAggregate" not in plan(customers.repeat_purchase_rate(t))
+
+
 def test_window_detector_sees_the_monthly_window(t):
     assert UNPARTITIONED.search(plan(revenue.monthly_revenue_growth(t)))
     assert not UNPARTITIONED.search(plan(products.top_products_per_category(t)))
