@@ -53,7 +53,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     stored = checkpointed(windows)
     first = F.min(F.struct("_id", "_key", "at"))
-    repeated = stored.groupBy("hash", "check").agg(F.count("*").alias("n"), first.alias("first")).where("n > 1")
+    # Written first, so that the join has two plain sides and Spark can split a passage that a third of all texts share.
+    repeated = checkpointed(
+        stored.groupBy("hash", "check").agg(F.count("*").alias("n"), first.alias("first")).where("n > 1")
+    )
     later = (
         stored.join(repeated, ["hash", "check"])
         .where(F.struct("_id", "_key", "at") > F.col("first"))

@@ -27,6 +27,8 @@ KEPT = 0.7
 #: How much further than for its own target a value may be lifted or lowered to make up for other axes.
 SLACK = 2.0
 AXES = ("source", "lang", "topic")
+#: Up to so many cells, about 10 MB, are sent to every task; more are joined by a shuffle.
+BROADCAST_CELLS = 100_000
 
 _log = logging.getLogger(__name__)
 
@@ -132,50 +134,69 @@ def _scaled(
     return cells.withColumn(column, F.col(column) * F.col("_factor")).drop("_factor")
 
 
+def _free_name(name: str, taken: Sequence[str]) -> str:
+    """``name``, with underscores before it for as long as a column begins with it."""
+    while any(c.lower().startswith(name) for c in taken):
+        name = f"_{name}"
+    return name
+
+
 def sampling_probabilities(
     docs: DataFrame,
     text_col: str = "text",
     targets: Mapping[str, DataFrame] | None = None,
     temperature: Mapping[str, float] = TEMPERATURE,
     kept: float = KEPT,
+    into: str = "mix",
 ) -> DataFrame:
-    """``docs`` with ``topic``, ``n_tokens`` and ``probability``; it has ``source`` and ``lang``.
+    """``docs`` with a struct ``into`` of source, lang, topic, ``n_tokens`` and ``probability``.
 
     The sample is expected to hold the share ``kept`` of all tokens, or all
-    that ``targets`` allow if that is less.
+    that ``targets`` allow if that is less.  Topics come from the column ``topic``
+    if there is one, else from the form of the texts.
 
-    Null sources and languages are values of their own.  Texts without words
-    have no tokens to weigh and get the probability of their cell, or 0 where
-    a whole cell has none.  Columns of these names are replaced.
+    Null sources, languages and topics are values of their own.  Texts without
+    words have no tokens to weigh and get the probability of their cell, or 0
+    where a whole cell has none.  Repeated rows count and fare alike, an empty
+    table gives an empty result, and all columns of ``docs`` come back unchanged.
     """
-    counted = docs.withColumns(
-        {"topic": F.coalesce(topic_of(F.col(text_col)), F.lit("prose")), "n_tokens": F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")}
-    )
-    cells = checkpointed(counted.groupBy(*AXES).agg(F.sum("n_tokens").alias("tokens")))
+    if into.lower() in (c.lower() for c in docs.columns):
+        raise ValueError(f"the documents already have a column {into}")
+    own_topic = "topic" in (c.lower() for c in docs.columns)
+    topic = F.col("topic") if own_topic else F.coalesce(topic_of(F.col(text_col)), F.lit("prose"))
+    tokens = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
+    counted = docs.withColumn(into, F.struct("source", "lang", topic.alias("topic"), tokens.alias("n_tokens")))
+    cells = checkpointed(counted.select(f"{into}.*").groupBy(*AXES).agg(F.sum("n_tokens").alias("tokens")))
     rates = fitted_weights(cells, targets=targets, temperature=temperature, kept=kept)
     most = F.col("tokens") / F.sum("tokens").over(Window.partitionBy()) / F.lit(kept)
-    rates = rates.withColumn("_p", F.when(F.col("tokens") > 0, F.least(F.lit(1.0), F.col("weight") / most)).otherwise(0.0))
-    rates = rates.select(*[F.col(a).alias(f"_{a}") for a in AXES], "_p")
-    same = [F.col(a).eqNullSafe(F.col(f"_{a}")) for a in AXES]
-    joined = counted.join(rates, same, "left").withColumn("probability", F.coalesce("_p", F.lit(0.0)))
-    return joined.drop("_p", *[f"_{a}" for a in AXES])
-
-
-def drawn(id_col: str, text_col: str, seed: int = 0) -> Column:
-    """Whether a document with ``probability`` is in the sample; the same for every run and for repeated rows."""
+    p = F.when(F.col("tokens") > 0, F.least(F.lit(1.0), F.col("weight") / most)).otherwise(0.0)
+    cell = _free_name("_cell", counted.columns)
+    rates = rates.select(F.struct(*AXES, p.alias("p")).alias(cell))
+    # The cells have just been fitted in one task; up to this many they also travel to all, and no text is shuffled.
+    if cells.count() <= BROADCAST_CELLS:
+        rates = F.broadcast(rates)
+    same = [F.col(f"{into}.{a}").eqNullSafe(F.col(f"{cell}.{a}")) for a in AXES]
+    probability = F.coalesce(F.col(f"{cell}.p"), F.lit(0.0))
+    return counted.join(rates, same, "left").withColumn(into, F.col(into).withField("probability", probability)).drop(cell)
+
+
+def drawn(id_col: str, text_col: str, probability: str, seed: int = 0) -> Column:
+    """Whether a document with this probability is in the sample; the same for every run and for repeated rows."""
     place = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.when(F.col(id_col).isNull(), F.col(text_col))), F.lit(2**40))
-    return place < F.col("probability") * F.lit(float(2**40))
+    return place < F.col(probability) * F.lit(float(2**40))
 
 
 def sample_to_targets(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", targets: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
-    """The rows of ``docs`` that are drawn, with their own columns."""
-    return sampling_probabilities(docs, text_col, targets).where(drawn(id_col, text_col)).select(*docs.columns)
+    """The rows of ``docs`` that are drawn, with their own columns; odd rows fare as in :func:`sampling_probabilities`."""
+    mix = _free_name("mix", docs.columns)
+    weighed = sampling_probabilities(docs, text_col, targets, into=mix)
+    return weighed.where(drawn(id_col, text_col, f"{mix}.probability")).drop(mix)
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's cell, tokens and sampling probability, and whether it is in the mix."""
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text", "source", "lang")
     weighed = sampling_probabilities(docs)
-    return weighed.select("doc_id", *AXES, "n_tokens", "probability", drawn("doc_id", "text").alias("sampled"))
+    return weighed.select("doc_id", "mix.*", drawn("doc_id", "text", "mix.probability").alias("sampled"))

@@ -58,20 +58,19 @@ CONTEXT = {
     "iban": r"(?i)iban|account|bank",
 }
 CONTEXT_CHARS = 40
+#: Matches whose positions are added up together; time grows with this and with the matches of a text.
+BLOCK = 128
+_PLACED = "array<struct<start:int,value:string,before:string>>"
 VOTES = ("format", "gazetteer", "context")
 
 
-def _matches(text: Column, kind: str) -> Column:
-    """Matches of a kind's pattern as (kind, start, value, before), by position."""
-    pattern = F.lit(PATTERNS[kind])
-    gaps, values = F.split(text, PATTERNS[kind], -1), F.regexp_extract_all(text, pattern, F.lit(0))
-    # Gaps and matches alternate, so their lengths add up to the positions.
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,value:string,before:string>>").alias("found"))
-    placed = F.aggregate(
-        F.arrays_zip(gaps.alias("gap"), values.alias("value")),
-        start,
+def _placed(pieces: Column, start: Column) -> Column:
+    """Matches in a run of (gap, value) pieces that begins at ``start``; copies its result for every piece."""
+    return F.aggregate(
+        pieces,
+        F.struct(start.alias("at"), F.array().cast(_PLACED).alias("found")),
         lambda done, x: F.struct(
-            (done["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["value"]), F.lit(0))).alias("at"),
+            (done["at"] + _length(x)).alias("at"),
             F.when(x["value"].isNull(), done["found"])
             .otherwise(
                 F.concat(
@@ -89,6 +88,33 @@ def _matches(text: Column, kind: str) -> Column:
         ),
         lambda done: done["found"],
     )
+
+
+def _length(piece: Column) -> Column:
+    return F.length(piece["gap"]) + F.coalesce(F.length(piece["value"]), F.lit(0))
+
+
+def _matches(text: Column, kind: str) -> Column:
+    """Matches of a kind's pattern as (kind, start, value, before), by position."""
+    pattern = F.lit(PATTERNS[kind])
+    gaps, values = F.split(text, PATTERNS[kind], -1), F.regexp_extract_all(text, pattern, F.lit(0))
+    # Gaps and matches alternate, so their lengths add up to the positions: within blocks of pieces first, whose
+    # starts then follow from the lengths of the blocks before.
+    def in_blocks(pieces: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / BLOCK).cast("int"))
+        return F.transform(numbers, lambda k: F.slice(pieces, k * BLOCK + 1, F.lit(BLOCK)))
+
+    # As the only element of an array, the pieces are found once and not again for each block.
+    blocks = F.transform(F.array(F.arrays_zip(gaps.alias("gap"), values.alias("value"))), in_blocks)[0]
+    placed = F.aggregate(
+        blocks,
+        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_PLACED}>").alias("found")),
+        lambda done, block: F.struct(
+            (done["at"] + F.aggregate(block, F.lit(0), lambda total, x: total + _length(x))).alias("at"),
+            F.concat(done["found"], F.array(_placed(block, done["at"]))).alias("found"),
+        ),
+        lambda done: F.flatten(done["found"]),
+    )
     some = F.regexp_like(text, pattern)
     if kind in NEEDED:
         some = F.contains(text, F.lit(NEEDED[kind])) & some

@@ -173,8 +173,11 @@ def judge_quality(
         )
     )
     share = trees * tree_rows / max(1, stats.count())
-    drawn = F.pmod(F.xxhash64(id_col, "n_words", "word_chars"), F.lit(2**40)) < F.lit(int(min(1.0, share) * 2**40))
-    rows = np.array(stats.where(drawn).select(*_ratios()).collect(), dtype=float).reshape(-1, len(RATIOS))
+    place = F.xxhash64(id_col, *COUNTS)
+    drawn = F.pmod(place, F.lit(2**40)) < F.lit(int(min(1.0, share) * 2**40))
+    # In the order of their hashes, so that the trees don't depend on how the rows are stored.
+    found = sorted(tuple(r) for r in stats.where(drawn).select(place, *_ratios()).collect())
+    rows = np.array([r[1:] for r in found], dtype=float).reshape(-1, len(RATIOS))
     if not len(rows):
         return stats.select("*", F.lit(0.0).alias("score"), (~F.col("base_failed")).alias("kept"))
     forest = IsolationForest.fit(rows, trees=max(1, min(trees, len(rows) // 16)))

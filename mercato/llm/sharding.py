@@ -26,7 +26,7 @@ from mercato.sources.tables import table_path
 
 SLOTS = 4096
 CELLS_PER_SLOT = 8
-MAP_SCHEMA = "version int, slot int, shard int"
+MAP_SCHEMA = "slot int, shard int"
 
 
 def text_size(text: Column) -> Column:
@@ -77,17 +77,38 @@ def rebalance(assigned: Mapping[int, int], loads: Mapping[int, int], shards: int
 
 
 def store_assignment(spark: SparkSession, path: str, version: int, assigned: Mapping[int, int]) -> None:
-    """Append one version of the slot-to-shard map; earlier versions are never rewritten."""
-    rows = [(version, slot, shard) for slot, shard in sorted(assigned.items())]
-    spark.createDataFrame(rows, MAP_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    """Write one version of the slot-to-shard map to a folder of its own.
+
+    Writing a version again, as a retried job does, replaces it; other versions stay as they are.
+    """
+    rows = sorted(assigned.items())
+    spark.createDataFrame(rows, MAP_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/version={version}")
 
 
 def read_assignment(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """One stored version of the map (the newest by default), with one row per slot."""
-    stored = spark.read.schema(MAP_SCHEMA).parquet(path)
     if version is None:
-        version = stored.agg(F.max("version")).first()[0]
-    return stored.where(F.col("version") == version).select("slot", "shard")
+        version = spark.read.parquet(path).agg(F.max("version")).first()[0]
+    stored = spark.read.schema(MAP_SCHEMA).parquet(f"{path}/version={version}")
+    if stored.groupBy("slot").count().where("count > 1").count():
+        raise ValueError(f"version {version} of the map under {path} has several shards for one slot")
+    return stored
+
+
+def edited_assignment(
+    spark: SparkSession, loads: Mapping[int, int], shards: int, map_path: str | None, version: int | None, slots: int
+) -> DataFrame:
+    """The stored map after an edit for these loads: version 1 of a new map, or the one after ``version``."""
+    path = map_path or f"{new_run_dir(spark, 'shards')}/slot_map"
+    if version is None:
+        assigned, version = first_assignment(shards, slots), 0
+        store_assignment(spark, path, version, assigned)
+    else:
+        assigned = {r["slot"]: r["shard"] for r in read_assignment(spark, path, version).collect()}
+    if len(assigned) != slots:
+        raise ValueError(f"version {version} of the map under {path} has {len(assigned)} slots, not {slots}")
+    store_assignment(spark, path, version + 1, rebalance(assigned, loads, shards))
+    return read_assignment(spark, path, version + 1)
 
 
 def place(rows: DataFrame, assignment: DataFrame, shard: str, position: str) -> DataFrame:
@@ -146,16 +167,32 @@ def shard_documents(
             F.xxhash64(F.lit(2), key, crc).alias("_order"),
         )
     )
-    path = map_path or f"{new_run_dir(spark, 'shards')}/slot_map"
-    if version is None:
-        assigned, version = first_assignment(shards, slots), 0
-        store_assignment(spark, path, version, assigned)
-    else:
-        assigned = {r["slot"]: r["shard"] for r in read_assignment(spark, path, version).collect()}
-    if len(assigned) != slots:
-        raise ValueError(f"version {version} of the map under {path} has {len(assigned)} slots, not {slots}")
-    store_assignment(spark, path, version + 1, rebalance(assigned, slot_loads(rows, size="size"), shards))
-    return place(rows, read_assignment(spark, path, version + 1), "shard", "slot")
+    assignment = edited_assignment(spark, slot_loads(rows, size="size"), shards, map_path, version, slots)
+    return place(rows, assignment, "shard", "slot")
+
+
+def with_shards(
+    docs: DataFrame,
+    shards: int,
+    key_col: str = "doc_id",
+    text_col: str = "text",
+    map_path: str | None = None,
+    version: int | None = None,
+    slots: int = SLOTS,
+) -> DataFrame:
+    """``docs`` with their ``shard``, for writing them by shard.
+
+    Shards are those of :func:`shard_documents`, and odd rows fare as there.
+    Texts stay where they are: only the loads of slots are added up, and the
+    map has one row per slot.  A column ``shard`` is replaced.
+    """
+    slot = virtual_slot(F.col(key_col), F.col(text_col), slots)
+    loads = slot_loads(docs.select(slot.alias("_slot"), text_size(F.col(text_col)).alias("_size")))
+    assignment = edited_assignment(docs.sparkSession, loads, shards, map_path, version, slots)
+    shard_of = F.broadcast(assignment.select(F.struct("slot", "shard").alias("_shard_of_slot")))
+    own = docs.drop("shard")
+    found = own.join(shard_of, slot == F.col("_shard_of_slot.slot"))
+    return found.select(*own.columns, F.col("_shard_of_slot.shard").alias("shard"))
 
 
 def documents_in_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:

@@ -171,7 +171,7 @@ def fit_tagger(sample: Iterable[tuple[str | None, int]], rounds: int = 60, max_c
         words = {w.lower() for w in WORD.findall(text)}
         counts[y].update({f for w in words for f in features(w)})
     marks = {
-        f: g for f, n in counts[1].items() if (g := evidence(n, counts[0][f], docs[1], docs[0])) >= MIN_EVIDENCE
+        f: g for f, n in sorted(counts[1].items()) if (g := evidence(n, counts[0][f], docs[1], docs[0])) >= MIN_EVIDENCE
     }
     tagger = ToxicTagger(dict.fromkeys(marks, 0.0))
     if not marks:
@@ -235,8 +235,9 @@ def tagger_from_labels(
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(id_col)).select(id_col, "toxic")
     share = min(1.0, sample_docs / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(2**40)) < F.lit(int(share * 2**40)))
-    rows = docs.select(id_col, text_col).join(drawn, id_col).select(text_col, "toxic").collect()
-    return fit_tagger([(r[0], r[1]) for r in rows])
+    rows = docs.select(id_col, text_col).join(drawn, id_col).select(F.xxhash64(text_col, id_col), text_col, "toxic").collect()
+    # In the order of their hashes, so that the tagger doesn't depend on how the rows are stored.
+    return fit_tagger([(text, toxic) for _, text, toxic in sorted(rows, key=lambda r: (r[0], r[1] or "", r[2]))])
 
 
 def score_toxicity(docs: DataFrame, tagger: ToxicTagger, text_col: str = "text") -> DataFrame:

@@ -165,7 +165,7 @@ def test_weights_reach_their_targets(spark):
 def test_a_rare_language_does_not_shrink_the_sample(spark):
     common = [(i, "word " * 100, f"s{i % 3}", "en" if i % 4 else "de") for i in range(3000)]
     docs = spark.createDataFrame([*common, (3000, "mot " * 100, "s0", "fr")], f"{DOCS}, source string, lang string")
-    found = mixing.sampling_probabilities(docs).toPandas()
+    found = mixing.sampling_probabilities(docs).select("mix.*").toPandas()
     assert found["probability"].mean() == pytest.approx(mixing.KEPT, abs=0.001)
     by_lang = found.groupby("lang")["probability"].mean()
     assert by_lang["fr"] == pytest.approx(1) and by_lang["en"] < by_lang["de"] < 1
@@ -186,6 +186,70 @@ def test_mixing_keeps_columns_and_odd_rows(spark):
     assert mixing.sample_to_targets(docs).columns == docs.columns
 
 
+def test_mixing_leaves_the_documents_columns_alone(spark):
+    mine = {"source": "a", "lang": "en", "topic": "sport", "n_tokens": "x", "probability": "y", "mix": "z", "_source": "q", "_cell": "r"}
+    docs = docs_of(spark, [(k, f"some words {k}") for k in range(40)]).withColumns({n: F.lit(v) for n, v in mine.items()})
+    kept = mixing.sample_to_targets(docs)
+    assert kept.columns == docs.columns
+    rows = kept.collect()
+    assert 10 < len(rows) < 40 and all({n: r[n] for n in mine} == mine for r in rows)
+    topics = mixing.sampling_probabilities(docs.drop("mix")).select("mix.topic").distinct().collect()
+    assert [r.topic for r in topics] == ["sport"]
+
+
+def test_mixing_shuffles_no_texts_and_also_works_beyond_the_broadcast(spark, monkeypatch):
+    docs = docs_of(spark, [(k, f"some words {k}") for k in range(200)])
+    docs = docs.withColumns({"source": F.concat(F.lit("s"), F.col("doc_id") % 7), "lang": F.lit("en")})
+    plain = mixing.sampling_probabilities(docs)
+    assert "BroadcastHashJoin" in plain._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(mixing, "BROADCAST_CELLS", 0)
+    spread = mixing.sampling_probabilities(docs)
+    key = ["doc_id"]
+    assert plain.orderBy(*key).collect() == spread.orderBy(*key).collect()
+
+
+def test_an_edit_of_the_shard_map_can_be_repeated(spark, tmp_path):
+    docs, path = docs_of(spark, [(k, "x" * (k % 50)) for k in range(500)]), str(tmp_path / "map")
+    sharding.shard_documents(docs, 3, map_path=path)
+    assert sharding.read_assignment(spark, path).count() == sharding.SLOTS
+    first = sharding.read_assignment(spark, path, 1).collect()
+    for _ in range(2):
+        placed = sharding.shard_documents(docs, 5, map_path=path, version=1)
+        assert placed.count() == 500 and placed.select("shard").distinct().count() == 5
+    assert sharding.read_assignment(spark, path, 1).collect() == first
+    assert sharding.read_assignment(spark, path).count() == sharding.SLOTS
+
+
+def test_texts_go_to_the_shards_of_their_documents(spark):
+    docs = docs_of(spark, [*ODD, *[(k, "y" * k) for k in range(100, 300)]]).withColumns({"size": F.lit("mine"), "shard": F.lit(99)})
+    texts = sharding.with_shards(docs, 4)
+    assert texts.columns == docs.columns and texts.count() == docs.count()
+    placed = sharding.shard_documents(docs, 4).select("doc_id", "shard")
+    key = ["doc_id", "shard"]
+    assert texts.select(*key).orderBy(*key).collect() == placed.orderBy(*key).collect()
+
+
+def test_positions_in_a_text_full_of_addresses(spark):
+    text = " ".join(f"user{k}@mail{k}.example" for k in range(3 * pii.BLOCK + 5))
+    found = pii.find_personal_data(docs_of(spark, [(1, text)])).first()["personal_data"]
+    assert [text[s["start"] : s["end"]] for s in found if s["kind"] == "email"] == text.split()
+
+
+def test_verdicts_do_not_depend_on_row_order(spark):
+    rng = random.Random(9)
+    words = ["sun", "moon", "river", "stone", "cloud", "#", "UP"]
+    texts = [" ".join(rng.choice(words[: 5 + (k % 10 == 0) * 2]) for _ in range(rng.randint(15, 60))) for k in range(400)]
+    texts = [f"{t} grumbled" if k % 8 == 1 else t for k, t in enumerate(texts)]
+    labels = spark.createDataFrame([(k, int(k % 10 > 0), int(k % 8 == 1)) for k in range(400)], "doc_id long, quality int, toxic int")
+    results = []
+    for parts in (1, 7):
+        docs = docs_of(spark, list(enumerate(texts))).repartition(parts, F.col("text"))
+        judged = quality_forest.judge_quality(docs, labels).select("doc_id", "score", "kept").orderBy("doc_id").collect()
+        scored = toxicity.score_toxicity(docs, toxicity.tagger_from_labels(docs, labels)).select("doc_id", "score")
+        results.append((judged, scored.orderBy("doc_id").collect()))
+    assert results[0] == results[1]
+
+
 def test_text_counts():
     passage = " ".join(f"w{i}" for i in range(8))
     counts = dict(zip(quality_forest.COUNTS, quality_forest.text_counts(f"{passage}\n#x |\n{passage}\nend")))
