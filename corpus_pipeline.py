@@ -4,7 +4,11 @@
 result under the shared checkpoint folder, where the next stage reads it, so a
 lost executor never costs more than one stage's work.  Every stage takes
 (spark, documents, folder) and returns documents with their own columns; the
-last returns where each document goes.
+last adds their shard, and its result is written in one folder per shard.
+
+Null and empty texts are clean documents: all of them together are one group of
+near-duplicates, so one stays.  Repeated rows are near-duplicates too.  An empty
+table passes through all stages.
 """
 
 from __future__ import annotations
@@ -42,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shard and place of every document."""
-    return sharding.shard_documents(docs, SHARDS)
+    """All documents with their shard; shards are near equal in bytes."""
+    return sharding.with_shards(docs, SHARDS)
 
 
 STAGES = [
@@ -60,6 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, out = spark.read.parquet(table_path(sf_dir, "documents")), new_run_dir(spark, "corpus")
     for k, (name, stage) in enumerate(STAGES):
         path = f"{out}/{k}_{name.replace(' ', '_')}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        writer = stage(spark, docs, sf_dir).write
+        (writer.partitionBy("shard") if name == "sharding" else writer).parquet(path)
         docs = spark.read.parquet(path)
     return docs
