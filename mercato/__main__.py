@@ -6,6 +6,7 @@ Commands:
             rejected rows, print the fields, misfits and loaded rows of every column
   audit     run the eight data-quality audits, write them, print the summary
   publish   write the thirteen business reports, print their row counts
+  export    write the reports given as ``--reports a,b,c`` in full (default: thirty further reports)
   report    print one report by name, e.g. ``report monthly_revenue_growth``
   list      list the report names
   stream    run a streaming job over Parquet files arriving in --feed, e.g.
@@ -18,46 +19,16 @@ from __future__ import annotations
 import argparse
 import sys
 
-from mercato.operators import quality
-from mercato.plans import (
-    addresses,
-    approximate,
-    baskets,
-    customers,
-    daily,
-    delivery,
-    forecast,
-    geo,
-    jobs,
-    payments,
-    products,
-    revenue,
-    reviews,
-    sellers,
-)
+from mercato.plans import jobs
+from mercato.plans.export import STANDARD_EXPORT, export_reports, reports
 from mercato.sources import extracts
 
-REPORT_MODULES = (
-    revenue, customers, products, baskets, forecast, delivery, daily, payments, reviews, sellers, geo, addresses, approximate
-)
-
-
-def reports() -> dict:
-    """Every report function that takes the tables and returns a DataFrame, by name."""
-    found = {name: fn for name, fn in quality.AUDITS.items()}
-    found["quarantine_invalid_rows"] = quality.quarantine_invalid_rows
-    for module in REPORT_MODULES:
-        for name in dir(module):
-            fn = getattr(module, name)
-            if callable(fn) and getattr(fn, "__wrapped__", None) is not None and fn.__module__ == module.__name__:
-                found[name] = fn
-    return found
-
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m mercato", description=__doc__.splitlines()[0])
-    parser.add_argument("command", choices=["load", "extracts", "audit", "publish", "report", "list", "stream"])
+    parser.add_argument("command", choices=["load", "extracts", "audit", "publish", "export", "report", "list", "stream"])
     parser.add_argument("name", nargs="?", help="report name for the report command")
+    parser.add_argument("--reports", help="comma-separated report names for the export command")
     parser.add_argument("--tables", help="folder holding <table>.parquet (or <table>.csv with --csv) per table")
     parser.add_argument("--csv", action="store_true", help="read headered CSV extracts instead of Parquet")
     parser.add_argument("--out", help="output folder (default: a new folder under spark.checkpoint.dir; report only prints)")
@@ -88,6 +59,9 @@ def main(argv: list[str] | None = None) -> int:
         result = jobs.quality_audit_report(tables, out=args.out)
     elif args.command == "publish":
         result = jobs.publish_business_reports(tables, out=args.out)
+    elif args.command == "export":
+        names = args.reports.split(",") if args.reports else STANDARD_EXPORT
+        result = export_reports(tables, names=names, out=args.out)
     else:
         table = reports()
         if args.name not in table:

@@ -86,7 +86,7 @@ def _write_counted(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _summary(t: Tables, rows: list[tuple[str, str]], label: str, count: str, path: str) -> DataFrame:
+def summarise_outputs(t: Tables, rows: list[tuple[str, str]], label: str, count: str, path: str) -> DataFrame:
     """Row counts of written outputs, as one small table, itself written to ``path``."""
     spark = t.spark
     counts = [spark.read.parquet(p).agg(F.count("*").alias(count)).select(F.lit(name).alias(label), count) for name, p in rows]
@@ -165,7 +165,7 @@ def quality_audit_report(t: Tables, out: str | None = None) -> DataFrame:
     for name, audit in AUDITS.items():
         audit(t).write.mode("overwrite").parquet(f"{root}/{name}")
         written.append((name, f"{root}/{name}"))
-    return _summary(t, written, "audit", "result_rows", f"{root}/summary")
+    return summarise_outputs(t, written, "audit", "result_rows", f"{root}/summary")
 
 
 @on_tables
@@ -182,7 +182,7 @@ def publish_business_reports(t: Tables, out: str | None = None) -> DataFrame:
     for name, report in BUSINESS_REPORTS.items():
         report(t).write.mode("overwrite").parquet(f"{root}/{name}")
         written.append((name, f"{root}/{name}"))
-    return _summary(t, written, "report", "rows", f"{root}/summary")
+    return summarise_outputs(t, written, "report", "rows", f"{root}/summary")
 
 
 def _null_violation(table: str):

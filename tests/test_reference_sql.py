@@ -13,6 +13,7 @@ from mercato.plans import (
     daily,
     delivery,
     geo,
+    orders,
     payments,
     products,
     revenue,
@@ -75,6 +76,9 @@ CASES = [
     (baskets.product_pair_support, baskets.PRODUCT_PAIR_SUPPORT_SQL),
     (addresses.customer_address_history, addresses.CUSTOMER_ADDRESS_HISTORY_SQL),
     (addresses.location_dimension, addresses.LOCATION_DIMENSION_SQL),
+    (orders.order_fact, orders.ORDER_FACT_SQL),
+    (orders.audit_order_lifecycle, orders.AUDIT_ORDER_LIFECYCLE_SQL),
+    (orders.product_review_scores, orders.PRODUCT_REVIEW_SCORES_SQL),
     (geo.zip_centroids, geo.ZIP_CENTROIDS_SQL),
     (geo.seller_customer_distance, geo.SELLER_CUSTOMER_DISTANCE_SQL),
     (quality.audit_not_null, quality.AUDIT_NOT_NULL_SQL),
