@@ -130,7 +130,7 @@ def test_reordered_items_are_found(spark):
     turned = "So: seven eight nine ten eleven twelve, then ONE two three four five six!"
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "too short")], "item_id long, text string")
     rows = [(1, item), (2, turned), (3, "one two three four five and more"), *ODD[:3]]
-    found = decontamination.find_benchmark_items(docs_of(spark, rows), benchmark, block_chars=20).collect()
+    found = decontamination.find_benchmark_items(docs_of(spark, rows), benchmark).collect()
     tiles = [(r["doc_id"], [(x["item_id"], x["coverage"], x["tiles"]) for x in r["benchmark_items"]]) for r in found]
     assert tiles == [(1, [(7, 1.0, 1)]), (2, [(7, 1.0, 2)]), (3, []), (1, []), (2, []), (3, [])]
 
