@@ -42,6 +42,8 @@ def _basket(t: Tables, seller_states: bool = False) -> DataFrame:
 
     With ``seller_states`` it also collects the set of states the order's
     sellers ship from (bounded by the number of states), in the same pass.
+    Sellers and products are counted as sets of one basket: two distinct
+    counts would make Spark copy every item row for each of them.
     """
     items = t.order_item.join(t.products.select("prod_id", "prod_weight_gm"), "prod_id", "left")
     extra = []
@@ -52,8 +54,8 @@ def _basket(t: Tables, seller_states: bool = False) -> DataFrame:
         F.count("*").alias("items"),
         F.sum("price").cast("double").alias("price"),
         F.sum("freight_val").cast("double").alias("freight"),
-        F.count_distinct("seller_id").alias("sellers"),
-        F.count_distinct("prod_id").alias("products"),
+        F.size(F.collect_set("seller_id")).alias("sellers"),
+        F.size(F.collect_set("prod_id")).alias("products"),
         F.sum("prod_weight_gm").cast("double").alias("weight"),
         *extra,
     )
@@ -132,7 +134,7 @@ def late_delivery_features(t: Tables) -> DataFrame:
 def train_late_delivery_model(t: Tables, split: str = SPLIT, out: str | None = None) -> Classifier:
     """Train on orders bought before ``split``, score those bought on or after it."""
     root = out or new_run_dir(t.spark, "late_delivery_model")
-    data = late_delivery_features(t)
+    data = checkpointed(late_delivery_features(t))  # every fitting step reads them
     cut = F.lit(split).cast("timestamp_ntz")
     numeric = ["estimate_days", "weekday", "hour", "month", "items", "price", "freight", "sellers", "products",
                "weight", "same_state"]
@@ -197,7 +199,7 @@ def low_review_features(t: Tables) -> DataFrame:
 def train_low_review_model(t: Tables, split: str = SPLIT, out: str | None = None) -> Classifier:
     """Train on reviews created before ``split``, score the later ones."""
     root = out or new_run_dir(t.spark, "low_review_model")
-    data = low_review_features(t)
+    data = checkpointed(low_review_features(t))  # every fitting step reads them
     cut = F.lit(split).cast("timestamp_ntz")
     numeric = ["late", "days_late", "delivery_days", "approval_hours", "estimate_days", "undelivered", "items",
                "price", "freight", "value", "sellers", "products", "weight", "paid", "installments", "payments",

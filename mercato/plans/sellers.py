@@ -15,6 +15,7 @@ from mercato.functions.sql import sql_month_start, sql_ratio, sql_valid_score
 from mercato.operators import transforms as tf
 from mercato.operators.calendar import fill_gaps
 from mercato.plans.reviews import valid_reviews
+from mercato.session import checkpointed
 from mercato.sources.tables import Tables, on_tables
 
 
@@ -114,7 +115,7 @@ def seller_monthly_revenue(t: Tables) -> DataFrame:
     items = tf.delivered_items(t, "order_purchase_ts").where(
         F.col("seller_id").isNotNull() & F.col("order_purchase_ts").isNotNull()
     )
-    per_seller = (
+    per_seller = checkpointed(
         tf.with_order_month(items)
         .groupBy("seller_id", "order_month")
         .agg(
@@ -123,8 +124,8 @@ def seller_monthly_revenue(t: Tables) -> DataFrame:
             F.sum(item_value()).cast("decimal(38,2)").alias("item_revenue"),
         )
     )
-    month_total = F.sum("item_revenue").over(Window.partitionBy("order_month"))
-    return per_seller.withColumn("_month_revenue", month_total).select(
+    months = per_seller.groupBy("order_month").agg(F.sum("item_revenue").alias("_month_revenue"))
+    return per_seller.join(F.broadcast(months), "order_month").select(
         "seller_id",
         "order_month",
         "orders",
