@@ -33,7 +33,8 @@ def delivered_orders(t: Tables, status: str = DELIVERED) -> DataFrame:
 
 def distinct_payments(t: Tables) -> DataFrame:
     """Payment rows with exact re-sent copies counted once."""
-    return t.order_payment.dropDuplicates()
+    written = t.fact("distinct_payments")
+    return t.order_payment.dropDuplicates() if written is None else written
 
 
 def payment_totals(t: Tables) -> DataFrame:
@@ -65,6 +66,27 @@ def orders_with_customer(orders: DataFrame, customers: DataFrame, *extra: str) -
     return orders.join(people, "cust_id", "inner")
 
 
+def customer_orders(t: Tables) -> DataFrame:
+    """Orders of any status whose customer is known, with the person, zip code and state of that customer.
+
+    The order-level ``cust_id`` has done its work in the join and is left out.
+    """
+    written = t.fact("customer_orders")
+    if written is not None:
+        return written
+    return orders_with_customer(t.purchase_orders, t.customers, "cust_zip_cd", "cust_state").drop("cust_id")
+
+
+def paid_customer_orders(t: Tables) -> DataFrame:
+    """Paid delivered orders as in :func:`order_revenue`, with the person and state of their customer."""
+    if t.fact("customer_orders") is None:
+        return orders_with_customer(order_revenue(t), t.customers, "cust_state")
+    orders = customer_orders(t).where(F.col("order_sts") == DELIVERED)
+    return orders.select("order_id", "order_purchase_ts", "cust_unique_id", "cust_state").join(
+        payment_totals(t), "order_id", "inner"
+    )
+
+
 def person_month_counts(orders: DataFrame, person: str = "cust_unique_id") -> DataFrame:
     """One row per (order_month, person) with ``new_orders`` (0 or 1) and ``repeat_orders``.
 
@@ -83,7 +105,9 @@ def person_month_counts(orders: DataFrame, person: str = "cust_unique_id") -> Da
     )
 
 
-def person_months(orders: DataFrame, revenue: str, person: str = "cust_unique_id") -> DataFrame:
+def person_months(
+    orders: DataFrame, revenue: str, person: str = "cust_unique_id", whole_period: bool = False
+) -> DataFrame:
     """One row per (order_month, person) saying how many of the person's orders are New and Repeat.
 
     A person's first order (earliest purchase time, nulls last, ties by
@@ -92,7 +116,8 @@ def person_months(orders: DataFrame, revenue: str, person: str = "cust_unique_id
     order; the person's first order is then the minimum over their rows,
     taken with a window partitioned by person.  That window sees at most one
     row per month for any person, however many orders they place, so a
-    heavy buyer cannot skew it.
+    heavy buyer cannot skew it.  With ``whole_period`` all orders count as one
+    month (null), so each person has a single row and is shuffled once.
 
     Columns: order_month, person, new_orders (0 or 1), repeat_orders,
     new_revenue and repeat_revenue (sums over the column ``revenue``; null when
@@ -104,7 +129,8 @@ def person_months(orders: DataFrame, revenue: str, person: str = "cust_unique_id
         F.col("order_id").alias("order_id"),
     )
     value = F.col(revenue)
-    months = with_order_month(orders).groupBy("order_month", person).agg(
+    dated = orders.withColumn("order_month", F.lit(None).cast("date")) if whole_period else with_order_month(orders)
+    months = dated.groupBy("order_month", person).agg(
         F.count("*").alias("_n"),
         F.sum(value).alias("_sum"),
         F.count(value).alias("_valued"),
@@ -136,6 +162,9 @@ def delivered_items(t: Tables, *order_cols: str, status: str = DELIVERED) -> Dat
 
 def categorized_items(t: Tables, *order_cols: str) -> DataFrame:
     """Delivered items whose product exists and has a category; adds ``prod_catg_nm``."""
+    written = t.fact("categorized_items")
+    if written is not None and set(order_cols) <= set(written.columns):
+        return written
     products = t.products.where(F.col("prod_catg_nm").isNotNull()).select("prod_id", "prod_catg_nm")
     return delivered_items(t, *order_cols).join(products, "prod_id", "inner")
 

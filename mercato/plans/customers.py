@@ -19,6 +19,7 @@ from mercato.functions.expressions import elapsed_days, ratio
 from mercato.functions.sql import ORDER_REVENUE_CTE, sql_month_start, sql_ratio
 from mercato.operators import transforms as tf
 from mercato.operators.ranking import global_row_number, sort_small_result
+from mercato.schema import DELIVERED
 from mercato.session import checkpointed
 from mercato.sources.tables import Tables, on_tables
 
@@ -26,12 +27,12 @@ PERSON = "cust_unique_id"
 
 
 def _paid_orders_of_people(t: Tables) -> DataFrame:
-    return tf.orders_with_customer(tf.order_revenue(t), t.customers)
+    return tf.paid_customer_orders(t)
 
 
 def _delivered_orders_of_people(t: Tables) -> DataFrame:
-    orders = tf.delivered_orders(t).select("order_id", "cust_id", "order_purchase_ts")
-    return tf.orders_with_customer(orders, t.customers)
+    orders = tf.customer_orders(t).where(F.col("order_sts") == DELIVERED)
+    return orders.select("order_id", "order_purchase_ts", PERSON)
 
 
 def _by_type(months: DataFrame, *keys: str) -> DataFrame:
@@ -166,7 +167,7 @@ GROUP BY 1
 @on_tables
 def revenue_share_by_customer_type(t: Tables) -> DataFrame:
     """Whole-period revenue and share of first orders versus later orders."""
-    by_type = _by_type(paid_person_months(t))
+    by_type = _by_type(tf.person_months(_paid_orders_of_people(t), "order_revenue", whole_period=True))
     total = F.sum("revenue").over(Window.partitionBy())
     return by_type.select("cust_type", "revenue", ratio("revenue", total, factor=100).alias("revenue_share_pct"))
 
@@ -205,8 +206,7 @@ FROM a
 def customer_profile(t: Tables) -> DataFrame:
     """One row per person: orders of any status, delivered orders, first and last purchase,
     delivered revenue and the number of states they ordered from."""
-    orders = t.purchase_orders.select("order_id", "cust_id", "order_sts", "order_purchase_ts")
-    people = tf.orders_with_customer(orders, t.customers, "cust_state")
+    people = tf.customer_orders(t).select("order_id", "order_sts", "order_purchase_ts", PERSON, "cust_state")
     revenue = tf.payment_totals(t).select("order_id", "order_revenue")
     delivered = F.col("order_sts") == "delivered"
     return (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mercato.functions.expressions import calendar_days, elapsed_hours, ratio
 from mercato.functions.sql import sql_month_start, sql_ratio
 from mercato.operators import transforms as tf
+from mercato.schema import DELIVERED
 from mercato.sources.tables import Tables, on_tables
 
 
@@ -75,7 +76,7 @@ SELECT {sql_ratio("o", "n", 100)} AS on_time_dlvry_pct, {sql_ratio("l", "n", 100
 @on_tables
 def delivery_time_by_state(t: Tables) -> DataFrame:
     """Average delivery days and late share of delivered orders per customer state."""
-    orders = tf.orders_with_customer(tf.delivered_orders(t), t.customers, "cust_state")
+    orders = tf.customer_orders(t).where(F.col("order_sts") == DELIVERED)
     return orders.groupBy("cust_state").agg(
         F.count("*").alias("orders"),
         ratio(F.sum(_days()), F.count(_days())).alias("avg_delivery_days"),

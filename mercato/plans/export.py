@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from mercato.operators import quality
+from mercato.operators import transforms as tf
 from mercato.plans import (
     addresses,
     approximate,
@@ -53,6 +54,51 @@ def reports() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+class SharedTables:
+    """Copies of the tables that most reports join by order, dealt into buckets by ``order_id``.
+
+    Spark joins and groups such copies by order without moving a row, so many
+    reports share one shuffle.  Orders with their customer, distinct payments
+    and items with their category are kept likewise.  Each copy is written
+    when the first report reads it.  :meth:`forget` takes their names out of the
+    session's catalog; the files stay in the shared folder, like a checkpoint.
+    """
+
+    def __init__(self, t: Tables):
+        self._raw = t
+        self._root = new_run_dir(t.spark, "shared_tables")
+        self._names: list[str] = []
+        by_order = Tables(self._load, t.spark)
+        self.tables = by_order.with_facts(
+            distinct_payments=lambda: self._in_buckets("distinct_payments", tf.distinct_payments(t)),
+            customer_orders=lambda: self._in_buckets("customer_orders", tf.customer_orders(t)),
+            categorized_items=lambda: self._categorized_items(by_order),
+        )
+
+    def _load(self, name: str) -> DataFrame:
+        df = self._raw[name]
+        return self._in_buckets(name, df) if name in ("purchase_orders", "order_item") else df
+
+    def _in_buckets(self, name: str, df: DataFrame) -> DataFrame:
+        spark = df.sparkSession
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        table = f"{name}_{self._root.rsplit('-', 1)[1]}"
+        writer = df.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id")
+        self._names.append(table)
+        writer.option("path", f"{self._root}/{name}").saveAsTable(table, format="parquet")
+        return spark.table(table)
+
+    def _categorized_items(self, t: Tables) -> DataFrame:
+        path = f"{self._root}/categorized_items"
+        items = tf.categorized_items(t, "order_purchase_ts")
+        store_table(items.select("order_id", "prod_id", "price", "freight_val", "order_purchase_ts", "prod_catg_nm"), path)
+        return t.spark.read.parquet(path)
+
+    def forget(self) -> None:
+        for table in self._names:
+            self._raw.spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 @on_tables
 def export_reports(t: Tables, names: Sequence[str] = STANDARD_EXPORT, out: str | None = None) -> DataFrame:
     """Write each named report to ``<out>/<name>``, replacing an earlier one, and count the rows written.
@@ -63,6 +109,10 @@ def export_reports(t: Tables, names: Sequence[str] = STANDARD_EXPORT, out: str |
     if unknown := sorted(set(names) - set(known)):
         raise KeyError(f"unknown reports: {', '.join(unknown)}")
     root = out.rstrip("/") if out else new_run_dir(t.spark, "exported_reports")
-    for name in names:
-        store_table(known[name](t), f"{root}/{name}")
+    shared = SharedTables(t)
+    try:
+        for name in names:
+            store_table(known[name](shared.tables), f"{root}/{name}")
+    finally:
+        shared.forget()
     return summarise_outputs(t, [(name, f"{root}/{name}") for name in names], "report", "rows", f"{root}/summary")

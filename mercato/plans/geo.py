@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.expressions import haversine_km
 from mercato.operators import transforms as tf
+from mercato.schema import DELIVERED
 from mercato.session import checkpointed
 from mercato.sources.tables import Tables, on_tables
 
@@ -67,9 +68,9 @@ def seller_customer_distance(t: Tables) -> DataFrame:
         F.col("zip_cd").alias("cust_zip_cd"), F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon")
     )
     orders = (
-        tf.delivered_orders(t)
-        .select("order_id", "cust_id")
-        .join(t.customers.select("cust_id", "cust_zip_cd", "cust_state"), "cust_id", "inner")
+        tf.customer_orders(t)
+        .where(F.col("order_sts") == DELIVERED)
+        .select("order_id", "cust_zip_cd", "cust_state")
     )
     sellers = t.seller.select("seller_id", "seller_zip_cd").join(seller_pt, "seller_zip_cd", "inner")
     lanes = (

@@ -112,9 +112,8 @@ FROM m
 @on_tables
 def revenue_by_customer_state(t: Tables) -> DataFrame:
     """Paid delivered orders, people, revenue and average order value per customer state."""
-    orders = tf.orders_with_customer(tf.order_revenue(t), t.customers, "cust_state")
     return (
-        orders.groupBy("cust_state")
+        tf.paid_customer_orders(t).groupBy("cust_state")
         .agg(
             F.count("*").alias("orders"),
             F.count_distinct("cust_unique_id").alias("customers"),

@@ -50,7 +50,7 @@ class Tables:
         self,
         loader: Callable[[str], DataFrame],
         spark: SparkSession | None = None,
-        facts: Mapping[str, DataFrame] | None = None,
+        facts: Mapping[str, DataFrame | Callable[[], DataFrame]] | None = None,
     ):
         self._loader = loader
         self._frames: dict[str, DataFrame] = {}
@@ -104,17 +104,21 @@ class Tables:
 
         return Tables(load, self.spark, self._facts)
 
-    def with_facts(self, **facts: DataFrame) -> Tables:
+    def with_facts(self, **facts: DataFrame | Callable[[], DataFrame]) -> Tables:
         """A copy that carries precomputed, already written facts (such as order revenue).
 
         Transforms that build a fact use the carried one instead of
-        recomputing it, so a job running many reports derives it once.
+        recomputing it, so a job running many reports derives it once.  A
+        function is called for its fact when the first report asks for it.
         """
         parent = self
         return Tables(lambda name: parent[name], self.spark, {**self._facts, **facts})
 
     def fact(self, name: str) -> DataFrame | None:
-        return self._facts.get(name)
+        found = self._facts.get(name)
+        if callable(found):
+            found = self._facts[name] = found()
+        return found
 
     def register_views(self, prefix: str = "") -> None:
         """Register every table as a temporary view, for users who prefer ``spark.sql``."""

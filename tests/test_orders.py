@@ -8,8 +8,9 @@ from decimal import Decimal as D
 import pytest
 
 import fixture
+from compare import assert_frames_close
 from mercato.plans import orders
-from mercato.plans.export import STANDARD_EXPORT, export_reports, reports
+from mercato.plans.export import STANDARD_EXPORT, SharedTables, export_reports, reports
 
 
 def test_order_fact(spark):
@@ -63,3 +64,20 @@ def test_an_unknown_name_fails_before_anything_is_written(spark, tmp_path):
     with pytest.raises(KeyError, match="no_such_report"):
         export_reports(fixture.tables(spark), names=["split_payments", "no_such_report"], out=str(tmp_path / "out"))
     assert not os.path.exists(tmp_path / "out")
+
+
+def test_exported_reports_share_one_shuffle_by_order(spark):
+    t = fixture.tables(spark)
+    # Made-up repeats: every order and customer row twice, so that keys are not unique.
+    t = t.replace(purchase_orders=t.purchase_orders.union(t.purchase_orders), customers=t.customers.union(t.customers))
+    shared = SharedTables(t)
+    try:
+        for name in ("multi_seller_orders", "payment_type_by_month", "customer_profile", "top_categories", "rfm_segments"):
+            report = reports()[name]
+            assert_frames_close(report(t), report(shared.tables))
+        for name in ("multi_seller_orders", "payment_type_by_month", "cumulative_monthly_revenue"):
+            plan = reports()[name](shared.tables)._jdf.queryExecution().executedPlan().toString()
+            assert "hashpartitioning(order_id" not in plan
+    finally:
+        shared.forget()
+    assert not spark.catalog.listTables()
