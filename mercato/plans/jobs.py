@@ -189,26 +189,42 @@ def _null_violation(table: str):
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in NOT_NULL[table]])
 
 
+def _checked_rows(df: DataFrame, cols: list[str], key: tuple[str, ...], shared: str) -> DataFrame:
+    """Distinct rows with their ``_copies``, and ``_variants``: how many different rows hold the row's key.
+
+    A first pass shuffles only a hash of each key and writes the hashes that
+    occur more than once to ``shared``.  Rows with any other hash are alone
+    with their key and stay where they are.  Only the rest is compared in
+    full, so two keys that merely share a hash are still told apart.
+    """
+    hashed = df.select(*cols, F.xxhash64(*key).alias("_hash"))
+    repeated = hashed.groupBy("_hash").agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).select("_hash")
+    repeated = _write_counted(repeated, shared)
+    alone = hashed.join(repeated, "_hash", "left_anti").select(
+        *cols, F.lit(1).cast("long").alias("_copies"), F.lit(1).cast("long").alias("_variants")
+    )
+    several = hashed.join(repeated, "_hash", "left_semi")
+    distinct = checkpointed(several.groupBy(*cols).agg(F.count("*").alias("_copies")))
+    variants = distinct.groupBy(*key).agg(F.count("*").alias("_variants"))
+    variants = variants.select(*[F.col(k).alias(f"_key_{k}") for k in key], "_variants")
+    on = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in key]
+    return alone.unionByName(distinct.join(variants, on, "left").select(*cols, "_copies", "_variants"))
+
+
 def load_table(df: DataFrame, table: str, out: str) -> None:
     """Validate one raw table and write its clean rows and its quarantine.
 
-    Rows of a keyed table are first collapsed to distinct rows with their
-    number of copies (an aggregate, so a huge group of copies costs one row
-    per task) and checkpointed once, so the checks below read the
-    checkpointed rows instead of repeating the scan and the shuffle.  A key
-    held by two different rows is a conflict: all such rows are quarantined.
-    A row with a null in a not-null column is quarantined too.  Clean rows
-    are written once each; geolocation has no key, so its clean rows are
-    written as they come, copies included.
+    Exact copies in a keyed table are collapsed with an aggregate, so a huge
+    group of copies costs one row per task.  A key held by two different rows
+    is a conflict: all such rows are quarantined.  A row with a null in a
+    not-null column is quarantined too.  Clean rows are written once each;
+    geolocation has no key, so its clean rows are written as they come,
+    copies included.
     """
     cols = [f.name for f in SCHEMAS[table]]
     key = PRIMARY_KEYS.get(table)
     if key:
-        distinct = checkpointed(df.groupBy(*cols).agg(F.count("*").alias("_copies")))
-        variants = distinct.groupBy(*key).agg(F.count("*").alias("_variants"))
-        variants = variants.select(*[F.col(k).alias(f"_key_{k}") for k in key], "_variants")
-        on = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in key]
-        checked = distinct.join(variants, on, "left").select(*cols, "_copies", "_variants")
+        checked = _checked_rows(df, cols, key, f"{new_run_dir(df.sparkSession, 'repeated_keys')}/{table}")
         conflict = F.col("_variants") > 1
     else:
         checked = df.select(*cols, F.lit(1).cast("long").alias("_copies"))

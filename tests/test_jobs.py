@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import fixture
@@ -139,6 +141,20 @@ def test_load_quarantines_conflicts_and_nulls_and_keeps_copies_once(spark, out):
     assert loaded.where("order_id = 'o2'").count() == 1
 
 
+def test_load_leaves_rows_with_a_key_of_their_own_in_place(spark, out):
+    orders = fixture.tables(spark).purchase_orders
+    # Made-up repeats: one order twice as it is, another again with a different status, one without id twice.
+    altered = orders.where("order_id = 'o2'").withColumn("order_sts", F.lit("lost"))
+    unnamed = orders.where("order_id = 'o3'").withColumn("order_id", F.lit(None).cast("string"))
+    rows = reduce(DataFrame.union, [orders, orders.where("order_id = 'o1'"), altered, unnamed, unnamed])
+    checked = jobs._checked_rows(rows, orders.columns, ("order_id",), f"{out}/repeated")
+    found = {(r.order_id, r.order_sts): (r._copies, r._variants) for r in checked.collect()}
+    assert found.pop(("o1", "delivered")) == (2, 1) and found.pop((None, "delivered")) == (2, 1)
+    assert found.pop(("o2", "delivered")) == found.pop(("o2", "lost")) == (1, 2)
+    assert len(found) == orders.count() - 2 and set(found.values()) == {(1, 1)}
+    assert spark.read.parquet(f"{out}/repeated").count() == 3
+
+
 def test_reports_run_on_the_loaded_tables(spark, sf01, out):
     jobs.load_marketplace_tables(spark, sf01, out=out)
     loaded = Tables.read(spark, f"{out}/tables")
